@@ -21,8 +21,8 @@ HISTORY = TableSpec("silver.coins_markets", QUOTE, day_of="ingestion_ts", append
 class Lake:
     """The raw files, tables, run records and stream checkpoints under one root folder.
 
-    The folder holds all state. Catalog names only point into it, so a session with an empty
-    catalog gets them back from `declare_tables`. One catalog serves one lake at a time.
+    The folder holds all state. Catalog names only point into it, and can be declared again in a
+    session whose catalog is empty. One catalog serves one lake at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,14 +40,11 @@ class Lake:
         """Give a run a staging folder of its own, which no overlapping run can overwrite."""
         return Staging(self.spark, self.root / "staging")
 
-    def declare_tables(self) -> list[str]:
-        """Enter every stored table in the session's catalog, and return their names."""
-        tables = self.root / "tables"
-        versions = [VersionLog(tables / name).latest() for name in tables.names()]
-        specs = [version.spec for version in versions if version]
-        for spec in specs:
-            self.table(spec).declare()
-        return [spec.name for spec in specs]
+    def tables(self) -> list[Table]:
+        """Every table that has been written to."""
+        folder = self.root / "tables"
+        versions = (VersionLog(folder / name).latest() for name in folder.names())
+        return [self.table(version.spec) for version in versions if version]
 
 
 def name_for_target(name: str, target: str) -> str:

@@ -1,12 +1,18 @@
 """Folders and small records on any file system that Spark can reach."""
 
+import logging
 import os
+import threading
 from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_renaming = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -65,7 +71,8 @@ class Folder:
         """Create a small file in one step, unless it exists, and tell whether this call did.
 
         Of several writers racing for one name exactly one succeeds, and nobody sees a partly
-        written file. That takes a file system whose rename is atomic and refuses to overwrite.
+        written file. Between applications that takes hard links, or a rename that is atomic and
+        refuses to overwrite. Within one application it holds on any file system.
         """
         final = (self / name)._path()
         draft = self._path_of(f"{self.url}.draft-{uuid4().hex}")
@@ -85,10 +92,13 @@ class Folder:
             # A POSIX rename overwrites silently, whereas a hard link refuses to.
             try:
                 os.link(draft.toUri().getPath(), final.toUri().getPath())
+                return True
             except FileExistsError:
                 return False
-            return True
-        renamed = self._file_system.rename(draft, final)
+            except OSError:
+                logger.debug("%s has no hard links", self.url)
+        with _renaming:
+            renamed = not self._file_system.exists(final) and self._file_system.rename(draft, final)
         if not renamed and not self._file_system.exists(final):
             raise OSError(f"could not create {final.toString()}")
         return renamed

@@ -15,9 +15,15 @@ INPUT_TABLES = {
 }
 
 
+def input_location(data_dir: str, name: str) -> str:
+    """The Parquet file, or folder of files, that holds an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    reader = spark.read.schema(schemas.ddl(INPUT_TABLES[name]))
+    return reader.parquet(input_location(data_dir, name))
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +41,11 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_pages")
 
 
+def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed for the history."""
+    return read_input(spark, data_dir, "coin_changes")
+
+
 def read_fetch_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The fetch runs and the responses that they got."""
     return read_input(spark, data_dir, "extract_runs"), read_input(spark, data_dir, "api_responses")

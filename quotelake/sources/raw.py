@@ -1,6 +1,7 @@
 """The bronze layer: page envelopes as JSON files, in one folder per ingestion date."""
 
 from collections.abc import Sequence
+from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,6 +15,9 @@ from quotelake.sources.tables import no_rows
 # `extract_id` is null in envelopes that were not fetched by this lake's own extract job.
 STORED_ENVELOPE = {"extract_id": "bigint", **ENVELOPE}
 
+# Left alone, the JSON reader takes an envelope of more than 20 MB for a corrupt one.
+_READ_OPTIONS = {"recursiveFileLookup": True, "maxStringLen": 2**31 - 1}
+
 
 class RawStore:
     """An append-only store laid out as `ingestion_date=<day>/landing=<name>/*.json`."""
@@ -39,23 +43,28 @@ class RawStore:
                 locations.append(destination.url)
         return locations
 
+    def folders_between(self, first_day: date, last_day: date) -> list[str]:
+        """The folders of a range of days, both ends included."""
+        first, last = f"ingestion_date={first_day}", f"ingestion_date={last_day}"
+        return [(self.folder / day).url for day in self.folder.names() if first <= day <= last]
+
     def read(self, locations: Sequence[str] | None = None) -> DataFrame:
         """Read the envelopes in some files or folders, by default the whole store.
 
-        A file holds one envelope per line, or one line with an array of envelopes.
+        A file holds one envelope per line, or one line with an array of envelopes. A line that is
+        neither gives an envelope with nothing but its file's name, which the loader then reports.
         """
         if locations is None:
             locations = [self.folder.url] if self.folder.exists() else []
         if not locations:
             return no_rows(self.spark, STORED_ENVELOPE)
-        reader = self.spark.read.schema(ddl(STORED_ENVELOPE))
-        return _with_file_key(reader.json(list(locations), recursiveFileLookup=True))
+        reader = self.spark.read.schema(ddl(STORED_ENVELOPE)).options(**_READ_OPTIONS)
+        return _with_file_key(reader.json(list(locations)))
 
     def watch(self) -> DataFrame:
         """Stream the envelopes of the store, present and future."""
-        reader = self.spark.readStream.schema(ddl(STORED_ENVELOPE))
-        days = f"{self.folder.url}/ingestion_date=*"
-        return _with_file_key(reader.json(days, recursiveFileLookup=True))
+        reader = self.spark.readStream.schema(ddl(STORED_ENVELOPE)).options(**_READ_OPTIONS)
+        return _with_file_key(reader.json(f"{self.folder.url}/ingestion_date=*"))
 
 
 def _with_file_key(envelopes: DataFrame) -> DataFrame:

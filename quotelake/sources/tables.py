@@ -24,6 +24,7 @@ class Change:
 
     rows: DataFrame
     replaces: Collection[str] = ()
+    built_from: int | None = None
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Draft:
     plan: Callable[[Version], Change]
     days_read: Collection[str] | None
     base: Version
-    replaces: frozenset[str]
+    change: Change
     written: Writes
 
     def is_outdated_by(self, head: Version) -> bool:
@@ -41,12 +42,12 @@ class Draft:
         return head.writes_on(self.days_read) != self.base.writes_on(self.days_read)
 
     def applied_to(self, head: Version) -> Version:
-        writes = {day: ids for day, ids in head.writes.items() if day not in self.replaces}
+        writes = {day: ids for day, ids in head.writes.items() if day not in self.change.replaces}
         for day, ids in self.written.items():
             if day in writes and not head.spec.appendable:
                 raise ValueError(f"{head.spec.name} takes no appends to its stored rows")
             writes[day] = writes.get(day, []) + ids
-        return replace(head, writes=writes)
+        return replace(head, writes=writes, built_from=self.change.built_from)
 
 
 class Table:
@@ -64,12 +65,10 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """A version by its number, or the current one."""
-        if number is None:
-            return self._log.latest() or Version(0, self.spec)
-        version = self._log.get(number)
-        if version is None:
+        version = self._log.latest() if number is None else self._log.get(number)
+        if version is None and number:
             raise LookupError(f"{self.spec.name} has no version {number}")
-        return version
+        return version or Version(0, self.spec)
 
     def days(self) -> list[str]:
         """The days that hold rows."""
@@ -93,20 +92,21 @@ class Table:
         """Add rows without reading or rewriting any stored ones."""
         return self.change(lambda base: Change(rows), (), load)
 
-    def replace(self, rows: DataFrame) -> Version:
+    def replace(self, rows: DataFrame, built_from: int | None = None) -> Version:
         """Replace the whole content."""
-        return self.rewrite(None, lambda stored: rows)
+        return self.change(lambda base: Change(rows, base.writes, built_from), None)
 
     def rewrite(
         self,
         days: Collection[str] | None,
         transform: Callable[[DataFrame], DataFrame],
         load: str | None = None,
+        built_from: int | None = None,
     ) -> Version:
         """Replace the rows of some days, or of all for None, by a function of those rows."""
 
         def plan(base: Version) -> Change:
-            return Change(transform(self.read(days, base)), replaces=base.writes_on(days))
+            return Change(transform(self.read(days, base)), base.writes_on(days), built_from)
 
         return self.change(plan, days, load)
 
@@ -132,8 +132,7 @@ class Table:
         """Write the files of a change that `plan` works out from `days_read` of a version."""
         base = base or self.version()
         change = plan(base)
-        written = self._write(change.rows, base.spec.columns)
-        return Draft(plan, days_read, base, frozenset(change.replaces), written)
+        return Draft(plan, days_read, base, change, self._write(change.rows, base.spec.columns))
 
     def commit(self, draft: Draft, load: str | None = None) -> Version:
         """Publish a draft. If another writer changed the days it read, it is prepared again."""
@@ -162,12 +161,17 @@ class Table:
 
         return self._publish(edit)
 
-    def declare(self) -> None:
-        """Point the table's catalog name at the current version."""
+    def declare(self) -> Version:
+        """Point the table's catalog name at the current version, and return that."""
         declared = None
         while (version := self.version()).number != declared:
             self._declare(version)
             declared = version.number
+        return version
+
+    def folders(self, version: Version) -> set[str]:
+        """The folders that hold a version's rows."""
+        return set(self._folders(version.writes))
 
     def _declare(self, version: Version) -> None:
         partitioning = {self.spec.day_column: "date"} if self.spec.day_of else {}
@@ -199,7 +203,8 @@ class Table:
         names = [name for name in columns if name in self.spec.columns or name in rows.columns]
         rows = rows.select(*(F.col(name).cast(columns[name]) for name in names))
         if not self.spec.day_of:
-            rows.hint("rebalance").write.parquet(folder.url)
+            # Appends tend to be a few rows filtered from many tasks, which would each write a file.
+            (rows.hint("rebalance") if self.spec.appendable else rows).write.parquet(folder.url)
             return {NO_DAY: [write_id]}
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         day = self.spec.day_column

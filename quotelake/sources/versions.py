@@ -33,12 +33,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after one commit. Version 0 is the table before any."""
+    """The state of a table after one commit. Version 0 is the table before any.
+
+    A derived table notes in `built_from` which version of its source it reflects.
+    """
 
     number: int
     spec: TableSpec
     writes: Writes = field(default_factory=dict)
     load: str | None = None
+    built_from: int | None = None
 
     def writes_on(self, days: Collection[str] | None) -> Writes:
         """The writes of some days, or of all days for None."""
@@ -46,6 +50,11 @@ class Version:
             return self.writes
         return {day: self.writes[day] for day in days if day in self.writes}
 
+    def days_unlike(self, other: "Version") -> list[str]:
+        """The days whose files differ from another version's. All others hold the same rows."""
+        days = {*self.writes, *other.writes}
+        return sorted(day for day in days if self.writes.get(day) != other.writes.get(day))
+
 
 class VersionLog:
     """One small JSON file per version. Creating the next file is what commits a write."""
