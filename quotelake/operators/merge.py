@@ -20,9 +20,14 @@ def update(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return join_by_key(target, packed, keys, "left").withColumns(updated).drop("_new")
 
 
+def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key the target lacks. Either side may repeat a key."""
+    return join_by_key(source, target.select(*keys).distinct(), keys, "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update the rows that match and add the others. Repeated target rows stay repeated."""
-    inserts = join_by_key(source, target.select(*keys).distinct(), keys, "left_anti")
+    inserts = unmatched(source, target, keys)
     return update(target, source, keys).unionByName(inserts, allowMissingColumns=True)
 
 

@@ -1,36 +1,38 @@
 """Extract, transform, load and build the models: the four stages of the batch job."""
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.lake import DEFAULT_TARGET, Lake, sandbox
 from quotelake.plans.batch.journal import Journal
-from quotelake.plans.bronze.file_names import with_folder_date
 from quotelake.plans.bronze.pages import last_delivered
 from quotelake.plans.bronze.screening import accept_files
 from quotelake.plans.extract.landing import land_runs
 from quotelake.plans.gold.models import DAILY, run_models
-from quotelake.plans.silver.drills import batch_totals
 from quotelake.plans.silver.merge import merge_into_history
-from quotelake.sources.inputs import read_envelopes, read_fetch_log, read_quotes
+from quotelake.sources.inputs import read_fetch_log, read_quotes
 from quotelake.sources.staging import read_staging_folder
 
 
 def run_batch(
-    lake: Lake, journal: Journal, extract: Callable[[], list[str]], target: str = DEFAULT_TARGET
+    lake: Lake,
+    journal: Journal,
+    extract: Callable[[], list[str]],
+    target: str = DEFAULT_TARGET,
+    build_models: Callable[[Lake, str], list[str]] = run_models,
 ) -> None:
     """Take the raw folders that `extract` lands through staging and the history to gold.
 
     Each stage hands the next only the location of its output. Starting a run again continues after
     its last finished stage. Its merge carries the run's id, so the history takes it exactly once.
+    With `refresh_models` as `build_models`, no stage reads a day that the batch does not touch.
     """
     landed = journal.run("extract", extract)
     staged = journal.run("transform", lambda: _transform(lake, landed, journal.run_id))
     journal.run("load", lambda: _load(lake, staged, journal.run_id))
-    journal.run("models", lambda: run_models(lake, target))
+    journal.run("models", lambda: build_models(lake, target))
 
 
 def _transform(lake: Lake, landed: Sequence[str], run_id: str) -> str:
@@ -44,23 +46,6 @@ def _load(lake: Lake, staged: str, run_id: str) -> dict[str, Any]:
     return {"location": lake.history.folder.url, "days": days}
 
 
-class Stopped(Exception):
-    """The deliberate stop of a recovery drill."""
-
-
-class JournalThatStops(Journal):
-    """Stops a run at its most awkward moment: after a stage's work, but before its record."""
-
-    def __init__(self, lake: Lake, run_id: str, stage: str):
-        super().__init__(lake, run_id, retry_delay=0)
-        self._stage = stage
-
-    def record(self, stage: str, output: Any) -> None:
-        if stage == self._stage:
-            raise Stopped(stage)
-        super().record(stage, output)
-
-
 def market_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job over the whole request log, and read the daily gold table."""
     lake = sandbox(spark, read_quotes(spark, data_dir))
@@ -68,19 +53,3 @@ def market_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     journal = Journal(lake, "fetch-log", retry_delay=0)
     run_batch(lake, journal, lambda: land_runs(lake, runs, responses, journal.run_id))
     return lake.table(DAILY).read()
-
-
-def batch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load of all raw files, restart it, and total the batches."""
-    lake = sandbox(spark, read_quotes(spark, data_dir))
-    run_id = "raw-import"
-
-    def extract() -> list[str]:
-        return lake.bronze.land(with_folder_date(read_envelopes(spark, data_dir)), run_id)
-
-    with suppress(Stopped):
-        run_batch(lake, JournalThatStops(lake, run_id, stage="load"), extract)
-
-    reopened = Lake(spark, lake.root.url)
-    run_batch(reopened, Journal(reopened, run_id, retry_delay=0), extract)
-    return batch_totals(reopened.history.read())

@@ -24,6 +24,8 @@ FAILED_RUNS = TableSpec(
     appendable=True,
 )
 
+LANDED = "landed"
+
 # What is reported for an error body that names no message, and for one that cannot be read.
 NO_MESSAGE = "Unknown API error"
 UNREADABLE_ERROR = "Failed to parse error response"
@@ -65,11 +67,12 @@ def judge_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return runs.join(decided, "extract_id", "left")
 
 
-def run_outcomes(judged: DataFrame) -> DataFrame:
+def run_outcomes(judged: DataFrame, *kept_columns: str) -> DataFrame:
     """Tell for each run that it `landed`, or on which page and why it failed."""
     return judged.withColumn("first", _first_failure()).select(
         "extract_id",
-        F.coalesce("first.outcome", F.lit("landed")).alias("outcome"),
+        *kept_columns,
+        F.coalesce("first.outcome", F.lit(LANDED)).alias("outcome"),
         "first.failed_page",
         "first.status_code",
         "first.message",
@@ -94,7 +97,7 @@ def run_envelopes(judged: DataFrame) -> DataFrame:
 def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame, landing: str) -> list[str]:
     """Land the complete runs, report the others, and return the folders that were landed."""
     with cached(judge_runs(runs, responses)) as judged:
-        failed = run_outcomes(judged).where(F.col("outcome") != "landed")
+        failed = run_outcomes(judged).where(F.col("outcome") != LANDED)
         lake.table(FAILED_RUNS).append(failed, load=landing)
         return lake.bronze.land(run_envelopes(judged), landing)
 

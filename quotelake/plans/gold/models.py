@@ -9,8 +9,9 @@ from quotelake.lake import DEFAULT_TARGET, HISTORY, Lake, name_for_target, sandb
 from quotelake.operators.groups import greatest_per_key
 from quotelake.schemas import COIN, QUOTE, QUOTE_PRECEDENCE
 from quotelake.session import run_together
-from quotelake.sources.catalog import replace_view
-from quotelake.sources.inputs import read_quotes, read_staged_quotes
+from quotelake.sources.catalog import point_table_at, replace_view
+from quotelake.sources.files import Folder
+from quotelake.sources.inputs import input_location, read_quotes, read_staged_quotes
 from quotelake.sources.tables import Table
 from quotelake.sources.versions import TableSpec
 
@@ -49,45 +50,74 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return greatest_per_key(quotes.select(*QUOTE), ["coin_id"], order).select(*LATEST.columns)
 
 
-def build_staging_view(lake: Lake, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Publish the history without its load details, and return the view.
+def declare_source(spark: SparkSession, data_dir: str) -> None:
+    """Let the models read a history that is kept outside a lake, where it lies, without a copy."""
+    location = Folder.at(spark, input_location(data_dir, "coins_markets"))
+    point_table_at(spark, HISTORY.name, QUOTE, location.url)
 
-    Its date is the history's partition column, so a filter on it skips the other days.
+
+def build_staging_view(spark: SparkSession, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Publish the declared history without its load details, and return the view.
+
+    Where the history is stored by day, the view's date is the partition column, so that a filter on
+    it skips the other days.
     """
-    name = name_for_target(STAGING_VIEW, target)
-    lake.history.declare()
-    columns = ", ".join([*COIN, "ingestion_ts", HISTORY.day_column])
-    replace_view(lake.spark, name, f"SELECT {columns} FROM {HISTORY.name}")
-    return lake.spark.table(name)
+    name, day = name_for_target(STAGING_VIEW, target), HISTORY.day_column
+    if day not in spark.table(HISTORY.name).columns:
+        day = f"CAST({HISTORY.day_of} AS DATE) AS {day}"
+    replace_view(spark, name, f"SELECT {', '.join(LATEST.columns)}, {day} FROM {HISTORY.name}")
+    return spark.table(name)
 
 
-def build_daily(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
+def build_daily(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> Table:
     """Replace the daily table in full, reading through the staging view."""
-    table = lake.table(DAILY, target)
-    table.replace(daily_measures(lake.spark.table(name_for_target(STAGING_VIEW, target))))
+    table, view = lake.table(DAILY, target), name_for_target(STAGING_VIEW, target)
+    table.replace(daily_measures(lake.spark.table(view)), built_from)
     return table
 
 
-def build_latest(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
+def build_latest(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> Table:
     """Replace the newest-quote table in full.
 
-    It reads the history itself, because ties go by the page number, which the view leaves out.
+    It reads the declared history itself, because ties go by the page, which the view leaves out.
     """
     table = lake.table(LATEST, target)
-    table.replace(newest_quotes(lake.history.read()))
+    table.replace(newest_quotes(lake.spark.table(HISTORY.name)), built_from)
     return table
 
 
-def run_models(lake: Lake, target: str = DEFAULT_TARGET) -> list[str]:
-    """Build one target's view and then its two tables, and return their names.
+def build_models(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> None:
+    """Build one target's view, and then its two tables at once, from the declared history.
 
     A table that fails to build keeps its previous content.
     """
-    build_staging_view(lake, target)
-    tables = run_together(
-        lake.spark, lambda: build_daily(lake, target), lambda: build_latest(lake, target)
+    build_staging_view(lake.spark, target)
+    run_together(
+        lake.spark,
+        lambda: build_daily(lake, target, built_from),
+        lambda: build_latest(lake, target, built_from),
     )
-    return [name_for_target(STAGING_VIEW, target), *(table.spec.name for table in tables)]
+
+
+def run_models(lake: Lake, target: str = DEFAULT_TARGET) -> list[str]:
+    """Rebuild one target's models in full from the lake's history, and return their names."""
+    build_models(lake, target, built_from=lake.history.declare().number)
+    return model_names(target)
+
+
+def declare_lake(lake: Lake) -> None:
+    """Enter all of a lake's tables in the catalog, and the view of each target that was built."""
+    lake.history.declare()
+    for table in lake.tables():
+        table.declare()
+        target = table.spec.name.removesuffix(DAILY.name.format(target=""))
+        if target != table.spec.name:
+            build_staging_view(lake.spark, target)
+
+
+def model_names(target: str) -> list[str]:
+    """The catalog names of a target's view and tables."""
+    return [name_for_target(name, target) for name in (STAGING_VIEW, DAILY.name, LATEST.name)]
 
 
 def describe_relation(spark: SparkSession, name: str) -> DataFrame:
@@ -105,22 +135,22 @@ def describe_relation(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stg_coins_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history and read it through the dev staging view."""
-    return build_staging_view(sandbox(spark, read_quotes(spark, data_dir)))
+    """Declare the history as the source table, and read it through the dev staging view."""
+    declare_source(spark, data_dir)
+    return build_staging_view(spark)
 
 
 def coins_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `dev_gold.coins_daily` and read it back."""
-    lake = sandbox(spark, read_quotes(spark, data_dir))
-    build_staging_view(lake)
-    return build_daily(lake).read()
+    declare_source(spark, data_dir)
+    build_staging_view(spark)
+    return build_daily(sandbox(spark)).read()
 
 
 def coins_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `dev_gold.coins_latest` and read it back."""
-    table = sandbox(spark).table(LATEST)
-    table.replace(newest_quotes(read_quotes(spark, data_dir)))
-    return table.read()
+    declare_source(spark, data_dir)
+    return build_latest(sandbox(spark)).read()
 
 
 def gold_model_run(spark: SparkSession, data_dir: str) -> DataFrame:

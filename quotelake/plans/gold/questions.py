@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.lake import Lake, sandbox
-from quotelake.plans.gold.models import run_models
-from quotelake.sources.inputs import read_quotes
+from quotelake.lake import sandbox
+from quotelake.plans.gold.models import build_models, declare_source
 
 PRICE_AGAINST_WEEKLY_AVERAGE = """
 SELECT latest.coin_id,
@@ -22,21 +21,20 @@ GROUP BY latest.coin_id, latest.current_price, latest.ingestion_ts
 """
 
 
-def ask(lake: Lake, question: str, schema: str | None = None) -> DataFrame:
+def ask(spark: SparkSession, question: str, schema: str | None = None) -> DataFrame:
     """Answer SQL text, looking up unqualified names in `schema` for this question only."""
-    catalog = lake.spark.catalog
-    usual_schema = catalog.currentDatabase()
-    catalog.setCurrentDatabase(schema or usual_schema)
+    usual_schema = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(schema or usual_schema)
     try:
-        return lake.spark.sql(question)
+        return spark.sql(question)
     finally:
-        catalog.setCurrentDatabase(usual_schema)
+        spark.catalog.setCurrentDatabase(usual_schema)
 
 
 def gold_sql_entry(
     spark: SparkSession, data_dir: str, question: str = PRICE_AGAINST_WEEKLY_AVERAGE
 ) -> DataFrame:
     """Publish the dev models and answer a question about them from within the silver schema."""
-    lake = sandbox(spark, read_quotes(spark, data_dir))
-    run_models(lake)
-    return ask(lake, question, schema="silver")
+    declare_source(spark, data_dir)
+    build_models(sandbox(spark))
+    return ask(spark, question, schema="silver")

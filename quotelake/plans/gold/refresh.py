@@ -11,46 +11,103 @@ from quotelake.operators.joins import join_by_key
 from quotelake.plans.gold import models
 from quotelake.plans.silver.changes import apply_changes, deciding_changes, is_delete, with_changes
 from quotelake.plans.silver.merge import merge_into_history
-from quotelake.schemas import QUOTE_KEY
-from quotelake.sources.inputs import read_input, read_quotes, read_staged_quotes
+from quotelake.schemas import QUOTE, QUOTE_KEY
+from quotelake.session import run_together
+from quotelake.sources.inputs import read_changes, read_quotes, read_staged_quotes
 from quotelake.sources.scratch import stash
+from quotelake.sources.tables import Table, no_rows
+from quotelake.sources.versions import Version
 
 
-def refresh_daily(lake: Lake, days: Collection[str], target: str = DEFAULT_TARGET) -> None:
-    """Redo some days of the daily table from the history, and leave its other days alone.
+def refresh_models(lake: Lake, target: str = DEFAULT_TARGET) -> list[str]:
+    """Catch a target's models up with the history, whichever jobs changed it, and name them.
+
+    Each table knows the version of the history that it was built from, so only the days that differ
+    from that version are read. The result equals that of `run_models`.
+    """
+    lake.history.declare()
+    models.build_staging_view(lake.spark, target)
+    run_together(
+        lake.spark, lambda: refresh_daily(lake, target), lambda: refresh_latest(lake, target)
+    )
+    return models.model_names(target)
+
+
+def refresh_daily(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
+    """Redo the changed days of the daily table, and leave the files of its other days alone.
 
     They are recomputed, not adjusted, because a corrected quote can lower a maximum.
     """
-    fresh = models.daily_measures(lake.history.read(days).select("*", ingestion_date()))
-    lake.table(models.DAILY, target).rewrite(days, lambda stale: fresh)
+    daily, current = lake.table(models.DAILY, target), lake.history.version()
+    days = _days_behind(daily, lake.history, current)
+    fresh = models.daily_measures(lake.history.read(days, current).select("*", ingestion_date()))
+    daily.rewrite(days, lambda stale: fresh, built_from=current.number)
+    return daily
 
 
-def refresh_latest(lake: Lake, deciding: DataFrame, target: str = DEFAULT_TARGET) -> None:
-    """Update the newest-quote table for changes that have been applied to the history.
+def refresh_latest(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
+    """Update the newest-quote table from the changed days of the history.
 
-    The stored rows and the changes settle most coins. The history is read only if a coin's newest
-    quote was deleted, and then only for such coins.
+    The other days are read only if a coin has lost its newest quote, and only for such coins.
+    """
+    latest, current = lake.table(models.LATEST, target), lake.history.version()
+    days = _days_behind(latest, lake.history, current)
+    recent = models.newest_quotes(lake.history.read(days, current))
+    if days is None:
+        latest.replace(recent, current.number)
+        return latest
+
+    recent = stash(recent)
+    recent_times = recent.select("coin_id", F.col("ingestion_ts").alias("recent_ts"))
+    on_changed_day = ingestion_date().cast("string").isin(days)
+    is_gone = F.col("recent_ts").isNull() | (F.col("recent_ts") < F.col("ingestion_ts"))
+
+    def updated(stored: DataFrame) -> DataFrame:
+        in_doubt = join_by_key(stored.where(on_changed_day), recent_times, ["coin_id"], "left")
+        older = _quotes_of(in_doubt.where(is_gone), lake.history.read(at=current))
+        standing = stored.where(~on_changed_day).unionByName(recent)
+        return models.newest_quotes(older.unionByName(standing, allowMissingColumns=True))
+
+    latest.rewrite(None, updated, built_from=current.number)
+    return latest
+
+
+def apply_changes_to_latest(latest: Table, deciding: DataFrame, history: DataFrame) -> None:
+    """Update the newest-quote table straight from a change feed.
+
+    The stored rows and the changes settle most coins. `history`, with or without the changes, is
+    read only if a coin's newest quote was deleted, and only for such coins.
     """
 
     def updated(stored: DataFrame) -> DataFrame:
-        candidates = with_changes(stored, deciding)
         deleted = deciding.where(is_delete()).select(*QUOTE_KEY)
-        bereft = stash(join_by_key(stored, deleted, QUOTE_KEY, "left_semi").select("coin_id"))
-        if not bereft.isEmpty():
-            older = join_by_key(lake.history.read(), bereft, ["coin_id"], "left_semi")
-            candidates = candidates.unionByName(older, allowMissingColumns=True)
-        return models.newest_quotes(candidates)
+        older = _quotes_of(join_by_key(stored, deleted, QUOTE_KEY, "left_semi"), history)
+        candidates = older.unionByName(stored, allowMissingColumns=True)
+        return models.newest_quotes(with_changes(candidates, deciding))
+
+    latest.rewrite(None, updated)
+
+
+def _days_behind(model: Table, history: Table, current: Version) -> Collection[str] | None:
+    """The days that changed since a model was built, or None if all have to be redone."""
+    built_from = model.version().built_from
+    return None if built_from is None else current.days_unlike(history.version(built_from))
+
 
-    lake.table(models.LATEST, target).rewrite(None, updated)
+def _quotes_of(coins: DataFrame, history: DataFrame) -> DataFrame:
+    ids = stash(coins.select("coin_id"))
+    if ids.isEmpty():
+        return no_rows(history.sparkSession, QUOTE)
+    return join_by_key(history, ids, ["coin_id"], "left_semi")
 
 
 def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table, merge the staged quotes, refresh it, and mark the rows they touch."""
     lake = sandbox(spark, read_quotes(spark, data_dir))
-    models.build_staging_view(lake)
-    daily = models.build_daily(lake)
+    refresh_daily(lake)
     staged = read_staged_quotes(spark, data_dir)
-    refresh_daily(lake, merge_into_history(lake.history, staged))
+    merge_into_history(lake.history, staged)
+    daily = refresh_daily(lake)
 
     touched = staged.select("coin_id", ingestion_date(), F.lit(True).alias("refreshed")).distinct()
     marked = join_by_key(daily.read(), touched, ["coin_id", "ingestion_date"], "left")
@@ -58,10 +115,24 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_latest_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the newest-quote table, apply the change feed, refresh the table and read it back."""
-    lake = sandbox(spark, read_quotes(spark, data_dir))
-    latest = models.build_latest(lake)
-    deciding = stash(deciding_changes(read_input(spark, data_dir, "coin_changes")))
-    apply_changes(lake.history, deciding)
-    refresh_latest(lake, deciding)
+    """Build the newest-quote table, apply the change feed to it, and read it back."""
+    models.declare_source(spark, data_dir)
+    latest = models.build_latest(sandbox(spark))
+    deciding = stash(deciding_changes(read_changes(spark, data_dir)))
+    apply_changes_to_latest(latest, deciding, read_quotes(spark, data_dir))
     return latest.read()
+
+
+def gold_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh both gold tables once after a merge and a change feed, and summarise each coin."""
+    lake = sandbox(spark, read_quotes(spark, data_dir))
+    refresh_models(lake)
+    merge_into_history(lake.history, read_staged_quotes(spark, data_dir))
+    apply_changes(lake.history, deciding_changes(read_changes(spark, data_dir)))
+    refresh_models(lake)
+
+    daily, latest = lake.table(models.DAILY).read(), lake.table(models.LATEST).read()
+    totals = daily.groupBy("coin_id").agg(
+        F.count("*").alias("days"), F.max("max_market_cap").alias("peak_market_cap")
+    )
+    return join_by_key(latest.select(*QUOTE_KEY, "current_price"), totals, ["coin_id"])

@@ -1,9 +1,10 @@
-"""Daily series per coin: candles, gapless closes and moving statistics."""
+"""Daily series per coin: candles, gapless closes, moving statistics and traded volume."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import ingestion_date
+from quotelake.functions.values import is_finite
 from quotelake.plans.market import prices
 from quotelake.sources.inputs import read_quotes
 
@@ -56,6 +57,21 @@ def rolling_statistics(quotes: DataFrame) -> DataFrame:
     )
 
 
+def traded_volumes(quotes: DataFrame) -> DataFrame:
+    """What was really traded per coin and day, and how far the sum over snapshots overstates it.
+
+    Every quote reports the 24 hours before it, so the day's last usable figure covers the day.
+    """
+    volume = F.col("total_volume")
+    usable = quotes.where(F.col("coin_id").isNotNull() & is_finite("total_volume") & (volume >= 0))
+    days = usable.groupBy("coin_id", ingestion_date()).agg(
+        F.count("*").alias("snapshots"),
+        F.sum(volume).alias("summed_volume"),
+        F.max_by(volume, F.struct("ingestion_ts", "page_number", volume)).alias("traded_volume"),
+    )
+    return days.withColumn("overcount", F.try_divide("summed_volume", "traded_volume"))
+
+
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of the whole history."""
     return candles(read_quotes(spark, data_dir))
@@ -69,3 +85,8 @@ def daily_close_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving statistics of the whole history."""
     return rolling_statistics(read_quotes(spark, data_dir))
+
+
+def daily_traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traded volumes of the whole history."""
+    return traded_volumes(read_quotes(spark, data_dir))

@@ -7,7 +7,7 @@ from quotelake.lake import sandbox
 from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.merge import delete_and_insert
 from quotelake.schemas import QUOTE, QUOTE_KEY
-from quotelake.sources.inputs import read_input, read_quotes
+from quotelake.sources.inputs import read_changes, read_quotes
 from quotelake.sources.tables import Table
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -18,13 +18,19 @@ def is_delete() -> Column:
     return F.col("op") == DELETE
 
 
+def is_usable() -> Column:
+    """Whether a row of the feed is a change with a full key, unlike a heartbeat for example."""
+    has_key = F.col("coin_id").isNotNull() & F.col("ingestion_ts").isNotNull()
+    return F.col("op").isin(INSERT, UPDATE, DELETE) & has_key
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Keep each key's last change, leaving out heartbeats and changes without a full key.
+    """Keep each key's last usable change.
 
     The log position decides what is last, because the sender's clock can be hours off.
     """
-    usable = changes.where(F.col("op").isin(INSERT, UPDATE, DELETE)).dropna(subset=QUOTE_KEY)
-    return greatest_per_key(usable.select(*QUOTE, "change_id", "op"), QUOTE_KEY, ["change_id"])
+    usable = changes.where(is_usable()).select(*QUOTE, "change_id", "op")
+    return greatest_per_key(usable, QUOTE_KEY, ["change_id"])
 
 
 def with_changes(quotes: DataFrame, deciding: DataFrame) -> DataFrame:
@@ -41,5 +47,5 @@ def apply_changes(history: Table, deciding: DataFrame) -> None:
 def cdc_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed to the stored history, and read all of that back."""
     lake = sandbox(spark, read_quotes(spark, data_dir))
-    apply_changes(lake.history, deciding_changes(read_input(spark, data_dir, "coin_changes")))
+    apply_changes(lake.history, deciding_changes(read_changes(spark, data_dir)))
     return lake.history.read()

@@ -1,6 +1,6 @@
 """Upsert staged quotes into the history by coin and batch time."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from quotelake.sources.inputs import read_quotes, read_staged_quotes
 from quotelake.sources.tables import Change, Draft, Table
 from quotelake.sources.versions import Version
 
+# Given the stored rows of some days and the staged rows, gives the rows to store in their place.
+MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def merge_quotes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Give the stored rows after a merge.
@@ -27,28 +30,32 @@ def merge_quotes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return merged.unionByName(staged.where(~has_id), allowMissingColumns=True)
 
 
-def merge_into_history(history: Table, staged: DataFrame, load: str | None = None) -> list[str]:
+def merge_into_history(
+    history: Table, staged: DataFrame, load: str | None = None, rule: MergeRule = merge_quotes
+) -> list[str]:
     """Merge in one commit, at most once per `load`, and return the days that have staged rows.
 
     A key holds its own day, so no other day is read. A day is rewritten only if it already has
     one of the staged batches. New batches, the usual case, are added next to the stored files.
     """
     days = history.days_of(staged)
-    history.change(partial(_plan_merge, history, staged, days), days, load)
+    history.change(partial(_plan_merge, history, staged, rule, days), days, load)
     return days
 
 
 def prepare_merge(history: Table, staged: DataFrame) -> Draft:
     """Do the work of a merge, and leave publishing it to `history.commit`."""
     days = history.days_of(staged)
-    return history.prepare(partial(_plan_merge, history, staged, days), days)
+    return history.prepare(partial(_plan_merge, history, staged, merge_quotes, days), days)
 
 
-def _plan_merge(history: Table, staged: DataFrame, days: Collection[str], base: Version) -> Change:
+def _plan_merge(
+    history: Table, staged: DataFrame, rule: MergeRule, days: Collection[str], base: Version
+) -> Change:
     stored_batches = history.read(days, base).select("ingestion_ts").distinct()
     staged_batches = staged.select("ingestion_ts").distinct()
     reloaded_days = history.days_of(stored_batches.join(staged_batches, "ingestion_ts"))
-    return Change(merge_quotes(history.read(reloaded_days, base), staged), replaces=reloaded_days)
+    return Change(rule(history.read(reloaded_days, base), staged), replaces=reloaded_days)
 
 
 def merge_staging_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,5 +93,5 @@ def read_alerts(lake: Lake) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history as a stream, and read the alerts."""
     lake = sandbox(spark)
-    replay(lake, read_quotes(spark, data_dir), follow_alerts)
+    replay(lake, read_quotes(spark, data_dir).select(*ALERT_QUOTES.columns), follow_alerts)
     return read_alerts(lake)

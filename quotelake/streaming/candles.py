@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.times import start_of_hour
+from quotelake.functions.times import start_of_hour, time_literal
 from quotelake.lake import Lake, sandbox
 from quotelake.plans.market.prices import with_positive
 from quotelake.schemas import QUOTE
@@ -62,10 +62,14 @@ def follow_candles(lake: Lake, quotes: DataFrame, every: str | None = None) -> S
     def apply(batch: DataFrame, load: str) -> None:
         log.append(batch, load)
         with cached(batch.select(_hour()).distinct()) as touched:
-            days = candles.days_of(touched)
             # At most 24 rows for each day.
-            hours = F.broadcast(touched)
-            logged = log.read(days).select("*", _hour()).join(hours, "hour_start", "left_semi")
+            hours, starts = F.broadcast(touched), [hour for (hour,) in touched.collect()]
+            if not starts:
+                return
+            days = {hour.date().isoformat() for hour in starts}
+            # This bound reaches the scan, which then skips the files of the earlier hours.
+            recent = log.read(days).where(F.col("ingestion_ts") >= time_literal(min(starts)))
+            logged = recent.select("*", _hour()).join(hours, "hour_start", "left_semi")
 
             def redone(stored: DataFrame) -> DataFrame:
                 settled = stored.join(hours, "hour_start", "left_anti")
@@ -84,5 +88,5 @@ def _hour() -> Column:
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history as a stream, and read the candles."""
     lake = sandbox(spark)
-    replay(lake, read_quotes(spark, data_dir), follow_candles)
+    replay(lake, read_quotes(spark, data_dir).select(*CANDLE_QUOTES.columns), follow_candles)
     return lake.table(HOURLY_CANDLES).read()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.lake import Lake, sandbox
 from quotelake.plans.silver.changes import deciding_changes, is_delete
 from quotelake.schemas import QUOTE
-from quotelake.sources.inputs import read_input
+from quotelake.sources.inputs import read_changes
 from quotelake.sources.versions import TableSpec
 from quotelake.streaming.runner import fold_into, replay, start
 
@@ -33,5 +33,5 @@ def read_replica(lake: Lake) -> DataFrame:
 def stream_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed as a stream, and read the replica."""
     lake = sandbox(spark)
-    replay(lake, read_input(spark, data_dir, "coin_changes"), follow_changes)
+    replay(lake, read_changes(spark, data_dir), follow_changes)
     return read_replica(lake)
