@@ -39,10 +39,10 @@ def coin_traits(quotes: DataFrame, min_quotes: int = 10) -> DataFrame:
 def segment_coins(quotes: DataFrame, segments: int = 5) -> DataFrame:
     """Give each coin its traits and a `segment`. Segment 0 has the largest coins."""
     coins = stash(coin_traits(quotes))
-    count, means, spreads = coins.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
+    means, spreads = coins.agg(
+        F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
     ).first()
-    if count == 0:
+    if not any(spreads):
         return coins.withColumn("segment", F.lit(0))
 
     scores = {

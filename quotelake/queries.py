@@ -18,13 +18,13 @@ def all_queries() -> dict[str, Query]:
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
-            found |= dict(inspect.getmembers(module, _is_query))
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == entry.name and _is_query(function):
+                    found[name] = function
     return found
 
 
-def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member):
-        return False
-    signature = inspect.signature(member)
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
     takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
     return takes_a_folder and signature.return_annotation is DataFrame

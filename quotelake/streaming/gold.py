@@ -33,16 +33,19 @@ def follow_daily(lake: Lake, quotes: DataFrame, every: str | None = None) -> Str
 
 
 def follow_latest(lake: Lake, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert each coin's newest quote. Spark's state store keeps one row per coin for it."""
+    """Upsert each coin's newest quote. Spark's state store keeps one row per coin for it.
 
-    def apply(changed: DataFrame, load: str) -> None:
-        # A stateful micro-batch is to be read only once, hence a union in place of a join.
+    Reading a micro-batch is what saves its state, so it is read exactly once: through a union in
+    place of a join, and also when it is replayed, which the upsert does not mind.
+    """
+
+    def apply(changed: DataFrame, _load: str) -> None:
         def upserted(stored: DataFrame) -> DataFrame:
             marked = changed.withColumn("is_new", F.lit(True))
             both = stored.unionByName(marked, allowMissingColumns=True)
             return greatest_per_key(both, ["coin_id"], ["is_new"])
 
-        lake.table(LIVE_LATEST).rewrite(None, upserted, load)
+        lake.table(LIVE_LATEST).rewrite(None, upserted)
 
     return start(lake, "latest", newest_quotes(quotes), apply, every)
 
