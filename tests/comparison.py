@@ -1,7 +1,9 @@
 """Compare a job's result with its SQL statement, or with rows that a test spells out."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +32,13 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan. After an action on `rows`, it is the plan as adapted at run time."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
