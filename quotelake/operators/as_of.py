@@ -32,9 +32,8 @@ def join_as_of(
     asked = requests.select(*moment, F.lit(True).alias("_asked"))
     events = known.unionByName(asked, allowMissingColumns=True).dropna(subset=moment)
 
-    time_line = events.groupBy(*moment).agg(
-        F.max("fact").alias("fact"), F.max("_asked").alias("_asked")
-    )
+    time_line = events.groupBy(request_time, *keys, "_asked").agg(F.max("fact").alias("fact"))
     sliced = slice_by_quantiles(time_line, request_time, like=events)
-    carried = with_running(sliced, keys, [request_time], fact=(F.max, F.col("fact")))
+    facts_first = [request_time, F.asc_nulls_first("_asked")]
+    carried = with_running(sliced, keys, facts_first, fact=(F.max, F.col("fact")))
     return join_by_key(requests, carried.where("_asked").select(*moment, "fact"), moment, "left")

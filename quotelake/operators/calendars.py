@@ -1,4 +1,4 @@
-"""The days on which something was observed, for comparisons that skip the other days."""
+"""The days on which something was observed, for work that skips the other days."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,3 +20,14 @@ def observed_days(rows: DataFrame, day: str) -> DataFrame:
             F.lead(day).over(in_order).alias("next_day"),
         )
     )
+
+
+def on_days_of(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
+    """Keep the rows whose `time` is on a day that `others` have, to spare a join all the rest.
+
+    The first and last day also go into a range, which unlike the list reaches the Parquet scan.
+    """
+    day = F.col(time).cast("date")
+    days = [one for (one,) in others.select(day).distinct().dropna().collect()]
+    first, last = min(days, default=None), max(days, default=None)
+    return rows.where(day.between(first, last) & day.isin(days))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.calendars import on_days_of
 from quotelake.operators.joins import join_by_key
 from quotelake.plans.bronze.screening import screen_files
 from quotelake.sources.inputs import read_envelopes, read_quotes
@@ -16,7 +17,8 @@ def reconcile(raw_quotes: DataFrame, history: DataFrame) -> DataFrame:
     multiply as they would in a join.
     """
     batches = stash(raw_quotes.select("ingestion_ts").distinct())
-    loaded = join_by_key(history, batches, ["ingestion_ts"], "left_semi")
+    same_days = on_days_of(history, batches, "ingestion_ts")
+    loaded = join_by_key(same_days, batches, ["ingestion_ts"], "left_semi")
     price = ["ingestion_ts", "coin_id", "current_price"]
     both = raw_quotes.select(*price, F.lit(True).alias("raw")).unionByName(
         loaded.select(*price, F.lit(False).alias("raw"))

@@ -7,9 +7,9 @@ from quotelake.functions.times import ingestion_date
 from quotelake.lake import sandbox
 from quotelake.operators.calendars import observed_days
 from quotelake.operators.groups import greatest_per_key
-from quotelake.plans.market.prices import COIN_DAY, coin_days
+from quotelake.plans.market.prices import coin_days
 from quotelake.plans.silver.changes import DELETE, INSERT, UPDATE
-from quotelake.schemas import COIN, QUOTE, QUOTE_PRECEDENCE
+from quotelake.schemas import COIN, COIN_DAY, QUOTE, QUOTE_PRECEDENCE
 from quotelake.sources.inputs import read_quotes
 from quotelake.sources.scratch import stash
 from quotelake.sources.versions import TableSpec

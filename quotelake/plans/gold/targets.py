@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quotelake.lake import sandbox
 from quotelake.plans.gold.refresh import refresh_daily
-from quotelake.plans.market.prices import COIN_DAY
 from quotelake.plans.silver.merge import merge_into_history
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes, read_staged_quotes
 
 MEASURES = ("avg_price", "max_market_cap", "total_volume")

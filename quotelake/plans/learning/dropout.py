@@ -12,7 +12,8 @@ from quotelake.functions.times import ingestion_date
 from quotelake.functions.values import is_positive
 from quotelake.operators.calendars import observed_days
 from quotelake.plans.learning.fitting import linear_score, training_set
-from quotelake.plans.market.prices import COIN_DAY, coin_days, last_days
+from quotelake.plans.market.prices import coin_days, last_days
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 from quotelake.sources.scratch import stash
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotelake.lake import sandbox
 from quotelake.operators.matrices import right_singular_vectors
-from quotelake.plans.market.prices import COIN_DAY, daily_returns
+from quotelake.plans.market.prices import daily_returns
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 from quotelake.sources.scratch import stash
 from quotelake.sources.versions import TableSpec

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from quotelake.sources.scratch import cached
 
-EXAMPLES_PER_TASK = 500_000
+# Tasks start small, so that a modest fit is parallel too, and grow once there are enough of them.
+MIN_EXAMPLES_PER_TASK = 5_000
+MAX_EXAMPLES_PER_TASK = 500_000
+ENOUGH_TASKS = 32
 
 # Sums of doubles differ in their last bits from run to run. No fit should depend on those.
 STABLE_DIGITS = 9
@@ -25,7 +28,9 @@ def training_set(
     MLlib's sampling and summing follow the partitions. Fixing those, and the order within them,
     makes a fit independent of file sizes and of the size of the cluster.
     """
-    tasks = max(1, math.ceil(examples.count() / EXAMPLES_PER_TASK))
+    count = examples.count()
+    small_tasks = min(count // MIN_EXAMPLES_PER_TASK, ENOUGH_TASKS)
+    tasks = max(1, small_tasks, math.ceil(count / MAX_EXAMPLES_PER_TASK))
     laid_out = examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
     with cached(laid_out.select(*keys, feature_vector(features), *others)) as rows:
         yield rows

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import ingestion_date
 from quotelake.plans.learning.fitting import linear_score, stable, training_set
-from quotelake.plans.market.prices import COIN_DAY, coin_days, on_previous_day, with_positive
+from quotelake.plans.market.prices import coin_days, on_previous_day, with_positive
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 from quotelake.sources.scratch import stash
 

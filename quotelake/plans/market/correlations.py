@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import is_finite
-from quotelake.plans.market.prices import COIN_DAY, daily_returns, with_positive
+from quotelake.plans.market.prices import daily_returns, with_positive
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 
 

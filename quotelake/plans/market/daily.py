@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import ingestion_date
 from quotelake.functions.values import is_finite
 from quotelake.plans.market import prices
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 
 
@@ -48,7 +49,7 @@ def rolling_statistics(quotes: DataFrame) -> DataFrame:
     """Moving means of the closes and volatility of the log returns. Missing days are skipped."""
     week, month = prices.last_days(7), prices.last_days(30)
     return prices.daily_returns(quotes).select(
-        *prices.COIN_DAY,
+        *COIN_DAY,
         "close",
         F.avg("close").over(week).alias("mean_7d"),
         F.avg("close").over(month).alias("mean_30d"),

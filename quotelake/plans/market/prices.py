@@ -11,9 +11,7 @@ from quotelake.functions.times import ingestion_date
 from quotelake.functions.values import is_positive
 from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.slices import slice_by_quantiles
-from quotelake.schemas import QUOTE_KEY
-
-COIN_DAY = ("coin_id", "ingestion_date")
+from quotelake.schemas import COIN_DAY, QUOTE_KEY
 
 
 def with_positive(quotes: DataFrame, *measures: str) -> DataFrame:

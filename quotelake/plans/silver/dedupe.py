@@ -28,25 +28,29 @@ def dedupe_history(lake: Lake, days: Collection[str] | None = None) -> None:
         stored = lake.history.read(days, base)
         if not base.writes_on(days):
             return Change(stored)
-        marked = _mark_surplus(stored)
-        lake.table(SURPLUS_QUOTES).append(marked.where("surplus"), load=_load_name(base, days))
-        return Change(marked.where(~F.col("surplus")), replaces=base.writes_on(days))
+        kept, surplus = _part_surplus(stored)
+        lake.table(SURPLUS_QUOTES).append(surplus, load=_load_name(base, days))
+        return Change(kept, replaces=base.writes_on(days))
 
     lake.history.change(plan, days)
 
 
-def _mark_surplus(stored: DataFrame) -> DataFrame:
-    """Flag all but the best row of each key. Exact copies differ by their place in the files.
+def _part_surplus(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the best row of each key, and all other rows.
 
-    Only the repeated keys are joined back, so the other rows are normally not shuffled for it.
+    Repeats are found from the keys alone, so only their rows are ever compared. Those are written
+    out with a number, which is all that tells exact copies apart.
     """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-    placed = stored.withColumn("place", place)
-    best = greatest_per_key(placed, QUOTE_KEY, QUOTE_PRECEDENCE, F.count("*").alias("rows"))
-    repeated = stash(best.where("rows > 1").select(*QUOTE_KEY, F.col("place").alias("best_place")))
-    is_beaten = F.col("best_place").isNotNull() & (F.col("place") != F.col("best_place"))
-    marked = join_by_key(placed, repeated, QUOTE_KEY, "left")
-    return marked.withColumn("surplus", F.col("coin_id").isNull() | is_beaten)
+    has_id = F.col("coin_id").isNotNull()
+    keys = stored.groupBy(*QUOTE_KEY).count()
+    bad_keys = stash(keys.where((F.col("count") > 1) | ~has_id).select(*QUOTE_KEY))
+    sound = join_by_key(stored, bad_keys, QUOTE_KEY, "left_anti")
+    rivals = join_by_key(stored, bad_keys, QUOTE_KEY, "left_semi")
+    rivals = stash(rivals.withColumn("number", F.monotonically_increasing_id()))
+
+    best = greatest_per_key(rivals.where(has_id), QUOTE_KEY, QUOTE_PRECEDENCE)
+    surplus = rivals.join(best.select("number"), "number", "left_anti")
+    return sound.unionByName(best.drop("number")), surplus
 
 
 def _load_name(base: Version, days: Collection[str] | None) -> str:

@@ -22,9 +22,10 @@ def as_envelopes(quotes: DataFrame, run_id: str = "export") -> DataFrame:
         *(F.when(is_finite(key), F.col(key)).alias(key) for key in NUMBER_KEYS),
     )
     by_size = F.struct(coin["market_cap"].alias("size"), coin.alias("coin"))
-    pages = quotes.groupBy("ingestion_ts", "source", "page_number").agg(
-        F.sort_array(F.collect_list(by_size), asc=False)["coin"].alias("coins")
-    )
+    coins = F.sort_array(F.collect_list(by_size), asc=False)["coin"]
+    # With ranges of time a task writes to a day or two, where hashing gives it a file in every day.
+    page = ["ingestion_ts", "source", "page_number"]
+    pages = quotes.repartitionByRange(*page).groupBy(*page).agg(coins.alias("coins"))
     return pages.select(
         file_key_of(F.col("ingestion_ts"), F.lit(run_id)).alias("file_key"),
         "page_number",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import ingestion_date
+from quotelake.operators.calendars import on_days_of
 from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.joins import join_by_key
 from quotelake.schemas import QUOTE, QUOTE_KEY, QUOTE_PRECEDENCE
@@ -16,7 +16,7 @@ def preview_merge(history: DataFrame, staged: DataFrame) -> DataFrame:
     values = F.struct(*QUOTE_PRECEDENCE)
     # All stored rows of a key equal the staged one exactly if the least and the greatest do.
     stored = (
-        _on_days_of(history.where(has_id), staged)
+        on_days_of(history.where(has_id), staged, "ingestion_ts")
         .groupBy(*QUOTE_KEY)
         .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
     )
@@ -50,19 +50,13 @@ def key_conflicts(history: DataFrame, staged: DataFrame) -> DataFrame:
         )
         .where(F.col("staged_rows") > 1)
     )
-    same_days = _on_days_of(history, staged)
+    same_days = on_days_of(history, staged, "ingestion_ts")
     stored = same_days.groupBy(*QUOTE_KEY).agg(F.count("*").alias("history_rows"))
     effect = F.when(F.col("history_rows") > 0, "fails").otherwise("inserts_repeats")
     conflicts = join_by_key(repeated, stored, QUOTE_KEY, "left")
     return conflicts.fillna({"history_rows": 0}).withColumn("effect", effect)
 
 
-def _on_days_of(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Keep the history's other days out of the shuffle."""
-    days = [day for (day,) in staged.select(ingestion_date()).distinct().collect()]
-    return history.where(ingestion_date().isin(days))
-
-
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the merge of all staged quotes."""
     return preview_merge(read_quotes(spark, data_dir), read_staged_quotes(spark, data_dir))

@@ -19,6 +19,9 @@ QUOTE = {**COIN, "page_number": "int", "ingestion_ts": "timestamp_ntz", "source"
 # The intended key of a quote. Nothing enforces it: a coin can slip to the next page mid-fetch.
 QUOTE_KEY = ("coin_id", "ingestion_ts")
 
+# The key of the tables that hold one row per coin and day.
+COIN_DAY = ("coin_id", "ingestion_date")
+
 # Of quotes with one key, the one fetched last wins. The rest only makes the choice repeatable.
 QUOTE_PRECEDENCE = (
     "page_number",

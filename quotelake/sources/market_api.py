@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import islice
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -32,6 +33,9 @@ PAUSE_SECONDS = 5
 # HTTP statuses from this one up are failures.
 FIRST_ERROR_STATUS = 400
 
+# How many answers a task holds before it hands them to Spark.
+_REQUESTS_PER_BATCH = 200
+
 # Given a run's row and a page number, gives the status and the body, or raises OSError.
 Transport = Callable[[dict, int], tuple[int, str | None]]
 
@@ -69,10 +73,10 @@ def fetch_runs(
     arrow_schema = to_arrow_schema(log_schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in batch.to_pylist():
-                requests = list(fetch_run(run, transport, pause))
-                yield pa.RecordBatch.from_pylist(requests, arrow_schema)
+        own_runs = (run for batch in batches for run in batch.to_pylist())
+        requests = (request for run in own_runs for request in fetch_run(run, transport, pause))
+        while some := list(islice(requests, _REQUESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     tasks = connections or runs.sparkSession.sparkContext.defaultParallelism
     return stash(runs.repartition(tasks, "extract_id").mapInArrow(fetch, log_schema))

@@ -10,7 +10,7 @@ from quotelake.lake import Lake, sandbox
 from quotelake.operators.groups import greatest_per_key
 from quotelake.plans.gold.models import DAILY, LATEST, newest_quotes
 from quotelake.plans.gold.rollup import combine_partials, daily_partials
-from quotelake.plans.market.prices import COIN_DAY
+from quotelake.schemas import COIN_DAY
 from quotelake.sources.inputs import read_quotes
 from quotelake.streaming.runner import fold_into, replay, start
 
