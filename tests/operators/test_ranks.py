@@ -46,7 +46,8 @@ def test_percentiles_are_values_at_the_nearest_rank(spark):
         "single": [3],
     }
     rows = [{"key": key, "value": one} for key, values in groups.items() for one in (*values, None)]
-    histogram = frame(spark, {"key": "string", "value": "int"}, rows).groupBy("key", "value").count()
+    columns = {"key": "string", "value": "int"}
+    histogram = frame(spark, columns, rows).groupBy(*columns).count()
     percents = {"p50": 50, "p95": 95}
     expected = [
         (key, *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents.values()))

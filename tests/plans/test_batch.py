@@ -53,10 +53,10 @@ def test_stopping_at_every_stage_loses_and_doubles_nothing(spark, lake):
 def test_a_failed_fetch_lands_nothing_and_the_next_try_has_its_own_time(lake):
     fine, refusal = (200, page(coin("a"))), (429, '{"status": {"error_message": "slow down"}}')
     with pytest.raises(FetchFailed, match="http_error on page 2, status 429: slow down"):
-        fetch_and_land(lake, lambda _, number: refusal if number == 2 else fine, "r", "top", pause=0)
+        fetch_and_land(lake, lambda _, n: refusal if n == 2 else fine, "r", "top", pause=0)
     assert lake.bronze.read().isEmpty()
 
-    landed = fetch_and_land(lake, lambda _, number: fine, "r", "top", pause=0)
+    landed = fetch_and_land(lake, lambda _, n: fine, "r", "top", pause=0)
     first, second = lake.table(EXTRACT_RUNS).read().orderBy("try_number").collect()
     assert (second.try_number, second.started_at > first.started_at) == (2, True)
     assert lake.table(API_RESPONSES).read().count() == 4 + 3

@@ -2,7 +2,6 @@
 
 import math
 import random
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
@@ -66,7 +65,7 @@ def test_quantiles_are_values_within_one_percent_of_their_rank(spark, rows, data
         volumes = sorted(groups[row.ingestion_date, row.source])
         assert row.n == len(volumes) and row.p50 <= row.p90 <= row.p99
         for name, share in QUANTILES.items():
-            places = range(bisect_left(volumes, row[name]) + 1, bisect_right(volumes, row[name]) + 1)
+            places = (place for place, volume in enumerate(volumes, 1) if volume == row[name])
             assert any(abs(place - share * row.n) <= 0.01 * row.n + 1 for place in places)
 
 

@@ -28,7 +28,7 @@ def rows() -> list[dict]:
     market = chance.normal(0, 0.03, DAYS)
     generated = []
     for number in range(100):
-        size = number % 5
+        coin_id, size = f"coin-{number}", number % 5
         moves = chance.uniform(0.5, 1.5) * market + chance.normal(0, 0.01, DAYS)
         for day, close in enumerate(np.exp(np.cumsum(moves)).tolist()):
             if size == 0 and chance.random() < 0.4:
@@ -37,7 +37,7 @@ def rows() -> list[dict]:
             for hour in (4, 10, 16, 22):
                 price, cap = (scale * chance.lognormal(0, 0.003) for scale in (1, 1e5 * 10**size))
                 values = {"market_cap": cap * close, "total_volume": volume}
-                generated.append(quote(f"coin-{number}", at(day, hours=hour), price * close, **values))
+                generated.append(quote(coin_id, at(day, hours=hour), price * close, **values))
     return [*generated, *HISTORY]
 
 

@@ -186,7 +186,8 @@ def test_the_export_holds_every_quote_exactly_and_the_largest_first(spark, sampl
         coins = json.loads(row.data)
         caps = [-math.inf if one["market_cap"] is None else one["market_cap"] for one in coins]
         assert row.quotes == len(coins) and caps == sorted(caps, reverse=True)
-        exported += [(*one.values(), row.page_number, row.ingestion_ts, row.source) for one in coins]
+        shared = (row.page_number, row.ingestion_ts, row.source)
+        exported += [(*one.values(), *shared) for one in coins]
 
     stored = read_quotes(spark, data_dir).collect()
     expected = [(*row[:7], row.ingestion_ts.isoformat(), row.source) for row in stored]

@@ -1,4 +1,4 @@
-"""Late, repeated and disordered rows, through jobs that crash before they can note their progress."""
+"""Late, repeated and disordered rows, through jobs that crash before they note their progress."""
 
 import itertools
 
@@ -79,8 +79,8 @@ def test_an_older_quote_never_replaces_a_newer_one(spark, lake, deliver):
 
 
 def test_a_deleted_key_is_not_revived_by_an_older_insert(spark, lake, deliver):
-    update = change(4, "U", quote("b", at(0), 2.0))
-    deliver(follow_changes, changes(spark, change(3, "D", quote("a", at(0))), update), crash_after=1)
+    delete, update = change(3, "D", quote("a", at(0))), change(4, "U", quote("b", at(0), 2.0))
+    deliver(follow_changes, changes(spark, delete, update), crash_after=1)
     older = [change(1, "I", quote("a", at(0))), change(2, "I", quote("b", at(0)))]
     deliver(follow_changes, changes(spark, *older, update))
     replica = read_replica(lake).select("coin_id", "current_price", "change_id")

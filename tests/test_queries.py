@@ -50,3 +50,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 def test_only_the_listed_queries_lack_sql():
     assert {name for name in QUERIES if not has_expected_sql(name)} == WITHOUT_SQL
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
