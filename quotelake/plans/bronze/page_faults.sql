@@ -1,6 +1,6 @@
 -- The first rule that each page breaks, numbered from 1 to 6.
 -- uses: raw_coins
-WITH judged AS (
+WITH assessed AS (
     SELECT page_id, file_key, page_number, coalesce(len(elements), 0) AS elements,
            CASE WHEN page_number IS NULL THEN 1
                 WHEN ingestion_ts IS NULL THEN 2
@@ -13,4 +13,4 @@ WITH judged AS (
 )
 SELECT *,
        ['no_page', 'bad_time', 'bad_json', 'empty_page', 'missing_key', 'bad_number'][rule] AS fault
-FROM judged
+FROM assessed

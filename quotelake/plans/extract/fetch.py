@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import time_literal
 from quotelake.lake import Lake
-from quotelake.plans.extract.landing import judge_runs, land_runs, run_outcomes
+from quotelake.plans.extract.landing import assess_runs, land_runs, run_outcomes
 from quotelake.schemas import API_RESPONSE, EXTRACT_RUN
 from quotelake.sources.market_api import PAUSE_SECONDS, Transport, fetch_runs
 from quotelake.sources.versions import TableSpec
@@ -43,7 +43,7 @@ def fetch_and_land(
 
     landed = land_runs(lake, run, responses, landing=f"{run_id}-{earlier_tries + 1}")
     if not landed:
-        failure = run_outcomes(judge_runs(run, responses)).first()
+        failure = run_outcomes(assess_runs(run, responses)).first()
         answer = f", status {failure.status_code}: {failure.message}" if failure.status_code else ""
         raise FetchFailed(f"{failure.outcome} on page {failure.failed_page}{answer}")
     return landed

@@ -31,11 +31,11 @@ NO_MESSAGE = "Unknown API error"
 UNREADABLE_ERROR = "Failed to parse error response"
 
 
-def judge_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
+def assess_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add to each run its `pages`, as decided by the request log, and their `bodies`.
 
     A page is decided by its first attempt that did not end in an error status, or else by the last
-    attempt allowed. Bodies are judged before the shuffle, and only enter it if they are used.
+    attempt allowed. Bodies are checked before the shuffle, and only enter it if they are used.
     """
     status, body = F.col("status_code"), F.col("body")
     refused = status >= FIRST_ERROR_STATUS
@@ -67,9 +67,9 @@ def judge_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return runs.join(decided, "extract_id", "left")
 
 
-def run_outcomes(judged: DataFrame, *kept_columns: str) -> DataFrame:
+def run_outcomes(assessed: DataFrame, *kept_columns: str) -> DataFrame:
     """Tell for each run that it `landed`, or on which page and why it failed."""
-    return judged.withColumn("first", _first_failure()).select(
+    return assessed.withColumn("first", _first_failure()).select(
         "extract_id",
         *kept_columns,
         F.coalesce("first.outcome", F.lit(LANDED)).alias("outcome"),
@@ -79,10 +79,10 @@ def run_outcomes(judged: DataFrame, *kept_columns: str) -> DataFrame:
     )
 
 
-def run_envelopes(judged: DataFrame) -> DataFrame:
+def run_envelopes(assessed: DataFrame) -> DataFrame:
     """Wrap the pages of every complete run, all stamped with the time the run started."""
     started_at = F.col("started_at")
-    complete = judged.where(_first_failure().isNull())
+    complete = assessed.where(_first_failure().isNull())
     return complete.select("*", F.posexplode("bodies").alias("index", "data")).select(
         "extract_id",
         file_key_of(started_at, F.col("run_id")).alias("file_key"),
@@ -96,10 +96,10 @@ def run_envelopes(judged: DataFrame) -> DataFrame:
 
 def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame, landing: str) -> list[str]:
     """Land the complete runs, report the others, and return the folders that were landed."""
-    with cached(judge_runs(runs, responses)) as judged:
-        failed = run_outcomes(judged).where(F.col("outcome") != LANDED)
+    with cached(assess_runs(runs, responses)) as assessed:
+        failed = run_outcomes(assessed).where(F.col("outcome") != LANDED)
         lake.table(FAILED_RUNS).append(failed, load=landing)
-        return lake.bronze.land(run_envelopes(judged), landing)
+        return lake.bronze.land(run_envelopes(assessed), landing)
 
 
 def _first_failure() -> Column:
@@ -139,4 +139,4 @@ def extract_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every fetch run."""
-    return run_outcomes(judge_runs(*read_fetch_log(spark, data_dir)))
+    return run_outcomes(assess_runs(*read_fetch_log(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import seconds_between
-from quotelake.plans.extract.landing import LANDED, judge_runs, run_outcomes
+from quotelake.plans.extract.landing import LANDED, assess_runs, run_outcomes
 from quotelake.sources.inputs import read_fetch_log
 
 
@@ -14,7 +14,7 @@ def retry_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
     `delay_seconds` runs from its first try to the first that landed, and is null if none did. More
     than one of `landed_tries` means that the run added more than one batch.
     """
-    tries = run_outcomes(judge_runs(runs, responses), "run_id", "try_number", "started_at")
+    tries = run_outcomes(assess_runs(runs, responses), "run_id", "try_number", "started_at")
     has_landed, in_order = F.col("outcome") == LANDED, F.struct("try_number", "extract_id")
     delay = seconds_between(F.min("started_at"), F.min(F.when(has_landed, F.col("started_at"))))
     return tries.groupBy("run_id").agg(

@@ -12,6 +12,7 @@ from quotelake.session import run_together
 from quotelake.sources.catalog import point_table_at, replace_view
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import input_location, read_quotes, read_staged_quotes
+from quotelake.sources.scratch import stash
 from quotelake.sources.tables import Table
 from quotelake.sources.versions import TableSpec
 
@@ -159,4 +160,6 @@ def gold_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = run_models(lake, "prod") + run_models(lake, "dev")
     lake.history.append(read_staged_quotes(spark, data_dir))
     run_models(lake, "dev")
-    return reduce(DataFrame.unionByName, (describe_relation(spark, name) for name in relations))
+    descriptions = (describe_relation(spark, name) for name in relations)
+    # Computed now, because the names may point elsewhere by the time the result is read.
+    return stash(reduce(DataFrame.unionByName, descriptions))

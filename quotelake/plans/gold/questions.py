@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.lake import sandbox
 from quotelake.plans.gold.models import build_models, declare_source
+from quotelake.sources.scratch import stash
 
 PRICE_AGAINST_WEEKLY_AVERAGE = """
 SELECT latest.coin_id,
@@ -37,4 +38,5 @@ def gold_sql_entry(
     """Publish the dev models and answer a question about them from within the silver schema."""
     declare_source(spark, data_dir)
     build_models(sandbox(spark))
-    return ask(spark, question, schema="silver")
+    # Computed now, because the names may point elsewhere by the time the result is read.
+    return stash(ask(spark, question, schema="silver"))

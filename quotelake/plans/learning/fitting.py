@@ -17,6 +17,7 @@ ENOUGH_TASKS = 32
 
 # Sums of doubles differ in their last bits from run to run. No fit should depend on those.
 STABLE_DIGITS = 9
+STABLE_WEIGHT_DIGITS = 6
 
 
 @contextmanager
@@ -47,6 +48,7 @@ def stable(value: Column) -> Column:
 
 
 def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a plain expression."""
-    terms = (float(weight) * stable(F.col(name)) for name, weight in zip(features, weights))
-    return sum(terms, F.lit(float(intercept)))
+    """A fitted linear model as a plain expression, which is the same for every run of the fit."""
+    constant, *factors = (round(float(one), STABLE_WEIGHT_DIGITS) for one in (intercept, *weights))
+    terms = (factor * stable(F.col(name)) for name, factor in zip(features, factors, strict=True))
+    return sum(terms, F.lit(constant))

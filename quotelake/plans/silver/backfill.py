@@ -38,8 +38,8 @@ def backfill(lake: Lake, envelopes: DataFrame, first_day: date, last_day: date)
 def _files_touching(envelopes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """All envelopes of the files that have a page in the range, whatever folder they are in.
 
-    A file is judged whole, so its pages with other times are needed too. Such files are rare, which
-    keeps the join that fetches those pages small.
+    A file is checked whole, so its pages with other times are needed too. Such files are rare,
+    which keeps the join that fetches those pages small.
     """
     day = F.substring("ingestion_ts", 1, 10)
     inside = day.between(first_day.isoformat(), last_day.isoformat()).eqNullSafe(True)

@@ -8,7 +8,7 @@ from quotelake.lake import HISTORY, Lake, sandbox
 from quotelake.schemas import QUOTE
 from quotelake.sources.catalog import create_external_table, quote_text
 from quotelake.sources.inputs import read_input, read_quotes, read_staged_quotes
-from quotelake.sources.scratch import scratch_folder
+from quotelake.sources.scratch import scratch_folder, stash
 from quotelake.sources.staging import STAGING_TABLE
 from quotelake.sources.tables import no_rows
 
@@ -69,7 +69,8 @@ def silver_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill both silver tables, and summarise their days as read by name."""
     quotes, staged = read_quotes(spark, data_dir), read_staged_quotes(spark, data_dir)
     create_silver_tables(sandbox(spark), quotes, staged)
-    return _days_in(spark, HISTORY.name).unionByName(_days_in(spark, STAGING_TABLE))
+    # Computed now, because the names may point elsewhere by the time the result is read.
+    return stash(_days_in(spark, HISTORY.name).unionByName(_days_in(spark, STAGING_TABLE)))
 
 
 def external_table_inserts(spark: SparkSession, data_dir: str) -> DataFrame:

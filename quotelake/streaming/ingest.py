@@ -35,7 +35,7 @@ QUOTE_ORIGINS = TableSpec(
 def follow_raw_pages(lake: Lake, envelopes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the quotes of sound pages, and quarantine faulty pages and quotes without an id.
 
-    A page is judged alone, because the rest of its file may not have arrived yet.
+    A page is checked alone, because the rest of its file may not have arrived yet.
     """
 
     def apply(batch: DataFrame, load: str) -> None:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.expected import expected_sql, has_expected_sql
+from quotelake.plans.gold.models import run_models
 from quotelake.queries import all_queries
 from quotelake.sources.inputs import INPUT_TABLES
 from tests.builders import arrow_table
@@ -48,6 +49,13 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan_of(result)]
 
 
+@pytest.mark.parametrize("name", ["gold_model_run", "gold_sql_entry", "silver_table_setup"])
+def test_a_result_outlasts_the_catalog_names_that_it_was_read_by(spark, lake, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    run_models(lake)
+    assert_matches_sql(result, expected_sql(name), data_dir)
+
+
 def test_only_the_listed_queries_lack_sql():
     assert {name for name in QUERIES if not has_expected_sql(name)} == WITHOUT_SQL
 
