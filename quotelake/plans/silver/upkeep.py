@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import ingestion_date
 from quotelake.lake import sandbox
 from quotelake.sources.inputs import read_quotes, read_staged_quotes
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import Change, Table
 
 
 def compact(table: Table) -> list[str]:
     """Rewrite each day that several loads have added to into as few files as it needs.
 
-    No row changes, and loads may go on meanwhile. Returns the days.
+    No row changes, and loads that add rows meanwhile do not hold it up. Returns the days.
     """
     days = sorted(day for day, writes in table.version().writes.items() if len(writes) > 1)
     if days:
-        table.rewrite(days, lambda stored: stored)
+        table.change(lambda base: Change(table.read(days, base), replaces=days), depends_on=())
     return days
 
 

@@ -36,13 +36,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path())
 
-    def count(self) -> int:
-        """The number of entries, without fetching their names."""
-        return len(self._entries())
-
-    def names(self) -> list[str]:
-        """The sorted names of the entries."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with a prefix."""
+        entries = self._file_system.listStatus(self._path()) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def temporary_child(self, prefix: str) -> "Folder":
         """Make a new, uniquely named subfolder, which is removed when the application ends."""
@@ -52,9 +50,16 @@ class Folder:
         return child
 
     def move_to(self, destination: "Folder") -> None:
-        """Rename this folder to a place that is still free."""
+        """Move this folder of files, or finish an earlier such move. Nothing is overwritten.
+
+        An object store moves a folder file by file, and so can stop halfway.
+        """
+        if destination.exists():
+            for name in set(self.names()) - set(destination.names()):
+                (self / name).move_to(destination / name)
+            return
         self._file_system.mkdirs(destination._path().getParent())
-        if destination.exists() or not self._file_system.rename(self._path(), destination._path()):
+        if not self._file_system.rename(self._path(), destination._path()):
             raise OSError(f"could not move {self.url} to {destination.url}")
 
     def read_text(self, name: str) -> str | None:
@@ -103,8 +108,5 @@ class Folder:
             raise OSError(f"could not create {final.toString()}")
         return renamed
 
-    def _entries(self) -> list[JavaObject]:
-        return self._file_system.listStatus(self._path()) if self.exists() else []
-
     def _path(self) -> JavaObject:
         return self._path_of(self.url)

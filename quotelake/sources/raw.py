@@ -1,5 +1,6 @@
 """The bronze layer: page envelopes as JSON files, in one folder per ingestion date."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from urllib.parse import quote
@@ -15,8 +16,16 @@ from quotelake.sources.tables import no_rows
 # `extract_id` is null in envelopes that were not fetched by this lake's own extract job.
 STORED_ENVELOPE = {"extract_id": "bigint", **ENVELOPE}
 
-# Left alone, the JSON reader takes an envelope of more than 20 MB for a corrupt one.
-_READ_OPTIONS = {"recursiveFileLookup": True, "maxStringLen": 2**31 - 1}
+_READ_OPTIONS = {
+    "recursiveFileLookup": True,
+    # Left alone, the JSON reader takes an envelope of more than 20 MB for a corrupt one.
+    "maxStringLen": 2**31 - 1,
+    # Files from other loaders are named after run ids, whose colons the usual local reader refuses.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+_LANDING_RECORD = "written.json"
 
 
 class RawStore:
@@ -29,19 +38,21 @@ class RawStore:
     def land(self, envelopes: DataFrame, landing: str) -> list[str]:
         """Store envelopes under their `ingestion_date` and return the folders they are in.
 
-        A day's files are written aside and appear together. Landing under the same name again
-        only fills in the days that an interrupted attempt left out.
+        All files are written aside first, and then moved in day by day. Landing under the same name
+        again writes nothing, and only finishes a move that was interrupted.
         """
-        incoming = self.folder / "_incoming" / uuid4().hex
-        envelopes.write.partitionBy("ingestion_date").json(incoming.url)
-        locations = []
-        for day in incoming.names():
-            if day.startswith("ingestion_date="):
-                destination = self.folder / day / f"landing={quote(landing, safe='')}"
-                if not destination.exists():
-                    (incoming / day).move_to(destination)
-                locations.append(destination.url)
-        return locations
+        name = f"landing={quote(landing, safe='')}"
+        incoming = self.folder / "_incoming" / name
+        if not (incoming / _LANDING_RECORD).exists():
+            attempt = uuid4().hex
+            envelopes.write.partitionBy("ingestion_date").json((incoming / attempt).url)
+            days = (incoming / attempt).names(prefix="ingestion_date=")
+            incoming.create_text(_LANDING_RECORD, json.dumps({"attempt": attempt, "days": days}))
+
+        written = json.loads(incoming.read_text(_LANDING_RECORD))
+        for day in written["days"]:
+            (incoming / written["attempt"] / day).move_to(self.folder / day / name)
+        return [(self.folder / day / name).url for day in written["days"]]
 
     def folders_between(self, first_day: date, last_day: date) -> list[str]:
         """The folders of a range of days, both ends included."""

@@ -5,6 +5,7 @@ other's rows. So Spark writes every change to a new folder, `data/write_id=<id>/
 version record then says which folders count. Stored files are never changed or removed.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -17,6 +18,10 @@ from quotelake.sources.catalog import point_table_at
 from quotelake.sources.files import Folder
 from quotelake.sources.versions import NO_DAY, TableSpec, Version, VersionLog, Writes
 
+logger = logging.getLogger(__name__)
+
+COMMIT_ATTEMPTS = 20
+
 
 @dataclass(frozen=True)
 class Change:
@@ -32,24 +37,34 @@ class Draft:
     """A change whose files are written, but which no reader sees until it is committed."""
 
     plan: Callable[[Version], Change]
-    days_read: Collection[str] | None
+    depends_on: Collection[str] | None
     base: Version
     change: Change
     written: Writes
 
     def is_outdated_by(self, head: Version) -> bool:
-        """Whether the days that the change was worked out from have been changed since."""
-        return head.writes_on(self.days_read) != self.base.writes_on(self.days_read)
+        """Whether the days it depends on have changed, or files that it replaces are gone."""
+        replaced = self.base.writes_on(self.change.replaces)
+        if any(set(ids) - set(head.writes.get(day, ())) for day, ids in replaced.items()):
+            return True
+        return head.writes_on(self.depends_on) != self.base.writes_on(self.depends_on)
 
     def applied_to(self, head: Version) -> Version:
-        writes = {day: ids for day, ids in head.writes.items() if day not in self.change.replaces}
-        for day, ids in self.written.items():
-            if day in writes and not head.spec.appendable:
+        """The version in which the written files have taken the place of the replaced ones."""
+        replaced, writes = self.base.writes_on(self.change.replaces), {}
+        for day in sorted({*head.writes, *self.written}):
+            kept = [one for one in head.writes.get(day, ()) if one not in replaced.get(day, ())]
+            if kept and day in self.written and not head.spec.appendable:
                 raise ValueError(f"{head.spec.name} takes no appends to its stored rows")
-            writes[day] = writes.get(day, []) + ids
+            if kept or day in self.written:
+                writes[day] = kept + self.written.get(day, [])
         return replace(head, writes=writes, built_from=self.change.built_from)
 
 
+class Overtaken(Exception):
+    """Other writers kept committing first, so a change was given up without any effect."""
+
+
 class Table:
     """A stored table with atomic commits and numbered versions.
 
@@ -113,7 +128,7 @@ class Table:
     def change(
         self,
         plan: Callable[[Version], Change],
-        days_read: Collection[str] | None,
+        depends_on: Collection[str] | None,
         load: str | None = None,
     ) -> Version:
         """Prepare and commit a change in one go."""
@@ -121,26 +136,30 @@ class Table:
         if done:
             self.declare()
             return done
-        return self.commit(self.prepare(plan, days_read), load)
+        return self.commit(self.prepare(plan, depends_on), load)
 
     def prepare(
         self,
         plan: Callable[[Version], Change],
-        days_read: Collection[str] | None,
+        depends_on: Collection[str] | None,
         base: Version | None = None,
     ) -> Draft:
-        """Write the files of a change that `plan` works out from `days_read` of a version."""
+        """Write the files of a change that `plan` works out from a version.
+
+        `depends_on` names the days, or None for all, in which any other commit would affect it.
+        """
         base = base or self.version()
         change = plan(base)
-        return Draft(plan, days_read, base, change, self._write(change.rows, base.spec.columns))
+        return Draft(plan, depends_on, base, change, self._write(change.rows, base.spec.columns))
 
     def commit(self, draft: Draft, load: str | None = None) -> Version:
-        """Publish a draft. If another writer changed the days it read, it is prepared again."""
+        """Publish a draft. One that another writer has outdated is prepared again."""
 
         def edit(head: Version) -> Version:
             nonlocal draft
             if draft.is_outdated_by(head):
-                draft = self.prepare(draft.plan, draft.days_read, head)
+                logger.info("redoing a change on version %d of %s", head.number, self.spec.name)
+                draft = self.prepare(draft.plan, draft.depends_on, head)
             return draft.applied_to(head)
 
         return self._publish(edit, load)
@@ -186,13 +205,16 @@ class Table:
             point_table_at(self.spark, name, columns, location)
 
     def _publish(self, edit: Callable[[Version], Version], load: str | None = None) -> Version:
-        while True:
+        for _ in range(COMMIT_ATTEMPTS):
             head = self.version()
             if version := self._log.find_load(load):
                 break
             version = replace(edit(head), number=head.number + 1, load=load)
             if self._log.claim(version):
+                logger.info("committed version %d of %s", version.number, self.spec.name)
                 break
+        else:
+            raise Overtaken(self.spec.name)
         self.declare()
         return version
 
@@ -210,8 +232,7 @@ class Table:
         day = self.spec.day_column
         by_day = rows.withColumn(day, self._day()).hint("rebalance", day)
         by_day.write.partitionBy(day).parquet(folder.url)
-        names = (name for name in folder.names() if name.startswith(f"{day}="))
-        return {name.removeprefix(f"{day}="): [write_id] for name in names}
+        return {name.partition("=")[2]: [write_id] for name in folder.names(prefix=f"{day}=")}
 
     def _day(self) -> Column:
         complaint = f"{self.spec.name} cannot store a row without {self.spec.day_of}"

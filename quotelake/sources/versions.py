@@ -62,11 +62,21 @@ class VersionLog:
     def __init__(self, table_folder: Folder):
         self._versions = table_folder / "versions"
         self._loads = table_folder / "loads"
+        self._last_seen = 0
 
     def latest(self) -> Version | None:
-        """The current version, or None before the first commit."""
-        count = self._versions.count()
-        return self.get(count) if count else None
+        """The current version, or None before the first commit.
+
+        The numbers have no gaps, so doubling and halving steps find the last without listing all.
+        """
+        number, step = self._last_seen, 1
+        while step:
+            if (self._versions / f"{number + step}.json").exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = number
+        return self.get(number)
 
     def get(self, number: int) -> Version | None:
         """The version with this number, or None if there is none."""

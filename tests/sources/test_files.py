@@ -23,6 +23,15 @@ def test_one_of_many_writers_creates_a_record(spark, tmp_path, monkeypatch, has_
     assert folder.names() == ["1"]
 
 
+def test_a_move_that_stopped_halfway_is_finished(spark, tmp_path):
+    for path in ("from/left", "to/moved"):
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).touch()
+    root = Folder.at(spark, str(tmp_path))
+    (root / "from").move_to(root / "to")
+    assert (root / "to").names() == ["left", "moved"]
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     files = stash(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

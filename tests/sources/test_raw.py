@@ -2,7 +2,10 @@
 
 import json
 
+import pytest
+
 from quotelake.plans.bronze.file_names import with_folder_date
+from quotelake.sources.files import Folder
 from tests.builders import at, envelope, envelopes
 from tests.comparison import assert_same_rows
 
@@ -18,9 +21,19 @@ def test_payloads_come_back_unchanged(lake):
     assert [n for n, data in enumerate(payloads) if stored.get(str(n), "lost") != data] == []
 
 
-def test_landing_again_adds_only_the_missing_days(lake):
+def test_landing_again_adds_only_the_missing_days(lake, monkeypatch):
     first, second = envelope("a", at(0), "[1]"), envelope("b", at(1), "[2]")
-    land(lake, "scheduled:1+0", first)
+    move_to = Folder.move_to
+
+    def move_and_crash(folder, destination):
+        move_to(folder, destination)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "move_to", move_and_crash)
+        land(lake, "scheduled:1+0", first, second)
+    assert lake.bronze.read().count() == 1
+
     assert len(land(lake, "scheduled:1+0", first, second)) == 2
     land(lake, "other", envelope("c", at(0), "[3]"))
     assert_same_rows(lake.bronze.read().select("file_key"), [("a",), ("b",), ("c",)])
@@ -31,7 +44,8 @@ def test_landing_again_adds_only_the_missing_days(lake):
 
 def test_a_file_with_one_array_of_envelopes_is_named_after_itself(lake, tmp_path):
     pages = [{"page_number": number, "data": "[]"} for number in (1, 2)]
-    (tmp_path / "batch.json").write_text(json.dumps(pages))
-    stored = lake.bronze.read([str(tmp_path / "batch.json")]).collect()
+    name = "batch_manual__2026-03-01T10:00:00+00:00.json"
+    (tmp_path / name).write_text(json.dumps(pages))
+    stored = lake.bronze.read([str(tmp_path)]).collect()
     assert sorted(row.page_number for row in stored) == [1, 2]
-    assert all(row.file_key.endswith("/batch.json") for row in stored)
+    assert all(row.file_key.endswith(f"/{name}") for row in stored)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quotelake import Lake
 from quotelake.session import run_together
-from quotelake.sources.tables import Change
-from quotelake.sources.versions import TableSpec
+from quotelake.sources.tables import Change, Overtaken
+from quotelake.sources.versions import TableSpec, VersionLog
 from tests.builders import at, day_name, prices, quote, quotes
 from tests.comparison import assert_same_rows
 
@@ -68,6 +68,26 @@ def test_an_outdated_draft_is_redone_and_any_other_is_kept(history):
     assert history.version().writes_on([day_name(1)]) == elsewhere.written
 
 
+def test_a_draft_that_depends_on_no_day_survives_appends_but_no_rewrite(spark, history):
+    def draft_copy():
+        return history.prepare(lambda base: Change(history.read(at=base), base.writes), ())
+
+    copy = draft_copy()
+    history.append(quotes(spark, quote("c", at(0), 3.0)))
+    assert set(copy.written[day_name(0)]) < set(history.commit(copy).writes[day_name(0)])
+
+    copy = draft_copy()
+    history.rewrite([day_name(0)], doubled)
+    history.commit(copy)
+    assert_same_rows(prices(history.read()), [("a", at(0), 2.0), ("c", at(0), 6.0), STORED[1]])
+
+
+def test_a_writer_that_is_always_overtaken_gives_up(history, monkeypatch):
+    monkeypatch.setattr(VersionLog, "claim", lambda log, version: False)
+    with pytest.raises(Overtaken):
+        history.restore(0)
+
+
 def test_racing_writers_each_commit_once(spark, lake, history):
     writers = [Lake(spark, lake.root.url).history for _ in range(4)]
     run_together(spark, *(partial(writer.rewrite, [day_name(0)], doubled) for writer in writers))

@@ -1,19 +1,26 @@
-"""A lake's life as run from the command line. The raw file is made up."""
+"""A lake's life as run from the command line. The raw file and the source are made up."""
 
 import json
 
 import pytest
 
-from quotelake.cli import main
+from quotelake import cli
 from tests.builders import at, change, changes, coin, day_name, page, quote, write_history
 from tests.comparison import assert_same_rows
 
 
-def test_set_up_load_change_and_restore(spark, tmp_path, capsys):
+@pytest.fixture
+def run(lake, capsys):
+    """Run a command on the test's lake, and give the lines that it printed."""
+
     def run(command, *arguments):
-        main([command, str(tmp_path / "lake"), *map(str, arguments)])
+        cli.main([command, lake.root.url, *map(str, arguments)])
         return capsys.readouterr().out.splitlines()
 
+    return run
+
+
+def test_set_up_load_change_and_restore(spark, tmp_path, run):
     def latest_prices(output):
         question = "SELECT coin_id, current_price FROM coins_latest"
         run("sql", question, "--schema", "prod_gold", "--output", tmp_path / output)
@@ -41,10 +48,24 @@ def test_set_up_load_change_and_restore(spark, tmp_path, capsys):
     assert_same_rows(latest_prices("restored"), [("a", 1.0)])
 
 
+def test_a_fetched_batch_can_be_loaded_again_from_the_raw_layer(lake, run, monkeypatch):
+    bodies = {number: page(coin("slipping", number)) for number in (1, 2, 3)}
+    monkeypatch.setattr(cli, "HttpTransport", lambda url: lambda _, number: (200, bodies[number]))
+    run("fetch", "https://example.com/markets", "--run-id", "1", "--pause", 0, "--retry-delay", 0)
+    [fetched] = lake.history.read().collect()
+    assert (fetched.current_price, fetched.page_number, fetched.source) == (3.0, 3, "markets_top")
+
+    day = fetched.ingestion_ts.date()
+    for command in (["backfill", day, day], ["follow"]):
+        run("restore", 0)
+        run(*command)
+        assert lake.history.read().collect() == [fetched]
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
-    main(["queries"])
+    cli.main(["queries"])
     assert "daily_candles: " in capsys.readouterr().out
-    main(["query", "daily_candles", write_history(tmp_path, [quote("only-coin", at(0))])])
+    cli.main(["query", "daily_candles", write_history(tmp_path, [quote("only-coin", at(0))])])
     assert "only-coin" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        main(["query", "no_such_query", str(tmp_path)])
+        cli.main(["query", "no_such_query", str(tmp_path)])
