@@ -1,6 +1,7 @@
 """Run the jobs of a quote lake. Each command is one task for a scheduler."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from quotelake.lake import DEFAULT_TARGET, Lake
 from quotelake.plans.batch.job import run_batch
 from quotelake.plans.batch.journal import RETRY_DELAY_SECONDS, Journal
+from quotelake.plans.bronze.screening import REJECTED_FILES
 from quotelake.plans.extract.fetch import fetch_and_land
 from quotelake.plans.gold.models import declare_lake, run_models
 from quotelake.plans.gold.questions import ask
@@ -137,7 +139,10 @@ def _lake(options: Namespace) -> Lake:
 def _run_batch(options: Namespace, extract: Callable[[Lake], list[str]]) -> None:
     lake = _lake(options)
     journal = Journal(lake, options.run_id, options.retry_delay)
-    run_batch(lake, journal, lambda: extract(lake), options.target, options.build_models)
+    summary = run_batch(lake, journal, lambda: extract(lake), options.target, options.build_models)
+    print(json.dumps(summary._asdict()))
+    if summary.rejected_files:
+        raise SystemExit(f"some raw files were not loaded: see {REJECTED_FILES.name}")
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -24,6 +24,9 @@ ship_with_tasks(__name__)
 # About the most values of one series that a task holds at a time.
 SLICE_ROWS = 100_000
 
+# The keys of up to this many long series are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Band:
@@ -45,24 +48,13 @@ def anchor_points(
 
     Values are positive, and `time` is unique within a key. `rows` is read several times.
     """
-    long_series = rows.groupBy(key).count().where(F.col("count") > slice_rows)
-    (long_rows,) = long_series.agg(F.sum("count")).first()
-    in_order = F.sort_array(F.collect_list(F.struct(time, value))).alias("points")
-
-    short = join_by_key(rows, long_series, [key], "left_anti") if long_rows else rows
-    pieces = short.groupBy(key).agg(in_order).withColumn("start", F.lit(None).cast("double"))
-    if long_rows:
-        long = join_by_key(rows, long_series, [key], "left_semi")
-        sliced = slice_by_quantiles(long, time, count=math.ceil(long_rows / slice_rows))
-        slices = sliced.groupBy(key, SLICE).agg(in_order)
-        starts = _starting_anchors(slices.withColumn("values", F.col("points")[value]), key, band)
-        pieces = pieces.unionByName(slices.join(starts, [key, SLICE]).drop(SLICE))
 
     @F.pandas_udf("array<int>")
     def positions(values: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([anchor_positions(*piece, band) for piece in zip(values, starts)])
 
     points = F.col("points")
+    pieces = _pieces(rows, key, time, value, band, slice_rows)
     found = pieces.withColumn("positions", positions(points[value], "start"))
     anchors = F.transform(
         "positions",
@@ -107,6 +99,29 @@ def final_anchors(values: np.ndarray, band: Band) -> np.ndarray:
     return values[last]
 
 
+def _pieces(
+    rows: DataFrame, key: str, time: str, value: str, band: Band, slice_rows: int
+) -> DataFrame:
+    """The sorted `points` of each short series and each slice of a long one, with their `start`."""
+    in_order = F.sort_array(F.collect_list(F.struct(time, value))).alias("points")
+
+    def uncut(series: DataFrame) -> DataFrame:
+        return series.groupBy(key).agg(in_order, F.lit(None).cast("double").alias("start"))
+
+    long_series = rows.groupBy(key).count().where(F.col("count") > slice_rows)
+    long_keys, long_rows = long_series.agg(F.count("*"), F.sum("count")).first()
+    if not long_keys:
+        return uncut(rows)
+    if long_keys <= MAX_BROADCAST_KEYS:
+        long_series = F.broadcast(long_series)
+
+    short, long = (join_by_key(rows, long_series, [key], how) for how in ("left_anti", "left_semi"))
+    sliced = slice_by_quantiles(long, time, count=math.ceil(long_rows / slice_rows))
+    slices = sliced.groupBy(key, SLICE).agg(in_order)
+    starts = _starting_anchors(slices.withColumn("values", F.col("points")[value]), key, band)
+    return uncut(short).unionByName(slices.join(starts, [key, SLICE], "left").drop(SLICE))
+
+
 def _starting_anchors(slices: DataFrame, key: str, band: Band) -> DataFrame:
     """The anchor that is in force when each slice begins."""
 

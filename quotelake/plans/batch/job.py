@@ -1,14 +1,14 @@
 """Extract, transform, load and build the models: the four stages of the batch job."""
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.lake import DEFAULT_TARGET, Lake, sandbox
 from quotelake.plans.batch.journal import Journal
 from quotelake.plans.bronze.pages import last_delivered
-from quotelake.plans.bronze.screening import accept_files
+from quotelake.plans.bronze.screening import screen_and_report
 from quotelake.plans.extract.landing import land_runs
 from quotelake.plans.gold.models import DAILY, run_models
 from quotelake.plans.silver.merge import merge_into_history
@@ -16,13 +16,21 @@ from quotelake.sources.inputs import read_fetch_log, read_quotes
 from quotelake.sources.staging import read_staging_folder
 
 
+class RunSummary(NamedTuple):
+    """How many raw files a run refused, which days it loaded, and which models it built."""
+
+    rejected_files: int
+    days: list[str]
+    models: list[str]
+
+
 def run_batch(
     lake: Lake,
     journal: Journal,
     extract: Callable[[], list[str]],
     target: str = DEFAULT_TARGET,
     build_models: Callable[[Lake, str], list[str]] = run_models,
-) -> None:
+) -> RunSummary:
     """Take the raw folders that `extract` lands through staging and the history to gold.
 
     Each stage hands the next only the location of its output. Starting a run again continues after
@@ -31,14 +39,16 @@ def run_batch(
     """
     landed = journal.run("extract", extract)
     staged = journal.run("transform", lambda: _transform(lake, landed, journal.run_id))
-    journal.run("load", lambda: _load(lake, staged, journal.run_id))
-    journal.run("models", lambda: build_models(lake, target))
+    loaded = journal.run("load", lambda: _load(lake, staged["location"], journal.run_id))
+    models = journal.run("models", lambda: build_models(lake, target))
+    return RunSummary(staged["rejected_files"], loaded["days"], models)
 
 
-def _transform(lake: Lake, landed: Sequence[str], run_id: str) -> str:
+def _transform(lake: Lake, landed: Sequence[str], run_id: str) -> dict[str, Any]:
+    screening = screen_and_report(lake, lake.bronze.read(landed), run_id)
     staging = lake.new_staging()
-    staging.replace(last_delivered(accept_files(lake, lake.bronze.read(landed), run_id)))
-    return staging.location
+    staging.replace(last_delivered(screening.quotes))
+    return {"location": staging.location, "rejected_files": screening.rejected.count()}
 
 
 def _load(lake: Lake, staged: str, run_id: str) -> dict[str, Any]:

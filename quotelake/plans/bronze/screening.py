@@ -37,15 +37,15 @@ def screen_files(envelopes: DataFrame) -> Screening:
     return Screening(sound_quotes(accepted), rejected)
 
 
-def accept_files(lake: Lake, envelopes: DataFrame, load: str | None = None) -> DataFrame:
-    """Report the damaged files in `audit.rejected_files` and give the quotes of the others."""
+def screen_and_report(lake: Lake, envelopes: DataFrame, load: str | None = None) -> Screening:
+    """Screen files for a load, and enter the rejected ones in `audit.rejected_files`."""
     screening = screen_files(envelopes)
     lake.table(REJECTED_FILES).append(screening.rejected, load)
-    return screening.quotes
+    return screening
 
 
 def bronze_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the envelopes as raw files, stage the quotes of the sound ones and read them back."""
     lake = sandbox(spark)
     locations = lake.bronze.land(with_folder_date(read_envelopes(spark, data_dir)), "import")
-    return lake.new_staging().replace(accept_files(lake, lake.bronze.read(locations)))
+    return lake.new_staging().replace(screen_and_report(lake, lake.bronze.read(locations)).quotes)

@@ -11,7 +11,7 @@ from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.merge import delete_and_insert
 from quotelake.plans.bronze.pages import FILE, last_delivered
-from quotelake.plans.bronze.screening import accept_files
+from quotelake.plans.bronze.screening import screen_and_report
 from quotelake.plans.silver.scan import read_between
 from quotelake.schemas import QUOTE
 from quotelake.sources.inputs import read_envelopes, read_quotes
@@ -24,7 +24,7 @@ def backfill(lake: Lake, envelopes: DataFrame, first_day: date, last_day: date)
     Unlike a merge, this also removes the stored coins that the file does not have. Batches without
     a sound file stay as they are.
     """
-    accepted = accept_files(lake, _files_touching(envelopes, first_day, last_day))
+    accepted = screen_and_report(lake, _files_touching(envelopes, first_day, last_day)).quotes
     in_range = accepted.where(ingestion_date().between(first_day, last_day))
     delivery = ["ingestion_ts", *FILE]
     last_files = stash(greatest_per_key(in_range.select(*delivery), ["ingestion_ts"], FILE))

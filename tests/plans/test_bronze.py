@@ -5,14 +5,14 @@ import math
 
 from quotelake.plans.bronze.file_names import bronze_file_catalog
 from quotelake.plans.bronze.quarantine import QUARANTINE, salvage
-from quotelake.plans.bronze.screening import REJECTED_FILES, accept_files
+from quotelake.plans.bronze.screening import REJECTED_FILES, screen_and_report, screen_files
 from tests.builders import at, coin, envelope, envelopes, page, prices, quote, quotes
 from tests.comparison import assert_same_rows, plan_of
 
 GOOD_PAGE = page(coin("good"))
 
 
-def test_harmless_dirt_is_loaded(spark, lake):
+def test_harmless_dirt_is_loaded(spark):
     dirty = page(
         coin("null", None),
         coin("text", "7.5"),
@@ -21,7 +21,7 @@ def test_harmless_dirt_is_loaded(spark, lake):
         coin("tiny", 1.23456789e-12, roi={"id": "nested"}),
         coin("repeated", "junk", again=2),
     ).replace('"again"', '"current_price"')
-    loaded = accept_files(lake, envelopes(spark, *[envelope("file", at(0), dirty)] * 2))
+    loaded = screen_files(envelopes(spark, *[envelope("file", at(0), dirty)] * 2)).quotes
     assert sorted(loaded.select("position", "coin_id", "current_price").collect()) == [
         (1, "null", None),
         (2, "text", 7.5),
@@ -43,14 +43,14 @@ def test_one_bad_page_rejects_its_whole_file(spark, lake):
     }
     sound = [envelope(name, at(0), GOOD_PAGE, page_number=2) for name in ("whole", *faults)]
     damaged = [envelope(name, at(0), GOOD_PAGE) | damage for name, damage in faults.items()]
-    loaded = accept_files(lake, envelopes(spark, *sound, *damaged))
+    loaded = screen_and_report(lake, envelopes(spark, *sound, *damaged)).quotes
     assert_same_rows(loaded.select("file_key"), [("whole",)])
     assert_same_rows(lake.table(REJECTED_FILES).read(), [(None, name, name) for name in faults])
 
 
 def test_a_file_that_is_no_json_is_reported(lake, tmp_path):
     (tmp_path / "cut.json").write_text('[{"page_number": 1, "da')
-    assert accept_files(lake, lake.bronze.read([str(tmp_path / "cut.json")])).isEmpty()
+    assert screen_and_report(lake, lake.bronze.read([str(tmp_path / "cut.json")])).quotes.isEmpty()
     [rejected] = lake.table(REJECTED_FILES).read().collect()
     assert rejected.file_key.endswith("/cut.json")
 

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quotelake.plans.bronze.screening import REJECTED_FILES, accept_files
+from quotelake.plans.bronze.screening import REJECTED_FILES, screen_files
 from quotelake.plans.quality.gate import HELD_QUOTES, gated_load
 from quotelake.plans.silver.backfill import backfill
 from quotelake.plans.silver.changes import apply_changes, deciding_changes
@@ -174,7 +174,7 @@ def test_a_time_range_reads_only_its_days(history):
 
 def test_exported_pages_load_back_as_the_same_quotes(spark, lake):
     landed = lake.bronze.land(as_envelopes(quotes(spark, *HISTORY)), "export")
-    reloaded = accept_files(lake, lake.bronze.read(landed)).select(*QUOTE)
+    reloaded = screen_files(lake.bronze.read(landed)).quotes.select(*QUOTE)
     finite = [[None if value == math.inf else value for value in row.values()] for row in HISTORY]
     assert_same_rows(reloaded, finite)
 

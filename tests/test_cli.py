@@ -62,6 +62,12 @@ def test_a_fetched_batch_can_be_loaded_again_from_the_raw_layer(lake, run, monke
         assert lake.history.read().collect() == [fetched]
 
 
+def test_a_rejected_file_fails_the_command(tmp_path, run):
+    (tmp_path / "raw.json").write_text("made-up damage")
+    with pytest.raises(SystemExit, match="audit.rejected_files"):
+        run("load", tmp_path / "raw.json", "--run-id", "first", "--retry-delay", 0)
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     cli.main(["queries"])
     assert "daily_candles: " in capsys.readouterr().out
