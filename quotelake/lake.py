@@ -58,5 +58,5 @@ def sandbox(spark: SparkSession, history: DataFrame | None = None) -> Lake:
     """Make a lake that lasts as long as the application, optionally with a starting history."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     if history is not None:
-        lake.history.append(history)
+        lake.history.bulk_load(history)
     return lake

@@ -29,7 +29,7 @@ def create_silver_tables(
     if quotes is None:
         lake.history.declare()
     else:
-        lake.history.append(quotes, load="bulk-load")
+        lake.history.bulk_load(quotes, load="bulk-load")
     lake.new_staging().replace(no_rows(lake.spark, QUOTE) if staged is None else staged)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.schemas import Columns, ddl
 from quotelake.sources.catalog import point_table_at
 from quotelake.sources.files import Folder
+from quotelake.sources.layout import is_grouped_by
 from quotelake.sources.versions import NO_DAY, TableSpec, Version, VersionLog, Writes
 
 logger = logging.getLogger(__name__)
@@ -25,11 +26,15 @@ COMMIT_ATTEMPTS = 20
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to store, and the days whose stored rows they take the place of."""
+    """Rows to store, and the days whose stored rows they take the place of.
+
+    Unless they are `grouped_by_day` already, they are shuffled by day on the way.
+    """
 
     rows: DataFrame
     replaces: Collection[str] = ()
     built_from: int | None = None
+    grouped_by_day: bool = False
 
 
 @dataclass(frozen=True)
@@ -107,6 +112,11 @@ class Table:
         """Add rows without reading or rewriting any stored ones."""
         return self.change(lambda base: Change(rows), (), load)
 
+    def bulk_load(self, rows: DataFrame, load: str | None = None) -> Version:
+        """Append rows straight from files. Files that are about in time order need no shuffle."""
+        change = Change(rows, grouped_by_day=is_grouped_by(rows, self._day()))
+        return self.change(lambda base: change, (), load)
+
     def replace(self, rows: DataFrame, built_from: int | None = None) -> Version:
         """Replace the whole content."""
         return self.change(lambda base: Change(rows, base.writes, built_from), None)
@@ -150,7 +160,7 @@ class Table:
         """
         base = base or self.version()
         change = plan(base)
-        return Draft(plan, depends_on, base, change, self._write(change.rows, base.spec.columns))
+        return Draft(plan, depends_on, base, change, self._write(change, base.spec.columns))
 
     def commit(self, draft: Draft, load: str | None = None) -> Version:
         """Publish a draft. One that another writer has outdated is prepared again."""
@@ -218,8 +228,8 @@ class Table:
         self.declare()
         return version
 
-    def _write(self, rows: DataFrame, columns: Columns) -> Writes:
-        write_id = uuid4().hex
+    def _write(self, change: Change, columns: Columns) -> Writes:
+        rows, write_id = change.rows, uuid4().hex
         folder = self._data / f"write_id={write_id}"
         # Only columns that were added after the table was defined may be left out.
         names = [name for name in columns if name in self.spec.columns or name in rows.columns]
@@ -228,10 +238,12 @@ class Table:
             # Appends tend to be a few rows filtered from many tasks, which would each write a file.
             (rows.hint("rebalance") if self.spec.appendable else rows).write.parquet(folder.url)
             return {NO_DAY: [write_id]}
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         day = self.spec.day_column
-        by_day = rows.withColumn(day, self._day()).hint("rebalance", day)
-        by_day.write.partitionBy(day).parquet(folder.url)
+        rows = rows.withColumn(day, self._day())
+        if not change.grouped_by_day:
+            # This gathers a small day into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", day)
+        rows.write.partitionBy(day).parquet(folder.url)
         return {name.partition("=")[2]: [write_id] for name in folder.names(prefix=f"{day}=")}
 
     def _day(self) -> Column:

@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quotelake import Lake
+from quotelake.functions.times import time_literal
 from quotelake.session import run_together
+from quotelake.sources.layout import is_grouped_by
 from quotelake.sources.tables import Change, Overtaken
 from quotelake.sources.versions import TableSpec, VersionLog
 from tests.builders import at, day_name, prices, quote, quotes
@@ -95,6 +97,21 @@ def test_racing_writers_each_commit_once(spark, lake, history):
     assert_same_rows(prices(spark.table("silver.coins_markets")), [("a", at(0), 16.0), STORED[1]])
 
 
+@pytest.mark.parametrize("in_time_order", [True, False])
+def test_a_bulk_load_shuffles_only_disordered_files(spark, lake, tmp_path, in_time_order):
+    files = 2 * max(8, spark.sparkContext.defaultParallelism)
+    day = F.expr("id div 100") if in_time_order else F.col("id") % files
+    time = (time_literal(at(0)) + F.make_dt_interval(days=day)).alias("time")
+    spark.range(100 * files, numPartitions=files).select(time).write.parquet(str(tmp_path / "in"))
+    rows = spark.read.parquet(str(tmp_path / "in"))
+    assert is_grouped_by(rows, F.col("time")) == in_time_order
+
+    table = lake.table(TableSpec("bulk.times", {"time": "timestamp_ntz"}, day_of="time"))
+    table.bulk_load(rows)
+    assert_same_rows(table.read(), rows)
+    assert len(table.read().inputFiles()) == len(table.days()) == files
+
+
 def test_a_named_load_is_applied_once(spark, history):
     for load in ("run:1/a", "run:2", "run:1/a"):
         history.append(quotes(spark, quote(None, at(0))), load)
