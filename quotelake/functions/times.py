@@ -55,6 +55,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """The seconds since 1970, with their fraction."""
+    return seconds_between(time_literal(datetime(1970, 1, 1)), time)
+
+
 def period_number(time: Column, seconds: int) -> Column:
     """Number the consecutive periods of a given length, and tell which one a time falls in."""
     return F.floor((time - time_literal(datetime.min)).cast("bigint") / seconds)

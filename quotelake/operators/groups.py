@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bounds the broadcast of `possibly_newest` to this many pairs of numbers, for any number of keys.
+KEY_BUCKETS = 2**20
+
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column
@@ -22,6 +25,20 @@ def greatest_per_key(
     )
 
 
+def possibly_newest(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Leave out most rows that are older than their key's newest. `time` is never null.
+
+    `greatest_per_key` sorts all that it is given, which costs several times more than finding the
+    newest times first. Keys that hash to one bucket go by the earliest of their newest times, so
+    no newest row is ever lost. `rows` is read twice.
+    """
+    bucket = F.pmod(F.xxhash64(key), KEY_BUCKETS)
+    newest = rows.groupBy(key).agg(F.max(time).alias("_newest"))
+    earliest = newest.groupBy(bucket.alias("_bucket")).agg(F.min("_newest").alias("_newest"))
+    is_recent = (bucket == F.col("_bucket")) & (F.col(time) >= F.col("_newest"))
+    return rows.join(F.broadcast(earliest), is_recent, "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.slices import SLICE
+from quotelake.sources.scratch import stash
 
 # An aggregate that can be applied to its own results, such as sum, min or max, and its input.
 RunningTotal = tuple[Callable[[str], Column], Column]
@@ -70,8 +71,10 @@ def with_neighbours(
     return rows.where(~at_border).unionByName(border_rows)
 
 
-def runs_of_equal(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Collapse each key's consecutive rows with one non-null `value` into one row per run.
+def runs_of_equal(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, min_length: int = 1
+) -> DataFrame:
+    """Find the runs of at least `min_length` consecutive rows of a key with one non-null `value`.
 
     Gives the keys, the value, `first_ts`, `last_ts`, the run's `length` in rows, whether it
     `is_last` of its key, and the `slice` it starts in. `time` is unique within a key.
@@ -91,7 +94,9 @@ def runs_of_equal(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     )
 
     opens = F.col("_piece") == 1
-    at_border = opens | F.col("_closes")
+    at_border, is_long = opens | F.col("_closes"), F.col("length") >= min_length
+    pieces = stash(pieces.where(at_border | is_long))
+
     across = Window.partitionBy(*keys).orderBy("first_ts")
     continues = opens & F.col(value).eqNullSafe(F.lag(value).over(across))
     stitched = (
@@ -109,4 +114,4 @@ def runs_of_equal(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
         .drop("_run")
     )
     inner = pieces.where(~at_border).withColumn("is_last", F.lit(False))
-    return stitched.unionByName(inner.select(*stitched.columns))
+    return stitched.where(is_long).unionByName(inner.select(*stitched.columns))

@@ -4,13 +4,15 @@ Both functions add the column `slice`, which never decreases along the order. Th
 `sequences` work inside each slice and pass only a small summary from one slice to the next.
 """
 
-import json
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import TimestampNTZType
 
+from quotelake.functions.times import epoch_seconds
 from quotelake.sources.scratch import stash
 
 SLICE = "slice"
@@ -22,22 +24,19 @@ SLICES_PER_TASK = 4
 def slice_by_quantiles(
     rows: DataFrame, column: str, like: DataFrame | None = None, count: int | None = None
 ) -> DataFrame:
-    """Slice at the quantiles of a time or number, which costs one scan of that column.
+    """Slice at the quantiles of a time or number that is never null, at the cost of scanning it.
 
     A burst of rows gets as many slices as its size calls for. If `rows` is costly to compute, give
     as `like` the table it is derived from. The cuts affect only the balance, never a result.
     """
+    is_time = rows.schema[column].dataType == TimestampNTZType()
+    position = (epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("double")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _quantiles(rows if like is None else like, column, count or SLICES_PER_TASK * tasks)
-    bounds = F.from_json(F.lit(json.dumps(cuts)), "array<string>")
-    bounds = bounds.cast(ArrayType(rows.schema[column].dataType))
+    cuts = _quantiles(rows if like is None else like, position, count or SLICES_PER_TASK * tasks)
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_past = F.get(bounds, passed + step - 1) <= F.col(column)
-        return F.when(is_past, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-    return rows.withColumn(SLICE, F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=SLICE)
+    sliced = slicer.transform(rows.withColumn("_position", position))
+    return sliced.select(*rows.columns, F.col(SLICE).cast("int"))
 
 
 def slice_by_sorting(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -45,7 +44,8 @@ def slice_by_sorting(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return stash(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _quantiles(rows: DataFrame, column: str, count: int) -> list[str]:
+def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
+    # Spelt as SQL, because thousands of literals are slow to build one by one.
     fractions = F.expr(f"array({', '.join(f'{part / count}D' for part in range(count))})")
-    quantiles = F.percentile_approx(column, fractions, accuracy=10 * count)
-    return rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
+    (quantiles,) = rows.agg(F.percentile_approx(value, fractions, accuracy=10 * count)).first()
+    return sorted(set(quantiles or [0.0]))

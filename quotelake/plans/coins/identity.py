@@ -9,7 +9,7 @@ from quotelake.functions.times import time_literal
 from quotelake.functions.values import fold_label
 from quotelake.lake import sandbox
 from quotelake.operators.components import connected_components
-from quotelake.operators.groups import greatest_per_key
+from quotelake.operators.groups import greatest_per_key, possibly_newest
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.ranks import with_row_number
 from quotelake.operators.sequences import runs_of_equal, with_neighbours, with_running
@@ -56,7 +56,7 @@ def shared_tickers(quotes: DataFrame) -> DataFrame:
     order = ["ingestion_ts", "page_number", "market_cap", "symbol"]
     with_symbol = quotes.dropna(subset=["coin_id", "symbol"]).select("coin_id", *order)
     coins = (
-        greatest_per_key(with_symbol, ["coin_id"], order)
+        greatest_per_key(possibly_newest(with_symbol, *QUOTE_KEY), ["coin_id"], order)
         .select("coin_id", fold_label("symbol").alias("ticker"), "market_cap")
         .where(F.col("ticker") != "")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import seconds_between, time_literal
 from quotelake.operators.as_of import join_as_of
-from quotelake.plans.gold.models import newest_quotes
+from quotelake.plans.gold.models import newest_in_history
 from quotelake.sources.inputs import read_input, read_quotes
 
 
@@ -15,7 +15,7 @@ def newest_quotes_at(quotes: DataFrame, moment: datetime) -> DataFrame:
     """The newest-quote table as of a moment, with each quote's age then in whole seconds."""
     time, then = F.col("ingestion_ts"), time_literal(moment)
     age = F.floor(seconds_between(time, then)).cast("bigint")
-    return newest_quotes(quotes.where(time <= then)).withColumn("age_seconds", age)
+    return newest_in_history(quotes.where(time <= then)).withColumn("age_seconds", age)
 
 
 def answer_lookups(lookups: DataFrame, quotes: DataFrame) -> DataFrame:

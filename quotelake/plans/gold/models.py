@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.lake import DEFAULT_TARGET, HISTORY, Lake, name_for_target, sandbox
-from quotelake.operators.groups import greatest_per_key
+from quotelake.operators.groups import greatest_per_key, possibly_newest
 from quotelake.schemas import COIN, QUOTE, QUOTE_PRECEDENCE
 from quotelake.session import run_together
 from quotelake.sources.catalog import point_table_at, replace_view
@@ -51,6 +51,11 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return greatest_per_key(quotes.select(*QUOTE), ["coin_id"], order).select(*LATEST.columns)
 
 
+def newest_in_history(history: DataFrame) -> DataFrame:
+    """`newest_quotes` for stored rows, of which nearly all are outdated."""
+    return newest_quotes(possibly_newest(history, "coin_id", "ingestion_ts"))
+
+
 def declare_source(spark: SparkSession, data_dir: str) -> None:
     """Let the models read a history that is kept outside a lake, where it lies, without a copy."""
     location = Folder.at(spark, input_location(data_dir, "coins_markets"))
@@ -83,7 +88,7 @@ def build_latest(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | Non
     It reads the declared history itself, because ties go by the page, which the view leaves out.
     """
     table = lake.table(LATEST, target)
-    table.replace(newest_quotes(lake.spark.table(HISTORY.name)), built_from)
+    table.replace(newest_in_history(lake.spark.table(HISTORY.name)), built_from)
     return table
 
 

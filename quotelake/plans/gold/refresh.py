@@ -52,7 +52,7 @@ def refresh_latest(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
     """
     latest, current = lake.table(models.LATEST, target), lake.history.version()
     days = _days_behind(latest, lake.history, current)
-    recent = models.newest_quotes(lake.history.read(days, current))
+    recent = models.newest_in_history(lake.history.read(days, current))
     if days is None:
         latest.replace(recent, current.number)
         return latest

@@ -13,9 +13,9 @@ def frozen_prices(
     quotes: DataFrame, min_quotes: int = 3, min_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
     """The long runs of quotes in which a coin's price did not change at all."""
-    runs = runs_of_equal(price_series(quotes), ["coin_id"], "ingestion_ts", "price")
+    runs = runs_of_equal(price_series(quotes), ["coin_id"], "ingestion_ts", "price", min_quotes)
     duration = seconds_between(F.col("first_ts"), F.col("last_ts"))
-    return runs.where((F.col("length") >= min_quotes) & (duration >= min_seconds)).select(
+    return runs.where(duration >= min_seconds).select(
         "coin_id",
         "first_ts",
         "last_ts",

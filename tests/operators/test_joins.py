@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from quotelake.operators import groups
 from quotelake.operators.as_of import join_as_of
-from quotelake.operators.groups import greatest_per_key, top_per_group
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.merge import delete_and_insert, upsert
 from tests.builders import frame
@@ -36,14 +37,22 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure):
 
 def test_the_greatest_row_is_whole_and_nulls_are_lowest(spark):
     rows = pairs(spark, ("a", None), ("a", -1), ("b", None), (None, 1), (None, 2))
-    best = greatest_per_key(rows, ["key"], ["value"], F.count("*").alias("rows"))
+    best = groups.greatest_per_key(rows, ["key"], ["value"], F.count("*").alias("rows"))
     assert_same_rows(best, [("a", -1, 2), ("b", None, 1), (None, 2, 2)])
     assert "partial_max" in plan_of(best)
 
 
+@pytest.mark.parametrize(("buckets", "older_rows"), [(groups.KEY_BUCKETS, []), (1, [("a", 5)])])
+def test_no_newest_row_is_left_out_when_keys_share_buckets(spark, monkeypatch, buckets, older_rows):
+    monkeypatch.setattr(groups, "KEY_BUCKETS", buckets)
+    newest = [("a", 9), ("a", 9), ("b", 4), (None, 7)]
+    rows = pairs(spark, *newest, ("a", 5), ("b", 3), (None, 1))
+    assert_same_rows(groups.possibly_newest(rows, "key", "value"), newest + older_rows)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
-    top = top_per_group(rows, ["key"], [F.desc("id")], 2)
+    top = groups.top_per_group(rows, ["key"], [F.desc("id")], 2)
     assert_same_rows(top, [(99, 1, 1), (97, 1, 2), (98, 0, 1), (96, 0, 2)])
     assert "row_number(), 2, Partial" in plan_of(top)
 

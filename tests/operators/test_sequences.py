@@ -48,15 +48,18 @@ def test_neighbours(sliced):
     )
 
 
-def test_runs(sliced):
+@pytest.mark.parametrize("min_length", [1, 3])
+def test_runs(sliced, min_length):
     expected = []
     for key in {row["key"] for row in series()}:
         own = [row for row in series() if row["key"] == key]
         for value, run in groupby(own, lambda row: row["value"]):
             times = [row["time"] for row in run]
             is_last = times[-1] == own[-1]["time"]
-            expected.append((key, value, times[0], times[-1], len(times), is_last))
-    assert_same_rows(runs_of_equal(sliced, ["key"], "time", "value").drop(SLICE), expected)
+            if len(times) >= min_length:
+                expected.append((key, value, times[0], times[-1], len(times), is_last))
+    runs = runs_of_equal(sliced, ["key"], "time", "value", min_length)
+    assert_same_rows(runs.drop(SLICE), expected)
 
 
 def test_a_burst_is_cut_as_finely_as_a_quiet_stretch(spark):
