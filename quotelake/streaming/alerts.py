@@ -1,12 +1,14 @@
 """Alerts for coins that moved ten percent since their last alert, in quote time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.times import time_literal
 from quotelake.lake import Lake, sandbox
 from quotelake.operators.anchors import Band, anchor_points
-from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.joins import join_by_key
 from quotelake.plans.market.prices import one_price_per_batch, with_positive
 from quotelake.schemas import QUOTE, QUOTE_KEY
@@ -25,7 +27,8 @@ ALERT_QUOTES = TableSpec(
     appendable=True,
 )
 
-# Besides the alerts this holds each coin's first quote, which has no `anchor_price`.
+# Each row is a moment at which `anchor_price` gives way to `price`. A coin's first row has no
+# `anchor_price`. Its last, at `END_OF_TIME`, has no `price`, and holds the anchor now in force.
 PRICE_ANCHORS = TableSpec(
     "live.price_anchors",
     {
@@ -37,12 +40,14 @@ PRICE_ANCHORS = TableSpec(
     day_of="ingestion_ts",
 )
 
+START_OF_TIME, END_OF_TIME = datetime.min, datetime.max
+
 
 def follow_alerts(lake: Lake, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append arriving quotes to a log, and redo each coin's alerts from its earliest arrival on.
 
-    A late quote can cancel or shift all later alerts of its coin, but no earlier one. So the work
-    resumes from the last anchor before it, which for punctual quotes is the current anchor.
+    A late quote can cancel or shift all later alerts of its coin, but no earlier one. The first of
+    those later rows tells which anchor to resume from, so no earlier day is ever read.
     """
     log, anchors = lake.table(ALERT_QUOTES), lake.table(PRICE_ANCHORS)
 
@@ -52,7 +57,8 @@ def follow_alerts(lake: Lake, quotes: DataFrame, every: str | None = None) -> St
         with cached(arrivals):
             (first_day,) = arrivals.agg(F.min("since").cast("date")).first()
             if first_day:
-                days = [day for day in log.days() if day >= first_day.isoformat()]
+                all_days = [*log.days(), END_OF_TIME.date().isoformat()]
+                days = [day for day in all_days if day >= first_day.isoformat()]
                 _redo_anchors(anchors, log.read(days), arrivals, days, load)
 
     usable = with_positive(quotes, "current_price").select(*ALERT_QUOTES.columns)
@@ -62,30 +68,30 @@ def follow_alerts(lake: Lake, quotes: DataFrame, every: str | None = None) -> St
 def _redo_anchors(
     anchors: Table, logged: DataFrame, arrivals: DataFrame, days: list[str], load: str
 ) -> None:
-    is_affected = F.col("ingestion_ts") >= F.col("since")
-
-    def of_arriving_coins(rows: DataFrame, how: str = "inner") -> DataFrame:
-        return join_by_key(rows, arrivals, ["coin_id"], how)
-
-    point = [*QUOTE_KEY, "price"]
-    earlier_anchors = of_arriving_coins(anchors.read()).where(~is_affected).select(point)
-    last_anchors = greatest_per_key(earlier_anchors, ["coin_id"], ["ingestion_ts"])
-    prices = one_price_per_batch(of_arriving_coins(logged).where(is_affected)).select(point)
-
-    with cached(last_anchors.union(prices)) as series:
-        followed = anchor_points(series, *point, TEN_PERCENT).toDF(*PRICE_ANCHORS.columns)
-        fresh = of_arriving_coins(followed).where(is_affected)
-
-        def redone(stored: DataFrame) -> DataFrame:
-            standing = of_arriving_coins(stored, "left").where(~is_affected.eqNullSafe(True))
-            return standing.unionByName(fresh)
-
-        anchors.rewrite(days, redone, load)
+    time = F.col("ingestion_ts")
+    is_affected = (time >= F.col("since")).eqNullSafe(True)
+    stored = join_by_key(anchors.read(days), arrivals, ["coin_id"], "left")
+    standing, outdated = stored.where(~is_affected).drop("since"), stored.where(is_affected)
+
+    resumed = outdated.groupBy("coin_id").agg(
+        time_literal(START_OF_TIME).alias("ingestion_ts"),
+        F.min_by("anchor_price", time).alias("price"),
+    )
+    prices = one_price_per_batch(join_by_key(logged, arrivals, ["coin_id"]).where(is_affected))
+    with (
+        cached(resumed.dropna().unionByName(prices.drop("page_number"))) as series,
+        cached(anchor_points(series, *QUOTE_KEY, "price", TEN_PERCENT)) as points,
+    ):
+        moves = points.where(time > time_literal(START_OF_TIME))
+        in_force = points.groupBy("coin_id").agg(
+            time_literal(END_OF_TIME), F.lit(None), F.max_by("price", time)
+        )
+        anchors.rewrite(days, lambda _: standing.union(moves).union(in_force), load)
 
 
 def read_alerts(lake: Lake) -> DataFrame:
     """The alerts that stand, each with its `direction`."""
-    alerts = lake.table(PRICE_ANCHORS).read().where(F.col("anchor_price").isNotNull())
+    alerts = lake.table(PRICE_ANCHORS).read().dropna(subset=["price", "anchor_price"])
     has_risen = F.col("price") > F.col("anchor_price")
     return alerts.withColumn("direction", F.when(has_risen, "up").otherwise("down"))
 

@@ -9,7 +9,7 @@ from quotelake import Lake
 from quotelake.plans.bronze.quarantine import QUARANTINE
 from quotelake.schemas import API_RESPONSE
 from quotelake.sources.tables import Table
-from quotelake.streaming.alerts import follow_alerts, read_alerts
+from quotelake.streaming.alerts import PRICE_ANCHORS, follow_alerts, read_alerts
 from quotelake.streaming.candles import HOURLY_CANDLES, follow_candles
 from quotelake.streaming.gold import LIVE_DAILY, LIVE_LATEST, follow_daily, follow_latest
 from quotelake.streaming.ingest import follow_raw_pages
@@ -107,6 +107,17 @@ def test_a_late_quote_withdraws_the_alert_that_it_invalidates(spark, lake, deliv
     assert_same_rows(read_alerts(lake), expected)
 
 
+def test_an_old_anchor_counts_although_its_day_is_not_read(spark, lake, deliver, tmp_path):
+    deliver(follow_alerts, quotes(spark, quote("a", at(0), 100.0)))
+    # Made-up damage, which would fail any job that reads this day.
+    for file in (tmp_path / "lake").rglob(f"ingestion_date={day_name(0)}/*.parquet"):
+        file.write_text("unreadable")
+    deliver(follow_alerts, quotes(spark, quote("a", at(20), 95.0)), crash_after=2)
+    deliver(follow_alerts, quotes(spark, quote("a", at(40), 90.0)))
+    alerts = lake.table(PRICE_ANCHORS).read([day_name(20), day_name(40)])
+    assert_same_rows(alerts, [("a", at(40), 90.0, 100.0)])
+
+
 def test_a_late_failure_unites_two_outages_across_midnight(spark, lake, deliver):
     def requests(status, *minutes):
         rows = (response(n, 1, 1, status, None, requested_at=at(1, minutes=n)) for n in minutes)
