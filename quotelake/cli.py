@@ -20,7 +20,7 @@ from quotelake.plans.gold.refresh import refresh_models
 from quotelake.plans.silver.backfill import backfill
 from quotelake.plans.silver.changes import apply_changes, deciding_changes
 from quotelake.plans.silver.dedupe import dedupe_history
-from quotelake.plans.silver.setup import create_silver_tables
+from quotelake.plans.silver.setup import check_storage, create_silver_tables
 from quotelake.plans.silver.upkeep import compact, expired_folders
 from quotelake.queries import all_queries
 from quotelake.schemas import COIN_CHANGE, QUOTE, ddl
@@ -37,6 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _check_storage(options: Namespace) -> None:
+    """Check that the catalog and a folder work together, by inserting rows and reading them."""
+    check_storage(build_session(), options.location).show()
+
+
 def _setup(options: Namespace) -> None:
     """Create the silver tables, and bulk-load any existing quotes."""
     lake = _lake(options)
@@ -176,6 +181,7 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=run)
         return own
 
+    add("check-storage", _check_storage).add_argument("location", help="an empty folder")
     add("setup", _setup, on_lake).add_argument("--quotes", help="Parquet files to start from")
 
     fetch = add("fetch", _fetch, on_lake, runs, builds)

@@ -7,6 +7,7 @@ from quotelake.functions.times import ingestion_date
 from quotelake.lake import HISTORY, Lake, sandbox
 from quotelake.schemas import QUOTE
 from quotelake.sources.catalog import create_external_table, quote_text
+from quotelake.sources.files import Folder
 from quotelake.sources.inputs import read_input, read_quotes, read_staged_quotes
 from quotelake.sources.scratch import scratch_folder, stash
 from quotelake.sources.staging import STAGING_TABLE
@@ -14,6 +15,7 @@ from quotelake.sources.tables import no_rows
 
 CHECK_SCHEMA = "test_schema"
 CHECK_TABLE = f"{CHECK_SCHEMA}.storage_check"
+CHECK_COLUMNS = {"id": "int", "message": "string"}
 
 # Inserted one by one. The repeat shows that an insert never merges with an earlier one.
 CHECK_ROWS = ((1, "manual check"), (2, "scheduled check"), (2, "scheduled check"))
@@ -42,7 +44,7 @@ def check_storage(spark: SparkSession, location: str, rows: DataFrame | None = N
     spark.sql(f"DROP SCHEMA IF EXISTS {CHECK_SCHEMA} CASCADE")
     schema_folder = quote_text(scratch_folder(spark, "schema"))
     spark.sql(f"CREATE SCHEMA {CHECK_SCHEMA} LOCATION {schema_folder}")
-    create_external_table(spark, CHECK_TABLE, {"id": "int", "message": "string"}, location)
+    create_external_table(spark, CHECK_TABLE, CHECK_COLUMNS, Folder.at(spark, location).url)
     for row in CHECK_ROWS:
         spark.sql(f"INSERT INTO {CHECK_TABLE} VALUES (?, ?)", args=list(row))
     if rows is not None:

@@ -68,6 +68,12 @@ def test_a_rejected_file_fails_the_command(tmp_path, run):
         run("load", tmp_path / "raw.json", "--run-id", "first", "--retry-delay", 0)
 
 
+def test_recreating_the_check_schema_leaves_the_external_files(spark, tmp_path):
+    for _ in range(2):
+        cli.main(["check-storage", str(tmp_path / "check")])
+    assert spark.table("test_schema.storage_check").count() == 6
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     cli.main(["queries"])
     assert "daily_candles: " in capsys.readouterr().out
