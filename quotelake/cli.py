@@ -25,7 +25,7 @@ from quotelake.plans.silver.upkeep import compact, expired_folders
 from quotelake.queries import all_queries
 from quotelake.schemas import COIN_CHANGE, QUOTE, ddl
 from quotelake.session import build_session
-from quotelake.sources.market_api import PAUSE_SECONDS, HttpTransport
+from quotelake.sources.market_api import PAGES, PAUSE_SECONDS, HttpTransport
 from quotelake.streaming.ingest import follow_raw_pages
 
 
@@ -51,11 +51,12 @@ def _setup(options: Namespace) -> None:
 
 def _fetch(options: Namespace) -> None:
     """Fetch a batch from the source, and take it through to the gold tables."""
-    transport = HttpTransport(options.url)
-    _run_batch(
-        options,
-        lambda lake: fetch_and_land(lake, transport, options.run_id, options.source, options.pause),
-    )
+    transport, pages = HttpTransport(options.url), range(1, options.pages + 1)
+
+    def extract(lake: Lake) -> list[str]:
+        return fetch_and_land(lake, transport, options.run_id, options.source, options.pause, pages)
+
+    _run_batch(options, extract)
 
 
 def _load(options: Namespace) -> None:
@@ -187,6 +188,7 @@ def _parser() -> ArgumentParser:
     fetch = add("fetch", _fetch, on_lake, runs, builds)
     fetch.add_argument("url", help="the markets endpoint")
     fetch.add_argument("--source", default="markets_top", help="the name of the fetched list")
+    fetch.add_argument("--pages", type=int, default=len(PAGES), help="how many make up a batch")
     fetch.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds after a page")
 
     add("load", _load, on_lake, runs, builds).add_argument("locations", nargs="+")

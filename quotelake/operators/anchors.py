@@ -35,7 +35,9 @@ class Band:
     lower: float
     upper: float
 
-    def is_left_by(self, value, anchor):
+    def is_left_by(
+        self, value: float | np.ndarray, anchor: float | np.ndarray
+    ) -> bool | np.ndarray:
         """Whether a value breaks away. Takes numbers or arrays."""
         ratio = value / anchor
         return (ratio <= self.lower) | (ratio >= self.upper)

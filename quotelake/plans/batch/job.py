@@ -9,7 +9,7 @@ from quotelake.lake import DEFAULT_TARGET, Lake, sandbox
 from quotelake.plans.batch.journal import Journal
 from quotelake.plans.bronze.pages import last_delivered
 from quotelake.plans.bronze.screening import screen_and_report
-from quotelake.plans.extract.landing import land_runs
+from quotelake.plans.extract.landing import assess_runs, land_runs
 from quotelake.plans.gold.models import DAILY, run_models
 from quotelake.plans.silver.merge import merge_into_history
 from quotelake.sources.inputs import read_fetch_log, read_quotes
@@ -59,7 +59,7 @@ def _load(lake: Lake, staged: str, run_id: str) -> dict[str, Any]:
 def market_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job over the whole request log, and read the daily gold table."""
     lake = sandbox(spark, read_quotes(spark, data_dir))
-    runs, responses = read_fetch_log(spark, data_dir)
+    runs = assess_runs(*read_fetch_log(spark, data_dir))
     journal = Journal(lake, "fetch-log", retry_delay=0)
-    run_batch(lake, journal, lambda: land_runs(lake, runs, responses, journal.run_id))
+    run_batch(lake, journal, lambda: land_runs(lake, runs, journal.run_id))
     return lake.table(DAILY).read()

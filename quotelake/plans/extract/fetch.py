@@ -1,6 +1,7 @@
 """The extract stage of a live run: fetch one batch, log its requests and land it."""
 
 import time
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from quotelake.functions.times import time_literal
 from quotelake.lake import Lake
 from quotelake.plans.extract.landing import assess_runs, land_runs, run_outcomes
 from quotelake.schemas import API_RESPONSE, EXTRACT_RUN
-from quotelake.sources.market_api import PAUSE_SECONDS, Transport, fetch_runs
+from quotelake.sources.market_api import PAGES, PAUSE_SECONDS, Transport, fetch_runs
 from quotelake.sources.versions import TableSpec
 
 # Together these are the request log that the other jobs of this package report on.
@@ -29,7 +30,12 @@ class FetchFailed(Exception):
 
 
 def fetch_and_land(
-    lake: Lake, transport: Transport, run_id: str, source: str, pause: float = PAUSE_SECONDS
+    lake: Lake,
+    transport: Transport,
+    run_id: str,
+    source: str,
+    pause: float = PAUSE_SECONDS,
+    pages: Sequence[int] = PAGES,
 ) -> list[str]:
     """Make one try at a run's batch and return the landed folder.
 
@@ -38,12 +44,13 @@ def fetch_and_land(
     earlier_tries = lake.table(EXTRACT_RUNS).read().where(F.col("run_id") == run_id).count()
     run = _new_try(lake, run_id, earlier_tries + 1, source)
     lake.table(EXTRACT_RUNS).append(run)
-    responses = fetch_runs(run, transport, pause, connections=1)
+    responses = fetch_runs(run, transport, pause, pages, connections=1)
     lake.table(API_RESPONSES).append(responses)
 
-    landed = land_runs(lake, run, responses, landing=f"{run_id}-{earlier_tries + 1}")
+    assessed = assess_runs(run, responses, pages)
+    landed = land_runs(lake, assessed, landing=f"{run_id}-{earlier_tries + 1}")
     if not landed:
-        failure = run_outcomes(assess_runs(run, responses)).first()
+        failure = run_outcomes(assessed).first()
         answer = f", status {failure.status_code}: {failure.message}" if failure.status_code else ""
         raise FetchFailed(f"{failure.outcome} on page {failure.failed_page}{answer}")
     return landed

@@ -1,5 +1,7 @@
 """Decide which fetch runs got all their pages, and land those as raw envelopes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ NO_MESSAGE = "Unknown API error"
 UNREADABLE_ERROR = "Failed to parse error response"
 
 
-def assess_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add to each run its `pages`, as decided by the request log, and their `bodies`.
+def assess_runs(runs: DataFrame, responses: DataFrame, pages: Sequence[int] = PAGES) -> DataFrame:
+    """Add to each run its first `failure` in the request log, if any, and its `bodies` by page.
 
     A page is decided by its first attempt that did not end in an error status, or else by the last
     attempt allowed. Bodies are checked before the shuffle, and only enter it if they are used.
@@ -52,69 +54,66 @@ def assess_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
         F.when(refused, _error_message(body)).alias("message"),
     )
     deciding = (
-        responses.where(F.col("page_number").isin(*PAGES) & F.col("attempt").between(1, ATTEMPTS))
+        responses.where(F.col("page_number").isin(*pages) & F.col("attempt").between(1, ATTEMPTS))
         .where(status.isNull() | ~refused | (F.col("attempt") == ATTEMPTS))
         .withColumn("verdict", verdict)
     )
 
     def by_page(column: str) -> Column:
-        attempts = (F.when(F.col("page_number") == page, F.col("attempt")) for page in PAGES)
-        return F.array(*(F.min_by(column, attempt) for attempt in attempts))
+        attempts = (F.when(F.col("page_number") == page, F.col("attempt")) for page in pages)
+        values = F.array(*(F.min_by(column, attempt) for attempt in attempts))
+        return F.map_from_arrays(F.lit(list(pages)), values)
 
     decided = deciding.groupBy("extract_id").agg(
-        by_page("verdict").alias("pages"), by_page("body").alias("bodies")
+        by_page("verdict").alias("verdicts"), by_page("body").alias("bodies")
     )
-    return runs.join(decided, "extract_id", "left")
+    first_failure = F.coalesce(*map(_failure_on, pages)).alias("failure")
+    return runs.join(decided, "extract_id", "left").select(*runs.columns, first_failure, "bodies")
 
 
 def run_outcomes(assessed: DataFrame, *kept_columns: str) -> DataFrame:
     """Tell for each run that it `landed`, or on which page and why it failed."""
-    return assessed.withColumn("first", _first_failure()).select(
+    return assessed.select(
         "extract_id",
         *kept_columns,
-        F.coalesce("first.outcome", F.lit(LANDED)).alias("outcome"),
-        "first.failed_page",
-        "first.status_code",
-        "first.message",
+        F.coalesce("failure.outcome", F.lit(LANDED)).alias("outcome"),
+        "failure.failed_page",
+        "failure.status_code",
+        "failure.message",
     )
 
 
 def run_envelopes(assessed: DataFrame) -> DataFrame:
     """Wrap the pages of every complete run, all stamped with the time the run started."""
     started_at = F.col("started_at")
-    complete = assessed.where(_first_failure().isNull())
-    return complete.select("*", F.posexplode("bodies").alias("index", "data")).select(
+    return assessed.where(F.col("failure").isNull()).select(
         "extract_id",
         file_key_of(started_at, F.col("run_id")).alias("file_key"),
-        F.lit(list(PAGES))[F.col("index")].alias("page_number"),
         format_iso_time(started_at).alias("ingestion_ts"),
         "source",
-        "data",
+        F.explode("bodies").alias("page_number", "data"),
         started_at.cast("date").alias("ingestion_date"),
     )
 
 
-def land_runs(lake: Lake, runs: DataFrame, responses: DataFrame, landing: str) -> list[str]:
+def land_runs(lake: Lake, assessed: DataFrame, landing: str) -> list[str]:
     """Land the complete runs, report the others, and return the folders that were landed."""
-    with cached(assess_runs(runs, responses)) as assessed:
+    with cached(assessed):
         failed = run_outcomes(assessed).where(F.col("outcome") != LANDED)
         lake.table(FAILED_RUNS).append(failed, load=landing)
         return lake.bronze.land(run_envelopes(assessed), landing)
 
 
-def _first_failure() -> Column:
-    def failure_on(index: int, page_number: int) -> Column:
-        page = F.col("pages")[index]
-        outcome = F.when(page.isNull(), "incomplete").otherwise(page["failure"])
-        details = F.struct(
-            outcome.alias("outcome"),
-            F.lit(page_number).alias("failed_page"),
-            page["status_code"].alias("status_code"),
-            page["message"].alias("message"),
-        )
-        return F.when(outcome.isNotNull(), details)
-
-    return F.coalesce(*(failure_on(index, page) for index, page in enumerate(PAGES)))
+def _failure_on(page: int) -> Column:
+    verdict = F.col("verdicts")[page]
+    outcome = F.when(verdict.isNull(), "incomplete").otherwise(verdict["failure"])
+    details = F.struct(
+        outcome.alias("outcome"),
+        F.lit(page).alias("failed_page"),
+        verdict["status_code"].alias("status_code"),
+        verdict["message"].alias("message"),
+    )
+    return F.when(outcome.isNotNull(), details)
 
 
 def _error_message(body: Column) -> Column:
@@ -132,7 +131,7 @@ def _error_message(body: Column) -> Column:
 def extract_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every fully fetched batch, and read its envelopes back from the landed folders."""
     lake = sandbox(spark)
-    locations = land_runs(lake, *read_fetch_log(spark, data_dir), landing="fetch-log")
+    locations = land_runs(lake, assess_runs(*read_fetch_log(spark, data_dir)), landing="fetch-log")
     columns = ["extract_id", "page_number", "file_key", "ingestion_ts", "source", "data"]
     return lake.bronze.read(locations).select(columns)
 

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small micro-batch is cached in few partitions, however many a large shuffle gets.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A raw page can take 150 kB, and the usual 4096 of them at a time would fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every column expression slows down building wide plans.

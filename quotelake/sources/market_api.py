@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -22,7 +22,7 @@ from quotelake.sources.scratch import stash
 
 ship_with_tasks(__name__)
 
-# A batch is three pages of 250 dollar quotes, and each page gets three attempts.
+# By default a batch is three pages of 250 dollar quotes, and each page gets three attempts.
 PAGES = (1, 2, 3)
 PAGE_SIZE = 250
 CURRENCY = "usd"
@@ -62,6 +62,7 @@ def fetch_runs(
     runs: DataFrame,
     transport: Transport,
     pause: float = PAUSE_SECONDS,
+    pages: Sequence[int] = PAGES,
     connections: int | None = None,
 ) -> DataFrame:
     """Fetch a batch for every run, and return the log of all requests made.
@@ -74,7 +75,7 @@ def fetch_runs(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_runs = (run for batch in batches for run in batch.to_pylist())
-        requests = (request for run in own_runs for request in fetch_run(run, transport, pause))
+        requests = (row for run in own_runs for row in fetch_run(run, transport, pause, pages))
         while some := list(islice(requests, _REQUESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -82,12 +83,14 @@ def fetch_runs(
     return stash(runs.repartition(tasks, "extract_id").mapInArrow(fetch, log_schema))
 
 
-def fetch_run(run: dict, transport: Transport, pause: float) -> Iterator[dict]:
+def fetch_run(
+    run: dict, transport: Transport, pause: float, pages: Sequence[int] = PAGES
+) -> Iterator[dict]:
     """Make the requests of one run, and stop at the first page that cannot be had.
 
     Only error statuses are retried. No answer, or an answer without quotes, ends the run.
     """
-    for page in PAGES:
+    for page in pages:
         for attempt in range(1, ATTEMPTS + 1):
             request = _request(run, transport, page, attempt)
             yield request

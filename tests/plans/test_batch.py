@@ -10,7 +10,7 @@ from quotelake.plans.batch.journal import Journal
 from quotelake.plans.batch.recovery import JournalThatStops, Stopped
 from quotelake.plans.bronze.screening import REJECTED_FILES
 from quotelake.plans.extract.fetch import API_RESPONSES, EXTRACT_RUNS, FetchFailed, fetch_and_land
-from quotelake.plans.extract.landing import FAILED_RUNS, land_runs
+from quotelake.plans.extract.landing import FAILED_RUNS, assess_runs, land_runs
 from quotelake.plans.gold.models import DAILY
 from quotelake.schemas import API_RESPONSE, EXTRACT_RUN
 from tests.builders import at, coin, frame, page, response, run
@@ -32,7 +32,8 @@ def test_stopping_at_every_stage_loses_and_doubles_nothing(spark, lake):
     bodies = {1: page(coin("a", 2.0), coin(None)), 2: page({"id": "partial"}), 3: "[]"}
     runs = frame(spark, EXTRACT_RUN, (run(key, at(key)) for key in bodies))
     log = [response(key, number, 1, 200, bodies[key]) for key in bodies for number in (1, 2, 3)]
-    extract = Mock(side_effect=lambda: land_runs(lake, runs, frame(spark, API_RESPONSE, log), "r"))
+    assessed = assess_runs(runs, frame(spark, API_RESPONSE, log))
+    extract = Mock(side_effect=lambda: land_runs(lake, assessed, "r"))
 
     for stage in ("extract", "transform", "load", "models"):
         assert lake.table(DAILY).version().number == 0

@@ -49,11 +49,12 @@ def test_set_up_load_change_and_restore(spark, tmp_path, run):
 
 
 def test_a_fetched_batch_can_be_loaded_again_from_the_raw_layer(lake, run, monkeypatch):
-    bodies = {number: page(coin("slipping", number)) for number in (1, 2, 3)}
+    bodies = {number: page(coin("slipping", number)) for number in range(1, 9)}
     monkeypatch.setattr(cli, "HttpTransport", lambda url: lambda _, number: (200, bodies[number]))
-    run("fetch", "https://example.com/markets", "--run-id", "1", "--pause", 0, "--retry-delay", 0)
+    without_waiting = ["--pause", 0, "--retry-delay", 0]
+    run("fetch", "https://example.com/markets", "--run-id", "1", "--pages", 4, *without_waiting)
     [fetched] = lake.history.read().collect()
-    assert (fetched.current_price, fetched.page_number, fetched.source) == (3.0, 3, "markets_top")
+    assert (fetched.current_price, fetched.page_number, fetched.source) == (4.0, 4, "markets_top")
 
     day = fetched.ingestion_ts.date()
     for command in (["backfill", day, day], ["follow"]):
