@@ -41,7 +41,7 @@ def refresh_daily(lake: Lake, target: str = DEFAULT_TARGET) -> Table:
     daily, current = lake.table(models.DAILY, target), lake.history.version()
     days = _days_behind(daily, lake.history, current)
     fresh = models.daily_measures(lake.history.read(days, current).select("*", ingestion_date()))
-    daily.rewrite(days, lambda stale: fresh, built_from=current.number)
+    daily.rewrite(days, lambda _: fresh, built_from=current.number)
     return daily
 
 

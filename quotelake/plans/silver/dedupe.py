@@ -19,41 +19,44 @@ SURPLUS_QUOTES = TableSpec("audit.surplus_quotes", QUOTE, appendable=True)
 
 
 def dedupe_history(lake: Lake, days: Collection[str] | None = None) -> None:
-    """Keep one row per key in some or all days, each rewritten into as few files as it needs.
+    """Leave some or all days with one row per key, each in as few files as it needs.
 
-    The other rows, and those without an id, are first saved in `audit.surplus_quotes`.
+    The other rows, and those without an id, are first saved in `audit.surplus_quotes`. Of a day
+    that is clean and compact already, only the keys are read.
     """
+    history = lake.history
 
     def plan(base: Version) -> Change:
-        stored = lake.history.read(days, base)
-        if not base.writes_on(days):
-            return Change(stored)
-        kept, surplus = _part_surplus(stored)
-        lake.table(SURPLUS_QUOTES).append(surplus, load=_load_name(base, days))
-        return Change(kept, replaces=base.writes_on(days))
+        bad_keys = stash(_bad_keys(history.read(days, base)))
+        due = {*history.days_of(bad_keys), *base.scattered_days(days)}
+        kept, surplus = _part_surplus(history.read(due, base), bad_keys)
+        lake.table(SURPLUS_QUOTES).append(surplus, load=_load_name(base, due))
+        return Change(kept, replaces=due)
 
-    lake.history.change(plan, days)
+    history.change(plan, days)
 
 
-def _part_surplus(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _bad_keys(stored: DataFrame) -> DataFrame:
+    keys = stored.groupBy(*QUOTE_KEY).count()
+    return keys.where((F.col("count") > 1) | F.col("coin_id").isNull()).select(*QUOTE_KEY)
+
+
+def _part_surplus(stored: DataFrame, bad_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give the best row of each key, and all other rows.
 
-    Repeats are found from the keys alone, so only their rows are ever compared. Those are written
-    out with a number, which is all that tells exact copies apart.
+    Only the rows of the bad keys are compared. They are written out with a number, which is all
+    that tells exact copies apart.
     """
-    has_id = F.col("coin_id").isNotNull()
-    keys = stored.groupBy(*QUOTE_KEY).count()
-    bad_keys = stash(keys.where((F.col("count") > 1) | ~has_id).select(*QUOTE_KEY))
     sound = join_by_key(stored, bad_keys, QUOTE_KEY, "left_anti")
     rivals = join_by_key(stored, bad_keys, QUOTE_KEY, "left_semi")
     rivals = stash(rivals.withColumn("number", F.monotonically_increasing_id()))
 
-    best = greatest_per_key(rivals.where(has_id), QUOTE_KEY, QUOTE_PRECEDENCE)
+    best = greatest_per_key(rivals.dropna(subset="coin_id"), QUOTE_KEY, QUOTE_PRECEDENCE)
     surplus = rivals.join(best.select("number"), "number", "left_anti")
     return sound.unionByName(best.drop("number")), surplus
 
 
-def _load_name(base: Version, days: Collection[str] | None) -> str:
+def _load_name(base: Version, days: Collection[str]) -> str:
     """The same for every attempt at the same files, so that a rerun saves no row twice."""
     files = repr(sorted(base.writes_on(days).items()))
     return f"dedupe-{hashlib.sha256(files.encode()).hexdigest()}"

@@ -14,7 +14,7 @@ def compact(table: Table) -> list[str]:
 
     No row changes, and loads that add rows meanwhile do not hold it up. Returns the days.
     """
-    days = sorted(day for day, writes in table.version().writes.items() if len(writes) > 1)
+    days = table.version().scattered_days()
     if days:
         table.change(lambda base: Change(table.read(days, base), replaces=days), depends_on=())
     return days

@@ -50,6 +50,10 @@ class Version:
             return self.writes
         return {day: self.writes[day] for day in days if day in self.writes}
 
+    def scattered_days(self, days: Collection[str] | None = None) -> list[str]:
+        """Those of some or all days whose rows lie in the files of several writes."""
+        return sorted(day for day, ids in self.writes_on(days).items() if len(ids) > 1)
+
     def days_unlike(self, other: "Version") -> list[str]:
         """The days whose files differ from another version's. All others hold the same rows."""
         days = {*self.writes, *other.writes}

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake, sandbox
 from quotelake.operators.groups import greatest_per_key
-from quotelake.operators.joins import join_by_key
 from quotelake.plans.bronze.file_names import with_folder_date
 from quotelake.plans.bronze.pages import DELIVERY_ORDER, parse_pages, sound_quotes
 from quotelake.plans.bronze.quarantine import QUARANTINE, refused_pages
@@ -15,7 +14,7 @@ from quotelake.schemas import COIN, QUOTE, QUOTE_KEY
 from quotelake.sources.inputs import read_envelopes, read_quotes
 from quotelake.sources.scratch import cached
 from quotelake.sources.versions import TableSpec
-from quotelake.streaming.runner import deliveries, fold_into, start
+from quotelake.streaming.runner import deliveries, start
 
 # Where each loaded quote came from, so that a correction survives the late arrival of the original.
 QUOTE_ORIGINS = TableSpec(
@@ -62,18 +61,18 @@ def _without_id(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _last_delivered(quotes: DataFrame) -> DataFrame:
-    return greatest_per_key(quotes, QUOTE_KEY, DELIVERY_ORDER)
-
-
 def _load_unless_outranked(lake: Lake, quotes: DataFrame, load: str) -> None:
-    """Record the best origin of each key first, then merge the quotes that turned out to be it."""
+    """Record the best origin of each key first, then merge the quotes that turned out to be it.
+
+    A quote wins a tie with its own record, which it meets when a crash came between the two steps.
+    """
     origins = lake.table(QUOTE_ORIGINS)
-    origin = list(QUOTE_ORIGINS.columns)
-    days = fold_into(origins, quotes.select(origin), _last_delivered, load)
-    winners = join_by_key(quotes, origins.read(days), origin, "left_semi")
-    with cached(winners.select(*QUOTE)) as staged:
-        merge_into_history(lake.history, staged, load)
+    days = origins.days_of(quotes)
+    arrived = quotes.withColumn("is_new", F.lit(True))
+    rivals = arrived.unionByName(origins.read(days), allowMissingColumns=True)
+    with cached(greatest_per_key(rivals, QUOTE_KEY, [*DELIVERY_ORDER, "is_new"])) as winners:
+        origins.rewrite(days, lambda _: winners, load)
+        merge_into_history(lake.history, winners.where("is_new").select(*QUOTE), load)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

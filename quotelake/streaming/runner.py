@@ -38,12 +38,11 @@ def start(
 
 def fold_into(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
-) -> list[str]:
-    """Store what `combine` makes of new rows and those stored for their days. Returns the days."""
+) -> None:
+    """Store what `combine` makes of new rows and those stored for their days."""
     with cached(rows):
         days = table.days_of(rows)
         table.rewrite(days, lambda stored: combine(stored.select(rows.columns).union(rows)), load)
-    return days
 
 
 def deliveries(rows: DataFrame, count: int = 2) -> list[DataFrame]:

@@ -150,6 +150,7 @@ def test_kept_and_surplus_rows_together_are_the_input(spark, lake):
         kept = lake.history.read()
         assert_same_rows(kept.union(lake.table(SURPLUS_QUOTES).read()), rows.union(rows))
     assert len(kept.inputFiles()) == len(lake.history.days())
+    assert lake.history.version(4).days_unlike(lake.history.version(3)) == []
 
 
 def test_compaction_frees_the_folders_of_earlier_versions(spark, history):
