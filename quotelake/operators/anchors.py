@@ -127,39 +127,37 @@ def _pieces(
 def _starting_anchors(slices: DataFrame, key: str, band: Band) -> DataFrame:
     """The anchor that is in force when each slice begins."""
 
-    @F.pandas_udf("array<array<double>>")
-    def candidates(pieces: pd.Series) -> pd.Series:
-        return pd.Series([_candidates(values, band) for values in pieces])
+    @F.pandas_udf("values array<double>, finals array<double>")
+    def candidates(pieces: pd.Series) -> pd.DataFrame:
+        found = [_candidates(values, band) for values in pieces]
+        return pd.DataFrame(found, columns=["values", "finals"])
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         series = anchor = None
-        has_broken = False
         for batch in batches:
             starts = []
-            for own_series, slice_number, rank, (value, final) in batch.itertuples(index=False):
+            for own_series, slice_number, values, finals in batch.itertuples(index=False):
                 if own_series != series:
                     series, anchor = own_series, None
-                if rank == 0:
-                    starts.append((series, slice_number, anchor))
-                    has_broken = False
-                if not has_broken and (anchor is None or band.is_left_by(value, anchor)):
-                    anchor, has_broken = final, True
+                starts.append((series, slice_number, anchor))
+                after_breaks = finals if anchor is None else finals[band.is_left_by(values, anchor)]
+                anchor = next(iter(after_breaks), anchor)
             yield pd.DataFrame(starts, columns=[key, SLICE, "start"])
 
     return (
         slices.select(key, SLICE, candidates("values").alias("candidates"))
-        .select(key, SLICE, F.posexplode_outer("candidates").alias("rank", "candidate"))
+        .select(key, SLICE, "candidates.*")
         .repartition(key)
-        .sortWithinPartitions(key, SLICE, "rank")
+        .sortWithinPartitions(key, SLICE)
         .mapInPandas(walk, slices.select(key, SLICE).schema.add("start", "double"))
     )
 
 
-def _candidates(values: np.ndarray, band: Band) -> list[list[float]]:
-    """The values that could be the first to break away, each with the anchor it would lead to."""
+def _candidates(values: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
+    """The values that could be the first to break away, and the final anchor each would lead to."""
     highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
     is_extreme = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
     # Once the values span clearly more than the band is wide, every anchor has been left.
     could_be_calm = highs[:-1] / lows[:-1] < 1.001 * band.upper / band.lower
     chosen = np.concatenate([[True], is_extreme & could_be_calm])
-    return np.column_stack([values, final_anchors(values, band)])[chosen].tolist()
+    return values[chosen], final_anchors(values, band)[chosen]
