@@ -42,9 +42,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def temporary_child(self, prefix: str) -> "Folder":
+    def temporary_child(self, prefix: str) -> "TemporaryFolder":
         """Make a new, uniquely named subfolder, which is removed when the application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
+        url = f"{self.url}/{prefix}-{uuid4().hex}"
+        child = TemporaryFolder(url, self._file_system, self._path_of)
         self._file_system.mkdirs(child._path())
         self._file_system.deleteOnExit(child._path())
         return child
@@ -110,3 +111,12 @@ class Folder:
 
     def _path(self) -> JavaObject:
         return self._path_of(self.url)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application made for itself. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder now, and not only when the application ends."""
+        self._file_system.delete(self._path(), True)
+        self._file_system.cancelDeleteOnExit(self._path())

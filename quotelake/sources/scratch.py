@@ -2,23 +2,21 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.sources.files import Folder
+from quotelake.sources.files import Folder, TemporaryFolder
+
+_stashes_of_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("stashes", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
-    return Folder.at(spark, shared).temporary_child(f"quotelake-{purpose}").url
+    return _shared_folder(spark).temporary_child(f"quotelake-{purpose}").url
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -27,10 +25,23 @@ def stash(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Later reads can also skip columns, and the planner
     learns the true size, so it broadcasts the table in a join only if it really is small.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'stash')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stash(_stashes_of_block.get(), rows)
+
+
+@contextmanager
+def releasing_stashes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the stashes that a block makes as soon as it ends.
+
+    The block is given a function like `stash` for the rows that have to outlast it.
+    """
+    keep, made = partial(_stash, _stashes_of_block.get()), []
+    token = _stashes_of_block.set(made)
+    try:
+        yield keep
+    finally:
+        _stashes_of_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -41,3 +52,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stash(made: list[TemporaryFolder] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _shared_folder(spark).temporary_child("quotelake-stash")
+    if made is not None:
+        made.append(folder)
+    rows.write.parquet((folder / "rows").url)
+    return spark.read.schema(rows.schema).parquet((folder / "rows").url)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"file:{tempfile.gettempdir()}"
+    return Folder.at(spark, shared)
