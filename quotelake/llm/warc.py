@@ -140,7 +140,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     newest = F.max(F.struct("page_id", "record_id"))["record_id"].alias("original")
     large = pages.where(F.octet_length("payload") >= min_bytes)
     copies = large.groupBy("digest").agg(newest, F.count("*").alias("copies"))
-    joined = join_by_key(pages, stash(copies.where("copies > 1").drop("copies")), ["digest"], "left")
+    originals = stash(copies.where("copies > 1").drop("copies"))
+    joined = join_by_key(pages, originals, ["digest"], "left")
     return joined.withColumn("original", F.nullif("original", "record_id"))
 
 

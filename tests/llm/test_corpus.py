@@ -50,7 +50,8 @@ def test_slices_are_bounded_and_lose_nothing(monkeypatch):
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_one_row_is_fetched_for_each_key(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(corpus, "BROADCAST_KEYS", broadcast_keys)
-    docs, wanted = documents(spark, odd_rows()), [(9, prose(9, 60)), (10, prose(10, 40)), (None, None)]
+    docs = documents(spark, odd_rows())
+    wanted = [(9, prose(9, 60)), (10, prose(10, 40)), (None, None)]
     found = rows_with_keys(docs, documents(spark, wanted).select(row_key().alias("key")))
     assert found.columns == docs.columns
     assert_same_rows(found.select("doc_id", "text"), wanted)

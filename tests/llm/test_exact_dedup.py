@@ -40,7 +40,7 @@ def test_odd_rows_and_a_hot_group(spark):
 
 
 @pytest.mark.parametrize("hashes_collide", [False, True])
-def test_names_tell_similar_texts_apart_without_help_from_hashes(spark, monkeypatch, hashes_collide):
+def test_names_tell_similar_texts_apart_whatever_the_hashes(spark, monkeypatch, hashes_collide):
     if hashes_collide:
         monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns).cast("long") % 2)
     result = find_exact_duplicates(documents(spark, SIMILAR_ROWS), block_bytes=1)

@@ -23,13 +23,16 @@ from quotelake.llm.quality import (
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import document_table, documents, folder_with, odd_rows, prose, words_of
 
+FRAGMENTS = st.sampled_from(["a ", "a ", "b ", "AB", "é|", "\n", "\r", "7"])
+
 
 def measured_by_hand(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in repeated for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -43,7 +46,7 @@ def measured_by_hand(text):
     )
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "b ", "AB", "é|", "\n", "\r", "7"])).map("".join)))
+@given(st.lists(st.lists(FRAGMENTS).map("".join)))
 @settings(deadline=None, max_examples=300)
 def test_measurements_match_a_plain_count(texts):
     measured = pa.table(measure(pa.array(texts, pa.string()))).select(MEASUREMENTS)

@@ -56,8 +56,9 @@ def test_single_documents_are_found_without_the_other_parts(spark, store):
     parts = sorted(store.glob("part-*"))
     assert len(parts) > 2
     parts[1].write_bytes(b"unreadable")
-    found = read_token_store(spark, str(store), doc_ids=[2, 1500, 9999]).select("doc_id", "token_ids")
-    assert_same_rows(found, [(number, as_bytes(ids_of(prose(number, 30), 2))) for number in (2, 1500)])
+    found = read_token_store(spark, str(store), doc_ids=[2, 1500, 9999])
+    expected = [(number, as_bytes(ids_of(prose(number, 30), 2))) for number in (2, 1500)]
+    assert_same_rows(found.select("doc_id", "token_ids"), expected)
 
 
 def test_the_dictionary_shrinks_short_documents(spark, store):
