@@ -1,6 +1,7 @@
-"""Singular value decomposition of a matrix with any number of rows but few columns."""
+"""The largest singular values of a sparse matrix with any number of rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.session import ship_with_tasks
+from quotelake.sources.scratch import releasing_stashes, stash
 
 ship_with_tasks(__name__)
 
-# The columns-by-columns product has to fit in one process: 128 MB at this width.
-MAX_COLUMNS = 4096
+# A pass over the rows multiplies so many vectors beyond the wanted ones, which saves many passes.
+EXTRA_VECTORS = 29
+
+# The largest error of a result, as a share of the largest squared singular value.
+TOLERANCE = 1e-11
 
 
 class Decomposition(NamedTuple):
@@ -30,41 +35,72 @@ def right_singular_vectors(
 ) -> Decomposition:
     """Decompose a sparse matrix given cell by cell. Beyond its rank, values and vectors are zero.
 
-    Each task multiplies its rows by their transpose. Only the sum of those small products is
-    collected, and its eigenvalues are the squared singular values.
+    Tasks multiply a block of vectors by their rows and by the transpose, pass after pass until the
+    result has converged. No process holds more than a fixed count of numbers per column.
     """
-    columns = sorted(name for (name,) in cells.select(column).distinct().take(MAX_COLUMNS + 1))
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"cannot decompose more than {MAX_COLUMNS} values of {column} at once")
-    values, vectors = np.zeros(count), np.zeros((count, len(columns)))
-    if not columns:
-        return Decomposition(columns, values, vectors, 0.0)
-
-    position = F.array_position(F.lit(columns), F.col(column)) - 1
-    cell = F.struct(position.alias("position"), F.col(value).alias("value"))
-    product = _gram_matrix(cells.groupBy(row).agg(F.collect_list(cell)).drop(row), len(columns))
-
-    squares, eigenvectors = np.linalg.eigh(product)
-    noise = squares[-1] * len(columns) * np.finfo(float).eps
-    rank = min(count, int((squares > noise).sum()))
-    values[:rank] = np.sqrt(squares[::-1][:rank])
-    vectors[:rank] = eigenvectors.T[::-1][:rank]
+    totals = cells.groupBy(column).agg(F.sum(F.pow(value, 2)).alias("squares")).toArrow()
+    names = totals.sort_by(column)[column]
+    values, vectors = np.zeros(count), np.zeros((count, len(names)))
+    if not len(names):
+        return Decomposition([], values, vectors, 0.0)
+
+    positions = pa.table({column: names, "position": np.arange(len(names))})
+    placed = cells.join(F.broadcast(cells.sparkSession.createDataFrame(positions)), column)
+    cell = F.struct("position", F.col(value).alias("value"))
+    with releasing_stashes():
+        sparse_rows = stash(placed.groupBy(row).agg(F.collect_list(cell).alias("cells")).drop(row))
+        squares, found = _leading_eigenvectors(partial(_multiply, sparse_rows), len(names), count)
+
+    rank = int((squares > squares[0] * len(names) * np.finfo(float).eps).sum())
+    values[:rank], vectors[:rank] = np.sqrt(squares[:rank]), found.T[:rank]
     # Signs are arbitrary. Making each vector's largest entry positive keeps reruns alike.
     largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
-    return Decomposition(columns, values, vectors * np.sign(largest), float(product.trace()))
-
+    sum_of_squares = float(totals["squares"].to_numpy().sum())
+    return Decomposition(names.to_pylist(), values, vectors * np.sign(largest), sum_of_squares)
+
+
+def _leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Block Davidson iteration: the best vectors so far are kept, and their residuals added."""
+    width = min(count + EXTRA_VECTORS, size)
+    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
+    basis = images = np.zeros((size, 0))
+    while block.shape[1]:
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[::-1][: 4 * width], rotation[:, ::-1][:, : 4 * width]
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * values)[:, :width]
+        errors = np.linalg.norm(residuals, axis=0)
+        is_open = errors > TOLERANCE * values[0]
+        if not is_open[:count].any():
+            break
+        block = _new_directions(residuals[:, is_open] / errors[is_open], basis)
+    return values[:count], basis[:, :count]
+
+
+def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal vectors for what the basis lacks. A second pass removes rounding errors."""
+    for _ in range(2):
+        directions, lengths, _ = np.linalg.svd(vectors - basis @ (basis.T @ vectors), False)
+        vectors = directions[:, lengths > 1e-8]
+    return vectors
+
+
+def _multiply(sparse_rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The transposed matrix times the matrix times a block of column vectors."""
 
-def _gram_matrix(sparse_rows: DataFrame, width: int) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((width, width))
+        product = np.zeros(block.shape)
         for batch in batches:
-            cells = batch.column(0).flatten()
-            rows = batch.column(0).value_parent_indices().to_numpy()
-            dense = np.zeros((batch.num_rows, width))
-            dense[rows, cells.field("position").to_numpy()] = cells.field("value").to_numpy()
-            product += dense.T @ dense
+            rows = batch["cells"].value_parent_indices().to_numpy()
+            positions, values = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            for vector, result in zip(block.T, product.T):
+                per_row = np.bincount(rows, values * vector[positions])
+                result += np.bincount(positions, values * per_row[rows], len(block))
         yield pa.record_batch({"entry": np.arange(product.size), "part": product.ravel()})
 
     parts = sparse_rows.mapInArrow(multiply, "entry bigint, part double")
     entries = parts.groupBy("entry").agg(F.sum("part").alias("total")).toArrow()
-    return entries.sort_by("entry")["total"].to_numpy().reshape(width, width)
+    return entries.sort_by("entry")["total"].to_numpy().reshape(block.shape)
