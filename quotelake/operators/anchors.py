@@ -3,7 +3,8 @@
 Every step depends on the one before, so a series cannot simply be cut up. But within a slice, the
 first value to break away from *any* anchor must be a new high or low of that slice. So for a long
 series each slice works out alone where it would end up from each of these few candidates. A quick
-walk over the candidates then tells every slice its true starting anchor.
+walk over the candidates then tells every slice its true starting anchor. Only earlier values can be
+anchors, so a series that creeps along inside the band has many new highs but no candidates.
 """
 
 import math
@@ -12,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_by_key
-from quotelake.operators.slices import SLICE, slice_by_quantiles
+from quotelake.operators.slices import SLICE, slice_heavy_keys
 from quotelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -101,6 +102,22 @@ def final_anchors(values: np.ndarray, band: Band) -> np.ndarray:
     return values[last]
 
 
+def breakaway_candidates(
+    values: np.ndarray, low: float, high: float, band: Band
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values that could be the first to leave an anchor from `low` to `high`, and the first.
+
+    With them come the final anchors that they would lead to.
+    """
+    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
+    is_extreme = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
+    is_far = band.is_left_by(values[1:], low) | band.is_left_by(values[1:], high)
+    # Once the values span clearly more than the band is wide, every anchor has been left.
+    could_be_calm = highs[:-1] / lows[:-1] < 1.001 * band.upper / band.lower
+    chosen = np.concatenate([[True], is_extreme & is_far & could_be_calm])
+    return values[chosen], final_anchors(values, band)[chosen]
+
+
 def _pieces(
     rows: DataFrame, key: str, time: str, value: str, band: Band, slice_rows: int
 ) -> DataFrame:
@@ -111,15 +128,18 @@ def _pieces(
         return series.groupBy(key).agg(in_order, F.lit(None).cast("double").alias("start"))
 
     long_series = rows.groupBy(key).count().where(F.col("count") > slice_rows)
-    long_keys, long_rows = long_series.agg(F.count("*"), F.sum("count")).first()
+    long_keys = long_series.count()
     if not long_keys:
         return uncut(rows)
     if long_keys <= MAX_BROADCAST_KEYS:
         long_series = F.broadcast(long_series)
 
     short, long = (join_by_key(rows, long_series, [key], how) for how in ("left_anti", "left_semi"))
-    sliced = slice_by_quantiles(long, time, count=math.ceil(long_rows / slice_rows))
-    slices = sliced.groupBy(key, SLICE).agg(in_order)
+    sliced = slice_heavy_keys(long, [key], time).withColumnRenamed(SLICE, "stretch")
+    place = F.row_number().over(Window.partitionBy(key, "stretch").orderBy(time)) - 1
+    number = F.shiftleft(F.col("stretch").cast("bigint"), 32) + F.floor(place / slice_rows)
+    numbered = sliced.withColumn(SLICE, number)
+    slices = numbered.groupBy(key, "stretch", SLICE).agg(in_order).drop("stretch")
     starts = _starting_anchors(slices.withColumn("values", F.col("points")[value]), key, band)
     return uncut(short).unionByName(slices.join(starts, [key, SLICE], "left").drop(SLICE))
 
@@ -128,8 +148,8 @@ def _starting_anchors(slices: DataFrame, key: str, band: Band) -> DataFrame:
     """The anchor that is in force when each slice begins."""
 
     @F.pandas_udf("values array<double>, finals array<double>")
-    def candidates(pieces: pd.Series) -> pd.DataFrame:
-        found = [_candidates(values, band) for values in pieces]
+    def candidates(pieces: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
+        found = [breakaway_candidates(*piece, band) for piece in zip(pieces, lows, highs)]
         return pd.DataFrame(found, columns=["values", "finals"])
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,20 +164,14 @@ def _starting_anchors(slices: DataFrame, key: str, band: Band) -> DataFrame:
                 anchor = next(iter(after_breaks), anchor)
             yield pd.DataFrame(starts, columns=[key, SLICE, "start"])
 
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    low, high = F.min(F.array_min("values")), F.max(F.array_max("values"))
+    extremes = low.over(earlier).alias("low"), high.over(earlier).alias("high")
     return (
-        slices.select(key, SLICE, candidates("values").alias("candidates"))
+        slices.join(slices.select(key, SLICE, *extremes), [key, SLICE])
+        .select(key, SLICE, candidates("values", "low", "high").alias("candidates"))
         .select(key, SLICE, "candidates.*")
         .repartition(key)
         .sortWithinPartitions(key, SLICE)
         .mapInPandas(walk, slices.select(key, SLICE).schema.add("start", "double"))
     )
-
-
-def _candidates(values: np.ndarray, band: Band) -> tuple[np.ndarray, np.ndarray]:
-    """The values that could be the first to break away, and the final anchor each would lead to."""
-    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
-    is_extreme = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
-    # Once the values span clearly more than the band is wide, every anchor has been left.
-    could_be_calm = highs[:-1] / lows[:-1] < 1.001 * band.upper / band.lower
-    chosen = np.concatenate([[True], is_extreme & could_be_calm])
-    return values[chosen], final_anchors(values, band)[chosen]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.sequences import with_running
-from quotelake.operators.slices import slice_by_quantiles
+from quotelake.operators.slices import slice_heavy_keys
 
 
 def join_as_of(
@@ -33,7 +33,7 @@ def join_as_of(
     events = known.unionByName(asked, allowMissingColumns=True).dropna(subset=moment)
 
     time_line = events.groupBy(request_time, *keys, "_asked").agg(F.max("fact").alias("fact"))
-    sliced = slice_by_quantiles(time_line, request_time, like=events)
+    sliced = slice_heavy_keys(time_line, keys, request_time, like=events)
     facts_first = [request_time, F.asc_nulls_first("_asked")]
     carried = with_running(sliced, keys, facts_first, fact=(F.max, F.col("fact")))
     return join_by_key(requests, carried.where("_asked").select(*moment, "fact"), moment, "left")

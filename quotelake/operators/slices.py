@@ -1,18 +1,18 @@
 """Cut ordered rows into slices of about equal size, so that no key has to fit in one task.
 
-Both functions add the column `slice`, which never decreases along the order. The operators in
-`sequences` work inside each slice and pass only a small summary from one slice to the next.
+Both functions add the column `slice`, which never decreases along the order within a key. The
+operators in `sequences` work inside each slice and pass only a small summary on to the next.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from quotelake.functions.times import epoch_seconds
+from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import stash
 
 SLICE = "slice"
@@ -20,23 +20,42 @@ SLICE = "slice"
 # Several slices per task even out the chance that two large ones hash to the same task.
 SLICES_PER_TASK = 4
 
+# With so many sampled rows in each, the sizes of slices vary by about 5%.
+SAMPLES_PER_SLICE = 400
 
-def slice_by_quantiles(
-    rows: DataFrame, column: str, like: DataFrame | None = None, count: int | None = None
+
+def slice_heavy_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    like: DataFrame | None = None,
+    count: int | None = None,
 ) -> DataFrame:
-    """Slice at the quantiles of a time or number that is never null, at the cost of scanning it.
+    """Cut each key that has more than one in `count` of all rows, and leave the others whole.
 
-    A burst of rows gets as many slices as its size calls for. If `rows` is costly to compute, give
-    as `like` the table it is derived from. The cuts affect only the balance, never a result.
+    The cuts are quantiles of the key's own `column`, a time or number that is never null, so a
+    burst gets as many slices as its size calls for. They come from a sample whose size depends on
+    `count` alone, and affect only the balance, never a result. If `rows` is costly to compute, give
+    as `like` the table it is derived from.
     """
+    spark = rows.sparkSession
     is_time = rows.schema[column].dataType == TimestampNTZType()
     position = (epoch_seconds(F.col(column)) if is_time else F.col(column)).cast("double")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _quantiles(rows if like is None else like, position, count or SLICES_PER_TASK * tasks)
+    count = count or SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heavy = _cuts((rows if like is None else like).select(*keys, position.alias("_cut")), count)
+    if not len(heavy):
+        return rows.withColumn(SLICE, F.lit(0))
 
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=SLICE)
-    sliced = slicer.transform(rows.withColumn("_position", position))
-    return sliced.select(*rows.columns, F.col(SLICE).cast("int"))
+    cuts = heavy["_cuts"].combine_chunks()
+    if not keys:
+        number = _search(cuts.values, F.lit(0), F.lit(len(cuts.values)), position)
+        return rows.withColumn(SLICE, number)
+    ranges = heavy.select(keys).append_column("_first", cuts.offsets[:-1])
+    ranges = spark.createDataFrame(ranges.append_column("_end", cuts.offsets[1:]))
+    number = _search(cuts.values, F.col("_first"), F.col("_end"), position)
+    return join_by_key(rows, F.broadcast(ranges), keys, "left").select(
+        *rows.columns, F.when(F.col("_first").isNull(), 0).otherwise(number).alias(SLICE)
+    )
 
 
 def slice_by_sorting(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -44,8 +63,25 @@ def slice_by_sorting(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return stash(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _quantiles(rows: DataFrame, value: Column, count: int) -> list[float]:
+def _cuts(positions: DataFrame, count: int) -> pa.Table:
+    """The heavy keys with their sorted `_cuts`, of which there are about `count` at most in all."""
+    keys, total = positions.columns[:-1], positions.count()
+    stride = max(1, min(total // count, SAMPLES_PER_SLICE))
+    sample = positions.sample(min(1.0, stride * count / max(total, 1)), seed=0)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")) - 1
+    chosen = sample.withColumn("_rank", rank).where(f"_rank > 0 AND _rank % {stride} = 0")
+    cuts = chosen.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+    return cuts.where(F.size("_cuts") > 0).toArrow()
+
+
+def _search(cuts: pa.Array, first: Column, end: Column, value: Column) -> Column:
+    """By bisection, the first index from `first` to `end` whose cut is above the value."""
     # Spelt as SQL, because thousands of literals are slow to build one by one.
-    fractions = F.expr(f"array({', '.join(f'{part / count}D' for part in range(count))})")
-    (quantiles,) = rows.agg(F.percentile_approx(value, fractions, accuracy=10 * count)).first()
-    return sorted(set(quantiles or [0.0]))
+    table = F.expr(f"array({', '.join(f'{cut!r}D' for cut in cuts.to_pylist())})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(index: Column, step: Column) -> Column:
+        is_passed = (index + step <= end) & (F.get(table, index + step - 1) <= value)
+        return F.when(is_passed, index + step).otherwise(index)
+
+    return F.aggregate(steps, first, advance)

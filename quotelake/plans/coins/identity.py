@@ -13,7 +13,7 @@ from quotelake.operators.groups import greatest_per_key, possibly_newest
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.ranks import with_row_number
 from quotelake.operators.sequences import runs_of_equal, with_neighbours, with_running
-from quotelake.operators.slices import slice_by_quantiles
+from quotelake.operators.slices import slice_heavy_keys
 from quotelake.schemas import QUOTE_KEY
 from quotelake.sources.inputs import read_quotes
 from quotelake.sources.scratch import stash
@@ -37,7 +37,7 @@ def identity_versions(quotes: DataFrame) -> DataFrame:
     named = quotes.dropna(subset=["coin_id", "symbol", "name"])
     labelled = named.select(*QUOTE_KEY, "page_number", F.struct("symbol", "name").alias("label"))
     labels = greatest_per_key(labelled, QUOTE_KEY, ["page_number", "label"])
-    sliced = slice_by_quantiles(labels, "ingestion_ts", like=quotes)
+    sliced = slice_heavy_keys(labels, ["coin_id"], "ingestion_ts", like=quotes)
     runs = stash(runs_of_equal(sliced, ["coin_id"], "ingestion_ts", "label"))
 
     # A name that flickers has as many runs as quotes, so the runs stay sliced as well.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import ingestion_date
 from quotelake.functions.values import is_positive
 from quotelake.operators.groups import greatest_per_key
-from quotelake.operators.slices import slice_by_quantiles
+from quotelake.operators.slices import slice_heavy_keys
 from quotelake.schemas import COIN_DAY, QUOTE_KEY
 
 
@@ -29,9 +29,9 @@ def one_price_per_batch(quotes: DataFrame) -> DataFrame:
 
 
 def price_series(quotes: DataFrame) -> DataFrame:
-    """`one_price_per_batch`, cut into time slices for the operators in `sequences`."""
+    """`one_price_per_batch`, with the heavy coins sliced for the operators in `sequences`."""
     prices = one_price_per_batch(quotes).drop("page_number")
-    return slice_by_quantiles(prices, "ingestion_ts", like=quotes)
+    return slice_heavy_keys(prices, ["coin_id"], "ingestion_ts", like=quotes)
 
 
 def daily_closes(quotes: DataFrame, *others: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import seconds_between
 from quotelake.operators.sequences import with_running
-from quotelake.operators.slices import slice_by_quantiles
+from quotelake.operators.slices import slice_heavy_keys
 from quotelake.plans.silver.changes import is_usable
 from quotelake.sources.inputs import read_changes
 
@@ -20,7 +20,7 @@ def feed_audit(changes: DataFrame) -> DataFrame:
     position, time = F.col("change_id"), F.col("changed_at")
     distinct = changes.groupBy(position, time, is_usable().alias("usable")).count()
     in_log_order = with_running(
-        slice_by_quantiles(distinct, "change_id", like=changes),
+        slice_heavy_keys(distinct, [], "change_id", like=changes),
         keys=[],
         order=[position],
         clock=(F.max, time),

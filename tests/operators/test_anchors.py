@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.operators.anchors import Band, anchor_points, final_anchors
+from quotelake.operators.anchors import Band, anchor_points, breakaway_candidates, final_anchors
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
@@ -28,6 +28,11 @@ def test_final_anchors_from_every_start(values):
     assert final_anchors(np.array(values), BAND).tolist() == expected
 
 
+def test_a_price_that_creeps_inside_the_band_has_one_candidate_per_slice():
+    candidates, _ = breakaway_candidates(np.linspace(104, 109, 50_000), 100, 104, BAND)
+    assert candidates.tolist() == [104]
+
+
 @pytest.mark.parametrize("slice_rows", [25, 10_000])
 def test_cutting_long_series_changes_nothing(spark, slice_rows):
     steps = np.random.default_rng(5).normal(size=600)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.sequences import runs_of_equal, with_neighbours, with_running
-from quotelake.operators.slices import SLICE, slice_by_quantiles
+from quotelake.operators.slices import SLICE, slice_heavy_keys
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
@@ -30,7 +30,7 @@ def series() -> list[dict]:
 @pytest.fixture(params=[1, 7, 500], ids="{} slices".format)
 def sliced(spark, request):
     rows = frame(spark, {"key": "string", "time": "bigint", "value": "bigint"}, series())
-    return slice_by_quantiles(rows, "time", count=request.param)
+    return slice_heavy_keys(rows, ["key"], "time", count=request.param)
 
 
 def test_running_totals(sliced):
@@ -65,5 +65,13 @@ def test_runs(sliced, min_length):
 def test_a_burst_is_cut_as_finely_as_a_quiet_stretch(spark):
     number = F.col("id")
     rows = spark.range(20_000).select(F.when(number < 100, -1e6 * number).otherwise(number))
-    sizes = slice_by_quantiles(rows.toDF("time"), "time", count=20).groupBy(SLICE).count()
+    sizes = slice_heavy_keys(rows.toDF("time"), [], "time", count=20).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 1.25 * 20_000 / 20
+
+
+def test_each_heavy_key_is_cut_at_its_own_quantiles_and_no_other_at_all(spark):
+    key = F.expr("CASE WHEN id < 30000 THEN -1 WHEN id >= 60000 THEN id % 100 END").alias("key")
+    rows = spark.range(100_000).select(key, F.col("id").alias("time"))
+    sizes = slice_heavy_keys(rows, ["key"], "time", count=20).groupBy("key", SLICE).count()
+    assert sizes.where("key >= 0").count() == 100
+    assert sizes.agg(F.max("count")).first()[0] < 1.25 * 100_000 / 20

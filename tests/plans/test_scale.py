@@ -50,3 +50,11 @@ def test_a_coin_with_most_quotes_in_one_second_is_cut_evenly(spark):
     history = quotes(spark, *burst, *(quote("rare", at(day)) for day in range(100)))
     largest = price_series(history).groupBy("coin_id", SLICE).count().agg(F.max("count"))
     assert largest.first()[0] < len(burst) / 20
+
+
+def test_few_rows_lie_on_a_slice_border_at_200_partitions(spark, sample_tables, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    series = price_series(read_quotes(spark, str(sample_tables / "sf0.1")))
+    sizes = series.groupBy("coin_id", SLICE).count()
+    on_border, in_all = sizes.agg(F.sum(F.least("count", F.lit(2))), F.sum("count")).first()
+    assert on_border < in_all / 10
