@@ -7,7 +7,7 @@ as junk. Pages are parsed where they are read: only the six typed fields ever cr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import is_number, parse_objects, to_number
+from quotelake.functions.json_text import is_number, once, parse_objects, to_number, variant_text
 from quotelake.functions.times import parse_iso_time
 from quotelake.operators.groups import greatest_per_key
 from quotelake.schemas import COIN, QUOTE_KEY
@@ -44,12 +44,10 @@ def parse_pages(envelopes: DataFrame) -> DataFrame:
     Each of `coins` has its `position` from 1, the typed fields, and a `flaw` unless it is sound.
     `elements` counts them, and `raw` keeps the payload of a faulty page.
     """
-    coin_type = f"struct<{','.join(f'{key}:variant' for key in REQUIRED_KEYS)}>"
-    objects = parse_objects(F.col("data"), coin_type)
     parsed = envelopes.withColumns(
         {
             "batch_ts": parse_iso_time(F.col("ingestion_ts")),
-            "coins": F.transform(F.transform(objects, _as_texts), _as_coin),
+            "coins": F.transform(_coin_texts(F.col("data")), _as_coin),
         }
     ).withColumn("fault", _page_fault())
     pages = once_per_envelope(
@@ -90,10 +88,42 @@ def last_delivered(raw_quotes: DataFrame) -> DataFrame:
     return winners.unionByName(raw_quotes.where(~has_id))
 
 
-def _as_texts(coin: Column) -> Column:
+def _coin_texts(data: Column) -> Column:
+    """For each object of a page, its first `absent` key and the texts of the required values.
+
+    Variants tell a null from an absent key in a single parse. But a value with a repeated key
+    inside is no variant and looks absent too, so a page that seems to lack a key is read again.
+    """
+
+    def objects(value_type: str) -> Column:
+        fields = ",".join(f"{key}:{value_type}" for key in REQUIRED_KEYS)
+        return parse_objects(data, f"struct<{fields}>")
+
+    def in_doubt(texts: Column) -> Column:
+        return texts["absent"].isNotNull()
+
+    def settle(quick: Column, thorough: Column) -> Column:
+        return F.when(in_doubt(quick), thorough).otherwise(quick)
+
+    def checked(coins: Column) -> Column:
+        again = F.zip_with(objects("string"), parse_objects(data, "map<string,string>"), _by_keys)
+        return F.when(F.exists(coins, in_doubt), F.zip_with(coins, again, settle)).otherwise(coins)
+
+    return once(F.transform(objects("variant"), _by_variants), checked)
+
+
+def _by_variants(coin: Column) -> Column:
     absent = F.coalesce(*(F.when(coin[key].isNull(), key) for key in REQUIRED_KEYS))
-    texts = (coin[key].cast("string").alias(key) for key in REQUIRED_KEYS)
-    return F.when(coin.isNotNull(), F.struct(absent.alias("absent"), *texts))
+    texts = (variant_text(coin[key]).alias(key) for key in TEXT_KEYS)
+    numbers = (coin[key].cast("string").alias(key) for key in NUMBER_KEYS)
+    return F.when(coin.isNotNull(), F.struct(absent.alias("absent"), *texts, *numbers))
+
+
+def _by_keys(coin: Column, members: Column) -> Column:
+    absent = F.get(F.array_except(F.lit(list(REQUIRED_KEYS)), F.map_keys(members)), 0)
+    # Read as a string, a bare NaN comes in quotes.
+    texts = (F.regexp_replace(coin[key], r'\A"NaN"\z', "NaN").alias(key) for key in REQUIRED_KEYS)
+    return F.struct(absent.alias("absent"), *texts)
 
 
 def _as_coin(texts: Column, index: Column) -> Column:

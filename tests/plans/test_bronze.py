@@ -4,6 +4,7 @@ import json
 import math
 
 from quotelake.plans.bronze.file_names import bronze_file_catalog
+from quotelake.plans.bronze.pages import parse_pages
 from quotelake.plans.bronze.quarantine import QUARANTINE, salvage
 from quotelake.plans.bronze.screening import REJECTED_FILES, screen_and_report, screen_files
 from tests.builders import at, coin, envelope, envelopes, page, prices, quote, quotes
@@ -32,6 +33,30 @@ def test_harmless_dirt_is_loaded(spark):
     ]
 
 
+def test_a_number_in_place_of_a_text_keeps_its_fraction(spark):
+    ids = [1, 1.0, 100.0, -0.5, 12345678.5, 10**20, "1.00"]
+    loaded = screen_files(envelopes(spark, envelope("file", at(0), page(*map(coin, ids))))).quotes
+    texts = ["1", "1.0", "100.0", "-0.5", "12345678.5", "100000000000000000000", "1.00"]
+    assert_same_rows(loaded.select("coin_id", "symbol", "name"), [(text,) * 3 for text in texts])
+
+
+def test_values_that_only_a_lenient_parser_would_take(spark):
+    faults = {
+        "+INF": "bad_json",
+        "-INF": "bad_json",
+        "Infinity": "bad_json",
+        "-Infinity": "bad_json",
+        '{"a":1,"a":2}': "bad_number",
+        '[{"b":{"a":1,"a":2},"id":3}]': "bad_number",
+        'NaN,"notice":"\\" +INF Infinity"': None,
+        'NaN,"name":{"a":1,"a":2},"symbol":null': None,
+    }
+    template = '[{"id":"a","symbol":"a","name":"a","current_price":%s,"market_cap":null,%s}]'
+    pages = (envelope(value, at(0), template % (value, '"total_volume":1')) for value in faults)
+    found = parse_pages(envelopes(spark, *pages)).select("file_key", "fault")
+    assert dict(found.collect()) == faults
+
+
 def test_one_bad_page_rejects_its_whole_file(spark, lake):
     faults = {
         "no_page": {"page_number": None},
