@@ -28,6 +28,7 @@ DAILY = TableSpec(
         "total_volume": "double",
     },
     day_of="ingestion_date",
+    plain=True,
 )
 
 LATEST = TableSpec("{target}_gold.coins_latest", {**COIN, "ingestion_ts": "timestamp_ntz"})

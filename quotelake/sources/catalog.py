@@ -1,14 +1,24 @@
-"""Schemas, external Parquet tables and views in the session's catalog."""
+"""Schemas, external Parquet tables and views in the session's catalog.
 
+A name is altered in place for as long as it keeps its shape, so a reader never finds it missing.
+"""
+
+import hashlib
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from quotelake.schemas import Columns, ddl
 
-_name_swap = threading.Lock()
+# For the values of the partition columns, the folder that holds the rows.
+Partitions = Mapping[tuple[str, ...], str]
+
+# The properties that tell what a name stands for.
+_SHAPE, _LASTING, _VERSION = "quotelake.shape", "quotelake.lasting", "quotelake.version"
+
+_changing_names = threading.Lock()
 
 
 def quote_name(name: str) -> str:
@@ -21,17 +31,13 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_schema(spark: SparkSession, schema: str) -> None:
-    """Create a schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)}")
-
-
 def create_external_table(
     spark: SparkSession,
     name: str,
     columns: Columns,
     location: str,
     partitioned_by: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Define a Parquet table over a folder. Dropping the table leaves the files alone."""
     partitioning = ", ".join(map(quote_name, partitioned_by))
@@ -39,49 +45,100 @@ def create_external_table(
         f"CREATE TABLE {quote_name(name)} ({ddl(columns)}) USING parquet"
         + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
         + f" LOCATION {quote_text(location)}"
+        + (f" {_properties_clause(properties)}" if properties else "")
     )
 
 
 def point_table_at(
+    spark: SparkSession, name: str, columns: Columns, location: str, lasting: bool = False
+) -> None:
+    """Make `schema.table` an external table over one folder of files, in one statement.
+
+    A `lasting` name belongs to a real lake, and no temporary one may take it over.
+    """
+    marks = _marks(lasting, "table", ddl(columns))
+    with _changing_names:
+        if _claim(spark, name, marks):
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {quote_text(location)}")
+        else:
+            create_external_table(spark, name, columns, location, properties=marks)
+
+
+def enter_partitions(
     spark: SparkSession,
     name: str,
     columns: Columns,
     location: str,
-    partitioned_by: Sequence[str] = (),
-    partitions: Mapping[str, Mapping[str, str]] | None = None,
+    partitioned_by: Sequence[str],
+    version: int,
+    partitions_of: Callable[[int], Partitions],
+    lasting: bool = False,
+    keep_old: bool = False,
 ) -> None:
-    """Make `schema.table` an external table over files that are already written.
+    """Give an external table the partitions of a version.
 
-    `partitions` maps each folder to its partition values. The definition is completed under
-    another name and then swapped in, so a reader never finds a mix of old and new partitions.
+    The table remembers the version that it has, so only the partitions that differ are touched.
     """
-    create_schema(spark, name.rpartition(".")[0])
-    _refuse_managed_table(spark, name)
-    draft = f"{name}_{uuid4().hex}"
-    create_external_table(spark, draft, columns, location, partitioned_by)
-    if partitions:
-        clauses = (
-            _partition_clause(folder, {column: values[column] for column in partitioned_by})
-            for folder, values in partitions.items()
-        )
-        spark.sql(f"ALTER TABLE {quote_name(draft)} ADD {' '.join(clauses)}")
-    with _name_swap:
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-        spark.sql(f"ALTER TABLE {quote_name(draft)} RENAME TO {quote_name(name)}")
-
-
-def replace_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace the view `schema.view`, and its schema if that is missing."""
-    create_schema(spark, name.rpartition(".")[0])
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {query}")
-
-
-def _partition_clause(folder: str, values: Mapping[str, str]) -> str:
-    spec = ", ".join(f"{quote_name(name)} = {quote_text(value)}" for name, value in values.items())
-    return f"PARTITION ({spec}) LOCATION {quote_text(folder)}"
-
-
-def _refuse_managed_table(spark: SparkSession, name: str) -> None:
-    with _name_swap:
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table: replacing it would delete its data")
+
+    def spec(values: tuple[str, ...]) -> str:
+        pairs = zip(map(quote_name, partitioned_by), map(quote_text, values))
+        return f"PARTITION ({', '.join(map(' = '.join, pairs))})"
+
+    def update(table: str, old: Partitions, new: Partitions) -> None:
+        alter = f"ALTER TABLE {quote_name(table)}"
+        if added := [f"{spec(key)} LOCATION {quote_text(new[key])}" for key in new.keys() - old]:
+            spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(added)}")
+        for key in (key for key in new if old.get(key, new[key]) != new[key]):
+            spark.sql(f"{alter} {spec(key)} SET LOCATION {quote_text(new[key])}")
+        if not keep_old and (gone := old.keys() - new):
+            spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(spec, gone))}")
+
+    # The folders of the first version tell this table from any that lay in its place before.
+    shape = ddl(columns), location, *partitioned_by, min(partitions_of(1).values(), default="")
+    marks = _marks(lasting, *shape) | {_VERSION: str(version)}
+    with _changing_names:
+        if entered := _claim(spark, name, marks):
+            update(name, partitions_of(int(entered[_VERSION])), partitions_of(version))
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET {_properties_clause(marks)}")
+        else:
+            draft = f"{name}_{uuid4().hex}"
+            create_external_table(spark, draft, columns, location, partitioned_by, marks)
+            update(draft, {}, partitions_of(version))
+            spark.sql(f"ALTER TABLE {quote_name(draft)} RENAME TO {quote_name(name)}")
+
+
+def replace_view(spark: SparkSession, name: str, query: str, lasting: bool = False) -> None:
+    """Create the view `schema.view`, or give it another query in one statement."""
+    marks = _marks(lasting, "view")
+    with _changing_names:
+        if _claim(spark, name, marks):
+            spark.sql(f"ALTER VIEW {quote_name(name)} AS {query}")
+        else:
+            spark.sql(f"CREATE VIEW {quote_name(name)} {_properties_clause(marks)} AS {query}")
+
+
+def _marks(lasting: bool, *shape: str) -> dict[str, str]:
+    digest = hashlib.sha256(repr((lasting, shape)).encode()).hexdigest()
+    return {_SHAPE: digest, _LASTING: str(lasting)}
+
+
+def _claim(spark: SparkSession, name: str, marks: Mapping[str, str]) -> dict[str, str] | None:
+    """The properties of a name that has the wanted shape. Any other name is made free."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name.rpartition('.')[0])}")
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect())
+    if properties.get(_SHAPE) == marks[_SHAPE]:
+        return properties
+    if (properties.get(_LASTING), marks[_LASTING]) == ("True", "False"):
+        raise ValueError(f"{name} belongs to a lake: run queries in a catalog of their own")
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table: replacing it would delete its data")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {quote_name(name)}")
+    return None
+
+
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    pairs = (f"{quote_text(key)} = {quote_text(value)}" for key, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -19,6 +19,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _shared_folder(spark).temporary_child(f"quotelake-{purpose}").url
 
 
+def is_scratch(location: str) -> bool:
+    """Whether a location lies in a folder from `scratch_folder`."""
+    return re.search(r"/quotelake-[\w-]+-[0-9a-f]{32}(/|$)", location) is not None
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table and read them from there.
 
@@ -30,7 +35,7 @@ def stash(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_stashes() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the stashes that a block makes as soon as it ends.
+    """Remove the stashes that a block, or a decorated function, makes as soon as it ends.
 
     The block is given a function like `stash` for the rows that have to outlast it.
     """

@@ -6,6 +6,8 @@ version record then says which folders count. Stored files are never changed or
 """
 
 import logging
+import threading
+import zlib
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -14,15 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.schemas import Columns, ddl
-from quotelake.sources.catalog import point_table_at
+from quotelake.sources import catalog
 from quotelake.sources.files import Folder
 from quotelake.sources.layout import is_grouped_by
+from quotelake.sources.scratch import is_scratch
 from quotelake.sources.versions import NO_DAY, TableSpec, Version, VersionLog, Writes
 
 logger = logging.getLogger(__name__)
 
 COMMIT_ATTEMPTS = 20
 
+_declaring = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Change:
@@ -74,6 +79,7 @@ class Table:
     """A stored table with atomic commits and numbered versions.
 
     Methods that take a `load` name apply it at most once, however often a job repeats the call.
+    A load that `restore` has undone can be applied again.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, spec: TableSpec):
@@ -90,19 +96,28 @@ class Table:
             raise LookupError(f"{self.spec.name} has no version {number}")
         return version or Version(0, self.spec)
 
+    def version_of(self, load: str | None) -> Version | None:
+        """The version that committed a named load, unless there is none or it was undone."""
+        commits = self._log.commits_of(load)
+        return next((commit for commit in commits if self.version().includes(commit)), None)
+
+    def times_undone(self, load: str) -> int:
+        """How often a named load was committed and then taken back by a restore."""
+        return sum(not self.version().includes(commit) for commit in self._log.commits_of(load))
+
     def days(self) -> list[str]:
         """The days that hold rows."""
         return sorted(self.version().writes)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days on which rows would be stored. The calendar bounds how many there can be."""
-        return sorted(day.isoformat() for (day,) in rows.select(self._day()).distinct().collect())
+        return sorted(str(day) for (day,) in rows.select(self._day()).distinct().collect())
 
     def read(self, days: Collection[str] | None = None, at: Version | None = None) -> DataFrame:
         """Read all or some days of a version. The result is not affected by later commits."""
         version = at or self.version()
         columns = version.spec.columns
-        folders = self._folders(version.writes_on(days))
+        folders = self._folders(version.writes_on(days)).values()
         if not folders:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl({**columns, "write_id": "string"}))
@@ -142,7 +157,7 @@ class Table:
         load: str | None = None,
     ) -> Version:
         """Prepare and commit a change in one go."""
-        done = self._log.find_load(load)
+        done = self.version_of(load)
         if done:
             self.declare()
             return done
@@ -177,7 +192,9 @@ class Table:
     def restore(self, number: int) -> Version:
         """Make an earlier version current again, as a new version. No rows are copied."""
         earlier = self.version(number)
-        return self._publish(lambda head: earlier)
+        return self._publish(
+            lambda head: replace(earlier, undone=[*earlier.undone, [number + 1, head.number]])
+        )
 
     def add_columns(self, columns: Columns) -> Version:
         """Add nullable columns. Files written before stay as they are, and read as null there."""
@@ -193,31 +210,63 @@ class Table:
     def declare(self) -> Version:
         """Point the table's catalog name at the current version, and return that."""
         declared = None
-        while (version := self.version()).number != declared:
-            self._declare(version)
-            declared = version.number
+        with _declaring:
+            while (version := self.version()).number != declared:
+                self._declare(version)
+                declared = version.number
         return version
 
     def folders(self, version: Version) -> set[str]:
         """The folders that hold a version's rows."""
-        return set(self._folders(version.writes))
+        return set(self._folders(version.writes).values())
 
     def _declare(self, version: Version) -> None:
-        partitioning = {self.spec.day_column: "date"} if self.spec.day_of else {}
-        if self.spec.appendable:
-            partitioning["write_id"] = "string"
-        name, columns = self.spec.name, {**version.spec.columns, **partitioning}
-        folders = self._folders(version.writes)
-        if partitioning:
-            point_table_at(self.spark, name, columns, self._data.url, [*partitioning], folders)
+        spec, lasting = self.spec, not is_scratch(self.folder.url)
+        by_day = {spec.day_column: spec.day_type()} if spec.day_of else {}
+        columns, folders = {**version.spec.columns, **by_day}, self._folders(version.writes)
+        if not (by_day or spec.appendable):
+            [location] = folders.values() or [f"{self._data.url}/empty"]
+            catalog.point_table_at(self.spark, spec.name, columns, location, lasting)
+        elif spec.plain:
+            self._enter_partitions(spec.name, version, by_day, lasting)
         else:
-            [location] = folders or [f"{self._data.url}/empty"]
-            point_table_at(self.spark, name, columns, location)
+            # This table gathers the folders of all versions, and the view picks those that count.
+            all_writes = f"{spec.name}_writes_{zlib.crc32(ddl(columns).encode()):08x}"
+            partitioning = {**by_day, "write_id": "string"}
+            self._enter_partitions(all_writes, version, partitioning, lasting)
+            current = catalog.quote_text(",".join(map("/".join, folders)))
+            own = f"concat_ws('/', {', '.join(f'string({name})' for name in partitioning)})"
+            query = (
+                f"SELECT {', '.join(map(catalog.quote_name, columns))}"
+                f" FROM {catalog.quote_name(all_writes)}"
+                f" WHERE array_contains(split({current}, ','), {own})"
+            )
+            catalog.replace_view(self.spark, spec.name, query, lasting)
+
+    def _enter_partitions(
+        self, name: str, version: Version, partitioning: Columns, lasting: bool
+    ) -> None:
+        def partitions_of(number: int) -> catalog.Partitions:
+            known = version if number == version.number else self._log.get(number)
+            folders = self._folders(known.writes if known else {})
+            return {values[: len(partitioning)]: folder for values, folder in folders.items()}
+
+        catalog.enter_partitions(
+            self.spark,
+            name,
+            {**version.spec.columns, **partitioning},
+            self._data.url,
+            [*partitioning],
+            version.number,
+            partitions_of,
+            lasting,
+            keep_old=not self.spec.plain,
+        )
 
     def _publish(self, edit: Callable[[Version], Version], load: str | None = None) -> Version:
         for _ in range(COMMIT_ATTEMPTS):
             head = self.version()
-            if version := self._log.find_load(load):
+            if version := self.version_of(load):
                 break
             version = replace(edit(head), number=head.number + 1, load=load)
             if self._log.claim(version):
@@ -248,18 +297,19 @@ class Table:
 
     def _day(self) -> Column:
         complaint = f"{self.spec.name} cannot store a row without {self.spec.day_of}"
-        return F.coalesce(F.col(self.spec.day_of).cast("date"), F.raise_error(complaint))
+        day = F.col(self.spec.day_of).cast(self.spec.day_type())
+        return F.coalesce(day, F.raise_error(complaint))
 
-    def _folders(self, writes: Writes) -> dict[str, dict[str, str]]:
-        """The folders behind some writes, each with its partition values."""
+    def _folders(self, writes: Writes) -> catalog.Partitions:
+        """The folders behind some writes, by their day if they have one, and their write id."""
         folders = {}
         for day, write_ids in writes.items():
             for write_id in write_ids:
-                values = {"write_id": write_id}
-                if day != NO_DAY:
-                    values[self.spec.day_column] = day
-                path = "/".join(f"{column}={value}" for column, value in values.items())
-                folders[f"{self._data.url}/{path}"] = values
+                folder = f"{self._data.url}/write_id={write_id}"
+                if day == NO_DAY:
+                    folders[(write_id,)] = folder
+                else:
+                    folders[day, write_id] = f"{folder}/{self.spec.day_column}={day}"
         return folders
 
 

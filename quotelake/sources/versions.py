@@ -20,8 +20,11 @@ class TableSpec:
     """A table's catalog name, columns and partitioning.
 
     With `day_of`, rows are stored by the date of that column, which shows in the catalog as
-    `day_column`. An `appendable` table may hold several writes for one day, and so shows
-    `write_id` as a further partition column.
+    `day_column`. If that is a declared column of another type, its values take the place of days.
+    An `appendable` table may hold several writes for one day.
+
+    The name of a table in several folders is a view, which a commit switches in one step. That of
+    a `plain` one is a partitioned table, whose days are switched one after the other.
     """
 
     name: str
@@ -29,13 +32,19 @@ class TableSpec:
     day_of: str | None = None
     day_column: str = "ingestion_date"
     appendable: bool = False
+    plain: bool = False
+
+    def day_type(self) -> str:
+        """The type of `day_column`."""
+        return self.columns.get(self.day_column, "date")
 
 
 @dataclass(frozen=True)
 class Version:
     """The state of a table after one commit. Version 0 is the table before any.
 
-    A derived table notes in `built_from` which version of its source it reflects.
+    A derived table notes in `built_from` which version of its source it reflects. `undone` has the
+    first and last number of each range of versions that a restore has taken back.
     """
 
     number: int
@@ -43,6 +52,11 @@ class Version:
     writes: Writes = field(default_factory=dict)
     load: str | None = None
     built_from: int | None = None
+    undone: list[list[int]] = field(default_factory=list)
+
+    def includes(self, other: "Version") -> bool:
+        """Whether the commit of another version has not been taken back by this one."""
+        return not any(first <= other.number <= last for first, last in self.undone)
 
     def writes_on(self, days: Collection[str] | None) -> Writes:
         """The writes of some days, or of all days for None."""
@@ -90,12 +104,12 @@ class VersionLog:
         record = json.loads(text)
         return Version(**{**record, "spec": TableSpec(**record["spec"])})
 
-    def find_load(self, load: str | None) -> Version | None:
-        """The version that committed a named load, or None if none did."""
+    def commits_of(self, load: str | None) -> list[Version]:
+        """The versions that committed a named load."""
         if load is None:
-            return None
+            return []
         attempts = (self.get(int(number)) for number in self._attempts(load).names())
-        return next((version for version in attempts if version and version.load == load), None)
+        return [version for version in attempts if version and version.load == load]
 
     def claim(self, version: Version) -> bool:
         """Record a version. False means that another writer took its number first."""

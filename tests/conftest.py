@@ -33,8 +33,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+def lake(spark: SparkSession, tmp_path: Path) -> Iterator[Lake]:
+    """A real lake. Its catalog names are given up afterwards, or no query could use them."""
+    yield Lake(spark, str(tmp_path / "lake"))
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        if schema != "default":
+            spark.sql(f"DROP SCHEMA {schema} CASCADE")
 
 
 @pytest.fixture
@@ -54,4 +58,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,8 @@
 """Commits are atomic, happen once, and leave earlier versions and other days as they were."""
 
 from functools import partial
+from threading import Event
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelake import Lake
 from quotelake.functions.times import time_literal
+from quotelake.lake import HISTORY, sandbox
+from quotelake.schemas import QUOTE
 from quotelake.session import run_together
 from quotelake.sources.layout import is_grouped_by
 from quotelake.sources.tables import Change, Overtaken
@@ -17,6 +21,9 @@ from tests.comparison import assert_same_rows
 
 STORED = [("a", at(0), 1.0), ("b", at(1), 2.0)]
 
+PLAIN = TableSpec("kinds.plain", QUOTE, day_of="ingestion_ts", plain=True)
+UNPARTITIONED = TableSpec("kinds.unpartitioned", QUOTE)
+
 
 @pytest.fixture
 def history(spark, lake):
@@ -125,6 +132,58 @@ def test_restoring_keeps_the_undone_version_readable(spark, history):
     assert_same_rows(prices(history.read(at=undone)), [("a", at(0), 2.0), ("b", at(1), 4.0)])
 
 
+def test_an_undone_load_can_be_applied_again_but_only_once(spark, history):
+    def rows_after_loading():
+        history.append(quotes(spark, quote(None, at(0))), "load")
+        return history.read().where("coin_id IS NULL").count()
+
+    assert rows_after_loading() == 1
+    history.restore(1)
+    assert [rows_after_loading(), rows_after_loading()] == [1, 1]
+    history.restore(2)
+    assert rows_after_loading() == 1
+
+
+@pytest.mark.parametrize("spec", [HISTORY, PLAIN, UNPARTITIONED], ids=lambda spec: spec.name)
+def test_a_reader_by_name_never_fails_during_commits(spark, lake, spec):
+    table, done, seen = lake.table(spec), Event(), set()
+    table.replace(quotes(spark, *(quote(*row) for row in STORED)))
+
+    def read():
+        while not done.is_set():
+            seen.add(tuple(sorted(row.current_price for row in spark.table(spec.name).collect())))
+
+    def write():
+        try:
+            for _ in range(6):
+                table.rewrite(None, doubled)
+        finally:
+            done.set()
+
+    run_together(spark, write, read, read, read)
+    assert {len(found) for found in seen} == {2}
+    assert spec.plain or all(second == 2 * first for first, second in seen)
+    assert_same_rows(prices(spark.table(spec.name)), [("a", at(0), 64.0), ("b", at(1), 128.0)])
+
+
+@pytest.mark.parametrize("spec", [HISTORY, PLAIN], ids=lambda spec: spec.name)
+def test_a_commit_enters_only_its_own_partitions(spark, lake, monkeypatch, spec):
+    table = lake.table(spec)
+    table.replace(quotes(spark, *(quote("a", at(day)) for day in range(30))))
+    monkeypatch.setattr(spark, "sql", statements := Mock(wraps=spark.sql))
+    table.rewrite([day_name(3)], doubled)
+    assert sum(call.args[0].count("PARTITION (") for call in statements.call_args_list) == 1
+    table.rewrite([day_name(4)], lambda stored: stored.limit(0))
+    assert spark.table(spec.name).agg(F.count("*"), F.sum("current_price")).first() == (29, 30.0)
+    assert table.read(at=table.version(1)).count() == 30
+
+
+def test_a_sandbox_cannot_take_over_the_names_of_a_real_lake(spark, history):
+    with pytest.raises(ValueError, match="belongs to a lake"):
+        sandbox(spark, quotes(spark, quote("other", at(0))))
+    assert_same_rows(prices(spark.table("silver.coins_markets")), STORED)
+
+
 def test_a_day_whose_rows_are_all_removed_disappears(history):
     history.rewrite([day_name(0)], lambda stored: stored.where("coin_id <> 'a'"))
     assert history.days() == [day_name(1)]
@@ -149,6 +208,7 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, lake):
     assert spark.table("owned.numbers").count() == 3
 
 
+@pytest.mark.usefixtures("lake")
 def test_a_root_with_awkward_characters(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "it's 100% é"))
     lake.history.append(quotes(spark, quote(*STORED[0])), load="first")
