@@ -1,11 +1,16 @@
 """Ad-hoc SQL over the published tables."""
 
+import re
+
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.lake import sandbox
 from quotelake.plans.gold.models import build_models, declare_source
 from quotelake.sources.scratch import stash
 
+_INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE)\s", re.IGNORECASE)
+
 PRICE_AGAINST_WEEKLY_AVERAGE = """
 SELECT latest.coin_id,
        latest.current_price,
@@ -23,7 +28,15 @@ GROUP BY latest.coin_id, latest.current_price, latest.ingestion_ts
 
 
 def ask(spark: SparkSession, question: str, schema: str | None = None) -> DataFrame:
-    """Answer SQL text, looking up unqualified names in `schema` for this question only."""
+    """Answer SQL text, looking up unqualified names in `schema` for this question only.
+
+    Statements that could write are refused, as they would bypass the tables' version records.
+    """
+    if not _INSPECTION.match(question):
+        try:
+            spark._jsparkSession.sessionState().sqlParser().parseQuery(question.rstrip("; \t\r\n"))
+        except ParseException as error:
+            raise ValueError(f"only a query, SHOW or DESCRIBE is answered: {error}") from None
     usual_schema = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(schema or usual_schema)
     try:

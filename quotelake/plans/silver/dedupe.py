@@ -11,26 +11,29 @@ from quotelake.operators.groups import greatest_per_key
 from quotelake.operators.joins import join_by_key
 from quotelake.schemas import QUOTE, QUOTE_KEY, QUOTE_PRECEDENCE
 from quotelake.sources.inputs import read_quotes
-from quotelake.sources.scratch import stash
+from quotelake.sources.scratch import releasing_stashes, stash
 from quotelake.sources.tables import Change
 from quotelake.sources.versions import TableSpec, Version
 
 SURPLUS_QUOTES = TableSpec("audit.surplus_quotes", QUOTE, appendable=True)
 
 
+@releasing_stashes()
 def dedupe_history(lake: Lake, days: Collection[str] | None = None) -> None:
     """Leave some or all days with one row per key, each in as few files as it needs.
 
     The other rows, and those without an id, are first saved in `audit.surplus_quotes`. Of a day
     that is clean and compact already, only the keys are read.
     """
-    history = lake.history
+    history, set_aside = lake.history, lake.table(SURPLUS_QUOTES)
 
     def plan(base: Version) -> Change:
         bad_keys = stash(_bad_keys(history.read(days, base)))
         due = {*history.days_of(bad_keys), *base.scattered_days(days)}
         kept, surplus = _part_surplus(history.read(due, base), bad_keys)
-        lake.table(SURPLUS_QUOTES).append(surplus, load=_load_name(base, due))
+        if base.spec.columns.items() - set_aside.version().spec.columns.items():
+            set_aside.add_columns(base.spec.columns)
+        set_aside.append(surplus, load=_load_name(base, due))
         return Change(kept, replaces=due)
 
     history.change(plan, days)

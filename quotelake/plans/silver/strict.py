@@ -1,5 +1,7 @@
 """Merge batch by batch the way standard SQL does, which resolves no repeated keys."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +19,32 @@ from quotelake.sources.versions import TableSpec
 AMBIGUOUS_BATCHES = TableSpec("audit.ambiguous_batches", QUOTE, appendable=True)
 
 
-def merge_strictly(lake: Lake, staged: DataFrame) -> DataFrame:
+def merge_strictly(lake: Lake, staged: DataFrame, load: str | None = None) -> DataFrame:
     """Merge the batches that are unambiguous, and list the others with their `clashing_keys`.
 
     A batch fails whole if several of its rows match one stored row. It then changes nothing and is
-    kept in `audit.ambiguous_batches`. Repeated rows that match nothing are all inserted.
+    kept in `audit.ambiguous_batches`. Repeated rows that match nothing are all inserted. Batches
+    are judged by the very version that the merge commits on, also when a `load` is repeated.
     """
-    stored = lake.history.read(lake.history.days_of(staged))
+    history, load = lake.history, load or f"strict-{uuid4().hex}"
+    days = merge_into_history(history, staged, load, rule=_merge_unambiguous)
+    before = history.version(history.version_of(load).number - 1)
+    failed = stash(_ambiguous_batches(history.read(days, before), staged))
+    refused = join_by_key(staged, failed, ["ingestion_ts"], "left_semi")
+    lake.table(AMBIGUOUS_BATCHES).append(refused, load)
+    return failed
+
+
+def _ambiguous_batches(stored: DataFrame, staged: DataFrame) -> DataFrame:
     keys = staged.dropna(subset="coin_id").groupBy(*QUOTE_KEY).count()
     stored_keys = stored.select(*QUOTE_KEY).distinct()
     clashes = join_by_key(keys.where(F.col("count") > 1), stored_keys, QUOTE_KEY, "left_semi")
-    failed = stash(clashes.groupBy("ingestion_ts").agg(F.count("*").alias("clashing_keys")))
-
-    lake.table(AMBIGUOUS_BATCHES).append(join_by_key(staged, failed, ["ingestion_ts"], "left_semi"))
-    passed = join_by_key(staged, failed, ["ingestion_ts"], "left_anti")
-    merge_into_history(lake.history, passed, rule=_update_or_insert_all)
-    return failed
+    return clashes.groupBy("ingestion_ts").agg(F.count("*").alias("clashing_keys"))
 
 
-def _update_or_insert_all(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def _merge_unambiguous(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    failed = stash(_ambiguous_batches(stored, staged))
+    staged = join_by_key(staged, failed, ["ingestion_ts"], "left_anti")
     updates = greatest_per_key(staged.dropna(subset="coin_id"), QUOTE_KEY, QUOTE_PRECEDENCE)
     inserts = unmatched(staged, stored.dropna(subset="coin_id"), QUOTE_KEY)
     return update(stored, updates, QUOTE_KEY).unionByName(inserts, allowMissingColumns=True)

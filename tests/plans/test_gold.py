@@ -69,6 +69,22 @@ def test_an_empty_catalog_gets_all_names_back(spark, built):
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE dev_gold.coins_latest SELECT * FROM dev_gold.coins_latest LIMIT 0",
+        "WITH old AS (FROM dev_gold.coins_latest) INSERT INTO dev_gold.coins_latest TABLE old",
+        "/* SELECT */ DROP TABLE dev_gold.coins_latest",
+        "EXECUTE IMMEDIATE 'DROP TABLE dev_gold.coins_latest'",
+    ],
+)
+def test_a_question_cannot_write(spark, built, statement):
+    with pytest.raises(ValueError, match="only a query"):
+        ask(spark, statement)
+    assert ask(spark, "SELECT * FROM dev_gold.coins_latest;").count() == 5
+    assert ask(spark, "show tables", schema="dev_gold").count() == 2
+
+
 def test_a_target_is_a_plain_name(lake):
     with pytest.raises(ValueError, match="lower-case identifier"):
         run_models(lake, "../prod")

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quotelake import Lake
 from quotelake.plans.bronze.screening import REJECTED_FILES, screen_files
 from quotelake.plans.quality.gate import HELD_QUOTES, gated_load
 from quotelake.plans.silver.backfill import backfill
@@ -89,6 +90,22 @@ def test_a_strict_merge_fails_only_the_ambiguous_batch(spark, lake, history):
     assert_same_rows(prices(history.read()), [*STORED[:3], ("a", at(2), 8.0), *unmatched])
 
 
+def test_a_strict_merge_judges_the_version_that_it_commits_on(spark, lake, history, monkeypatch):
+    staged = [("new", at(2), 5.0), ("new", at(2), 6.0), (None, at(3), 1.0)]
+    commit = history.commit
+
+    def commit_after_a_rival(draft, load):
+        Lake(spark, lake.root.url).history.append(quotes(spark, quote("new", at(2))), "rival")
+        return commit(draft, load)
+
+    monkeypatch.setattr(history, "commit", commit_after_a_rival)
+    for _ in range(2):
+        failed = merge_strictly(lake, quotes(spark, *(quote(*row) for row in staged)), "load")
+        assert_same_rows(failed, [(at(2), 1)])
+    assert_same_rows(prices(lake.table(AMBIGUOUS_BATCHES).read()), staged[:2])
+    assert_same_rows(prices(history.read()), [*STORED, ("new", at(2), 1.0), staged[2]])
+
+
 def test_the_gate_holds_a_batch_only_above_five_percent(spark, lake, history):
     def batch(day, size):
         return [quote(str(number), at(day), float(number)) for number in range(size)]
@@ -153,6 +170,13 @@ def test_kept_and_surplus_rows_together_are_the_input(spark, lake):
     assert lake.history.version(4).days_unlike(lake.history.version(3)) == []
 
 
+def test_surplus_rows_keep_the_columns_that_were_added(spark, lake, history):
+    history.add_columns({"roi_times": "double"})
+    history.append(quotes(spark, quote(None, at(0))).withColumn("roi_times", F.lit(7.0)))
+    dedupe_history(lake)
+    assert_same_rows(lake.table(SURPLUS_QUOTES).read().select("roi_times"), [(7.0,)])
+
+
 def test_compaction_frees_the_folders_of_earlier_versions(spark, history):
     history.append(quotes(spark, quote("c", at(1))))
     assert compact(history) == [day_name(1)]
