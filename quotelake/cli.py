@@ -10,24 +10,31 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotelake.lake import DEFAULT_TARGET, Lake
-from quotelake.plans.batch.job import run_batch
+from quotelake.plans.batch.job import RunSummary, merge_all, merge_files, run_batch
 from quotelake.plans.batch.journal import RETRY_DELAY_SECONDS, Journal
 from quotelake.plans.bronze.screening import REJECTED_FILES
 from quotelake.plans.extract.fetch import fetch_and_land
 from quotelake.plans.gold.models import declare_lake, run_models
 from quotelake.plans.gold.questions import ask
 from quotelake.plans.gold.refresh import refresh_models
+from quotelake.plans.quality.gate import HELD_QUOTES, merge_through_gate
 from quotelake.plans.silver.backfill import backfill
 from quotelake.plans.silver.changes import apply_changes, deciding_changes
 from quotelake.plans.silver.dedupe import dedupe_history
 from quotelake.plans.silver.setup import check_storage, create_silver_tables
+from quotelake.plans.silver.strict import AMBIGUOUS_BATCHES, merge_strictly
 from quotelake.plans.silver.upkeep import compact, expired_folders
 from quotelake.queries import all_queries
 from quotelake.schemas import COIN_CHANGE, QUOTE, ddl
 from quotelake.session import build_session
 from quotelake.sources.market_api import PAGES, PAUSE_SECONDS, HttpTransport
+from quotelake.sources.raw import MICRO_BATCH_BYTES
 from quotelake.streaming.ingest import follow_raw_pages
 
+# For each mode, how it merges and where it keeps the batches that it holds back.
+_MERGES = {"plain": merge_all, "strict": merge_strictly, "gated": merge_through_gate}
+_HELD_IN = {"strict": AMBIGUOUS_BATCHES, "gated": HELD_QUOTES}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, which gives the process a non-zero exit status."""
@@ -64,10 +71,16 @@ def _load(options: Namespace) -> None:
     _run_batch(options, lambda lake: options.locations)
 
 
+def _merge(options: Namespace) -> None:
+    """Merge typed quotes from Parquet files into the history."""
+    merge = _MERGES[options.mode]
+    _report(merge_files(_lake(options), options.locations, options.run_id, merge), options)
+
+
 def _follow(options: Namespace) -> None:
     """Load raw pages into the history as they land."""
     lake = _lake(options)
-    follow_raw_pages(lake, lake.bronze.watch(), options.every).awaitTermination()
+    follow_raw_pages(lake, lake.bronze.watch(options.max_bytes), options.every).awaitTermination()
 
 
 def _models(options: Namespace) -> None:
@@ -77,9 +90,8 @@ def _models(options: Namespace) -> None:
 
 def _backfill(options: Namespace) -> None:
     """Replace the batches of a range of days from the raw layer."""
-    lake, days = _lake(options), (options.first_day, options.last_day)
-    folders = None if options.all_folders else lake.bronze.folders_between(*days)
-    backfill(lake, lake.bronze.read(folders), *days)
+    lake = _lake(options)
+    backfill(lake, lake.bronze.read(), options.first_day, options.last_day)
 
 
 def _apply_changes(options: Namespace) -> None:
@@ -145,10 +157,16 @@ def _lake(options: Namespace) -> Lake:
 def _run_batch(options: Namespace, extract: Callable[[Lake], list[str]]) -> None:
     lake = _lake(options)
     journal = Journal(lake, options.run_id, options.retry_delay)
-    summary = run_batch(lake, journal, lambda: extract(lake), options.target, options.build_models)
+    stages = options.target, options.build_models, _MERGES[options.mode]
+    _report(run_batch(lake, journal, lambda: extract(lake), *stages), options)
+
+
+def _report(summary: RunSummary, options: Namespace) -> None:
     print(json.dumps(summary._asdict()))
     if summary.rejected_files:
         raise SystemExit(f"some raw files were not loaded: see {REJECTED_FILES.name}")
+    if summary.held_batches:
+        raise SystemExit(f"some batches were not merged: see {_HELD_IN[options.mode].name}")
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -159,7 +177,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    on_lake, builds, runs, answers = (ArgumentParser(add_help=False) for _ in range(4))
+    on_lake, builds, merges, retries, answers = (ArgumentParser(add_help=False) for _ in range(5))
     on_lake.add_argument("lake", help="the lake's root folder")
     builds.add_argument("--target", default=DEFAULT_TARGET, help="such as dev or prod")
     builds.add_argument(
@@ -170,8 +188,14 @@ def _parser() -> ArgumentParser:
         default=refresh_models,
         help="rebuild the gold tables from all days, not only from the changed ones",
     )
-    runs.add_argument("--run-id", required=True, help="give the same id again to resume a run")
-    runs.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
+    merges.add_argument("--run-id", required=True, help="give the same id again to resume a run")
+    merges.add_argument(
+        "--mode",
+        choices=_MERGES,
+        default="plain",
+        help="strict holds back ambiguous batches, and gated those with too many bad quotes",
+    )
+    retries.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
     answers.add_argument("--output", help="a new folder for the result, in place of a preview")
 
     parser = ArgumentParser(prog="quotelake", description=__doc__)
@@ -185,20 +209,23 @@ def _parser() -> ArgumentParser:
     add("check-storage", _check_storage).add_argument("location", help="an empty folder")
     add("setup", _setup, on_lake).add_argument("--quotes", help="Parquet files to start from")
 
-    fetch = add("fetch", _fetch, on_lake, runs, builds)
+    fetch = add("fetch", _fetch, on_lake, merges, retries, builds)
     fetch.add_argument("url", help="the markets endpoint")
     fetch.add_argument("--source", default="markets_top", help="the name of the fetched list")
     fetch.add_argument("--pages", type=int, default=len(PAGES), help="how many make up a batch")
     fetch.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds after a page")
 
-    add("load", _load, on_lake, runs, builds).add_argument("locations", nargs="+")
-    add("follow", _follow, on_lake).add_argument("--every", help="keep running, as in '1 minute'")
+    add("load", _load, on_lake, merges, retries, builds).add_argument("locations", nargs="+")
+    add("merge", _merge, on_lake, merges).add_argument("locations", nargs="+")
     add("models", _models, on_lake, builds)
 
+    follow = add("follow", _follow, on_lake)
+    follow.add_argument("--every", help="keep running, as in '1 minute'")
+    follow.add_argument("--max-bytes", type=int, default=MICRO_BATCH_BYTES, help="per micro-batch")
+
     redo = add("backfill", _backfill, on_lake)
     redo.add_argument("first_day", type=date.fromisoformat)
     redo.add_argument("last_day", type=date.fromisoformat)
-    redo.add_argument("--all-folders", action="store_true", help="also find misfiled batches")
 
     add("apply-changes", _apply_changes, on_lake).add_argument("feed")
     add("dedupe", _dedupe, on_lake)

@@ -13,47 +13,83 @@ from quotelake.plans.extract.landing import assess_runs, land_runs
 from quotelake.plans.gold.models import DAILY, run_models
 from quotelake.plans.silver.merge import merge_into_history
 from quotelake.sources.inputs import read_fetch_log, read_quotes
-from quotelake.sources.staging import read_staging_folder
+from quotelake.sources.scratch import releasing_stashes
+from quotelake.sources.staging import Staging, read_staging_folder
+
+# Merges staged quotes under a load name, and gives a row for each batch that it held back, if any.
+Merge = Callable[[Lake, DataFrame, str], DataFrame | None]
 
 
 class RunSummary(NamedTuple):
-    """How many raw files a run refused, which days it loaded, and which models it built."""
+    """What a run refused, which days it changed, and which models it built."""
 
     rejected_files: int
+    held_batches: int
     days: list[str]
     models: list[str]
 
 
+def merge_all(lake: Lake, staged: DataFrame, load: str | None = None) -> None:
+    """Merge every staged batch, letting the quote that was fetched last win."""
+    merge_into_history(lake.history, staged, load)
+
+
 def run_batch(
     lake: Lake,
     journal: Journal,
     extract: Callable[[], list[str]],
     target: str = DEFAULT_TARGET,
     build_models: Callable[[Lake, str], list[str]] = run_models,
+    merge: Merge = merge_all,
 ) -> RunSummary:
     """Take the raw folders that `extract` lands through staging and the history to gold.
 
     Each stage hands the next only the location of its output. Starting a run again continues after
-    its last finished stage. Its merge carries the run's id, so the history takes it exactly once.
-    With `refresh_models` as `build_models`, no stage reads a day that the batch does not touch.
+    its last finished stage, or after the extract if its load has been rolled back. Its merge
+    carries the run's id, so the history takes it exactly once. With `refresh_models` as
+    `build_models`, no stage reads a day that the batch does not touch.
     """
+    run_id, staging = journal.run_id, lake.new_staging()
+    undone = lake.history.times_undone(run_id)
+
+    def stage(name: str, work: Callable[[], Any]) -> Any:
+        with releasing_stashes():
+            return journal.run(f"{name}-{undone}" if undone else name, work)
+
     landed = journal.run("extract", extract)
-    staged = journal.run("transform", lambda: _transform(lake, landed, journal.run_id))
-    loaded = journal.run("load", lambda: _load(lake, staged["location"], journal.run_id))
-    models = journal.run("models", lambda: build_models(lake, target))
-    return RunSummary(staged["rejected_files"], loaded["days"], models)
+    staged = stage("transform", lambda: _transform(lake, landed, staging, run_id))
+    loaded = stage("load", lambda: _load(lake, staged["location"], merge, run_id))
+    staging.release()
+    models = stage("models", lambda: build_models(lake, target))
+    return RunSummary(staged["rejected_files"], loaded["held_batches"], loaded["days"], models)
 
 
-def _transform(lake: Lake, landed: Sequence[str], run_id: str) -> dict[str, Any]:
-    screening = screen_and_report(lake, lake.bronze.read(landed), run_id)
+def merge_files(
+    lake: Lake, locations: Sequence[str], load: str, merge: Merge = merge_all
+) -> RunSummary:
+    """The load stage alone, for quotes that some other job has typed and stored as Parquet."""
     staging = lake.new_staging()
+    staging.replace_from_files(locations)
+    with releasing_stashes():
+        loaded = _load(lake, staging.folder.url, merge, load)
+    staging.release()
+    return RunSummary(0, loaded["held_batches"], loaded["days"], [])
+
+
+def _transform(lake: Lake, landed: Sequence[str], staging: Staging, run_id: str) -> dict[str, Any]:
+    screening = screen_and_report(lake, lake.bronze.read(landed), run_id)
     staging.replace(last_delivered(screening.quotes))
-    return {"location": staging.location, "rejected_files": screening.rejected.count()}
+    return {"location": staging.folder.url, "rejected_files": screening.rejected.count()}
 
 
-def _load(lake: Lake, staged: str, run_id: str) -> dict[str, Any]:
-    days = merge_into_history(lake.history, read_staging_folder(lake.spark, staged), run_id)
-    return {"location": lake.history.folder.url, "days": days}
+def _load(lake: Lake, staged: str, merge: Merge, load: str) -> dict[str, Any]:
+    held = merge(lake, read_staging_folder(lake.spark, staged), load)
+    version = lake.history.version_of(load)
+    return {
+        "location": lake.history.folder.url,
+        "days": version.days_unlike(lake.history.version(version.number - 1)),
+        "held_batches": 0 if held is None else held.count(),
+    }
 
 
 def market_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quotelake.operators.joins import join_by_key
 from quotelake.plans.bronze.file_names import with_folder_date
 from quotelake.plans.bronze.pages import FILE, file_verdicts, parse_pages, sound_quotes
 from quotelake.sources.inputs import read_envelopes
-from quotelake.sources.scratch import stash
+from quotelake.sources.scratch import releasing_stashes, stash
 from quotelake.sources.versions import TableSpec
 
 REJECTED_FILES = TableSpec(
@@ -48,4 +48,6 @@ def bronze_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the envelopes as raw files, stage the quotes of the sound ones and read them back."""
     lake = sandbox(spark)
     locations = lake.bronze.land(with_folder_date(read_envelopes(spark, data_dir)), "import")
-    return lake.new_staging().replace(screen_and_report(lake, lake.bronze.read(locations)).quotes)
+    with releasing_stashes():
+        screening = screen_and_report(lake, lake.bronze.read(locations))
+        return lake.new_staging().replace(screening.quotes)

@@ -28,22 +28,29 @@ def batch_verdicts(staged: DataFrame, max_bad_percent: float = MAX_BAD_PERCENT)
     )
 
 
-def gated_load(
+def merge_through_gate(
     lake: Lake,
     staged: DataFrame,
     load: str | None = None,
     max_bad_percent: float = MAX_BAD_PERCENT,
 ) -> DataFrame:
-    """Merge the batches that pass, whole, and put the others in `audit.held_quotes`.
-
-    Returns the verdicts, each with the rows that the history now has for its batch.
-    """
-    verdicts = stash(batch_verdicts(staged, max_bad_percent))
-    held = verdicts.where(F.col("status") == "held").select("ingestion_ts")
+    """Merge the batches that pass, whole. Put the others in `audit.held_quotes`, and list them."""
+    verdicts = batch_verdicts(staged, max_bad_percent)
+    held = stash(verdicts.where(F.col("status") == "held").select("ingestion_ts"))
     lake.table(HELD_QUOTES).append(join_by_key(staged, held, ["ingestion_ts"], "left_semi"), load)
-    passed = join_by_key(staged, held, ["ingestion_ts"], "left_anti")
-    merge_into_history(lake.history, passed, load)
+    merge_into_history(lake.history, join_by_key(staged, held, ["ingestion_ts"], "left_anti"), load)
+    return held
 
+
+def gated_load(
+    lake: Lake,
+    staged: DataFrame,
+    load: str | None = None,
+    max_bad_percent: float = MAX_BAD_PERCENT,
+) -> DataFrame:
+    """Merge through the gate, and give each batch's verdict with its rows in the history now."""
+    merge_through_gate(lake, staged, load, max_bad_percent)
+    verdicts = stash(batch_verdicts(staged, max_bad_percent))
     stored = lake.history.read(lake.history.days_of(verdicts))
     sizes = stored.groupBy("ingestion_ts").agg(F.count("*").alias("history_rows"))
     return verdicts.join(sizes, "ingestion_ts", "left").fillna({"history_rows": 0})

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import ingestion_date
 from quotelake.lake import HISTORY, Lake, sandbox
-from quotelake.schemas import QUOTE
 from quotelake.sources.catalog import create_external_table, quote_text
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import read_input, read_quotes, read_staged_quotes
 from quotelake.sources.scratch import scratch_folder, stash
 from quotelake.sources.staging import STAGING_TABLE
-from quotelake.sources.tables import no_rows
 
 CHECK_SCHEMA = "test_schema"
 CHECK_TABLE = f"{CHECK_SCHEMA}.storage_check"
@@ -32,7 +30,10 @@ def create_silver_tables(
         lake.history.declare()
     else:
         lake.history.bulk_load(quotes, load="bulk-load")
-    lake.new_staging().replace(no_rows(lake.spark, QUOTE) if staged is None else staged)
+    if staged is None:
+        lake.new_staging().expose_nothing()
+    else:
+        lake.new_staging().replace(staged)
 
 
 def check_storage(spark: SparkSession, location: str, rows: DataFrame | None = None) -> DataFrame:

@@ -42,26 +42,22 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def temporary_child(self, prefix: str) -> "TemporaryFolder":
-        """Make a new, uniquely named subfolder, which is removed when the application ends."""
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._path())
+
+    def new_child(self, prefix: str) -> "TemporaryFolder":
+        """Make a new, uniquely named subfolder."""
         url = f"{self.url}/{prefix}-{uuid4().hex}"
         child = TemporaryFolder(url, self._file_system, self._path_of)
-        self._file_system.mkdirs(child._path())
-        self._file_system.deleteOnExit(child._path())
+        child.create()
         return child
 
-    def move_to(self, destination: "Folder") -> None:
-        """Move this folder of files, or finish an earlier such move. Nothing is overwritten.
-
-        An object store moves a folder file by file, and so can stop halfway.
-        """
-        if destination.exists():
-            for name in set(self.names()) - set(destination.names()):
-                (self / name).move_to(destination / name)
-            return
-        self._file_system.mkdirs(destination._path().getParent())
-        if not self._file_system.rename(self._path(), destination._path()):
-            raise OSError(f"could not move {self.url} to {destination.url}")
+    def temporary_child(self, prefix: str) -> "TemporaryFolder":
+        """Make a new subfolder that is removed when the application ends, at the latest."""
+        child = self.new_child(prefix)
+        self._file_system.deleteOnExit(child._path())
+        return child
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
@@ -82,7 +78,7 @@ class Folder:
         """
         final = (self / name)._path()
         draft = self._path_of(f"{self.url}.draft-{uuid4().hex}")
-        self._file_system.mkdirs(self._path())
+        self.create()
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -117,6 +113,6 @@ class TemporaryFolder(Folder):
     """A folder that this application made for itself. No other kind can be removed."""
 
     def remove(self) -> None:
-        """Remove the folder now, and not only when the application ends."""
+        """Remove the folder with all that is in it."""
         self._file_system.delete(self._path(), True)
         self._file_system.cancelDeleteOnExit(self._path())

@@ -1,8 +1,6 @@
 """The bronze layer: page envelopes as JSON files, in one folder per ingestion date."""
 
-import json
 from collections.abc import Sequence
-from datetime import date
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -25,39 +23,37 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 
-_LANDING_RECORD = "written.json"
+_WRITE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+# About the most bytes of files that a stream takes on at a time. A backlog is read in parts.
+MICRO_BATCH_BYTES = 16 << 30
 
 
 class RawStore:
-    """An append-only store laid out as `ingestion_date=<day>/landing=<name>/*.json`."""
+    """An append-only store laid out as `landing=<id>/ingestion_date=<day>/*.json.gz`.
+
+    Files that other loaders put into `ingestion_date=<day>` at the top belong to it as well.
+    """
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self.folder = folder
+        self._records = folder / "records"
 
     def land(self, envelopes: DataFrame, landing: str) -> list[str]:
         """Store envelopes under their `ingestion_date` and return the folders they are in.
 
-        All files are written aside first, and then moved in day by day. Landing under the same name
-        again writes nothing, and only finishes a move that was interrupted.
+        Files are written where they stay, as few for a day as its size allows. They count once the
+        landing's record names them, and landing under the same name again writes nothing.
         """
-        name = f"landing={quote(landing, safe='')}"
-        incoming = self.folder / "_incoming" / name
-        if not (incoming / _LANDING_RECORD).exists():
-            attempt = uuid4().hex
-            envelopes.write.partitionBy("ingestion_date").json((incoming / attempt).url)
-            days = (incoming / attempt).names(prefix="ingestion_date=")
-            incoming.create_text(_LANDING_RECORD, json.dumps({"attempt": attempt, "days": days}))
-
-        written = json.loads(incoming.read_text(_LANDING_RECORD))
-        for day in written["days"]:
-            (incoming / written["attempt"] / day).move_to(self.folder / day / name)
-        return [(self.folder / day / name).url for day in written["days"]]
-
-    def folders_between(self, first_day: date, last_day: date) -> list[str]:
-        """The folders of a range of days, both ends included."""
-        first, last = f"ingestion_date={first_day}", f"ingestion_date={last_day}"
-        return [(self.folder / day).url for day in self.folder.names() if first <= day <= last]
+        record = f"run-{quote(landing, safe='')}.txt"
+        if not (self._records / record).exists():
+            attempt = f"landing={uuid4().hex}"
+            writer = envelopes.hint("rebalance", "ingestion_date").write.options(**_WRITE_OPTIONS)
+            writer.partitionBy("ingestion_date").json((self.folder / attempt).url)
+            self._records.create_text(record, attempt)
+        landed = self.folder / self._records.read_text(record)
+        return [(landed / day).url for day in landed.names(prefix="ingestion_date=")]
 
     def read(self, locations: Sequence[str] | None = None) -> DataFrame:
         """Read the envelopes in some files or folders, by default the whole store.
@@ -66,16 +62,26 @@ class RawStore:
         neither gives an envelope with nothing but its file's name, which the loader then reports.
         """
         if locations is None:
-            locations = [self.folder.url] if self.folder.exists() else []
+            locations = self._all_folders()
         if not locations:
             return no_rows(self.spark, STORED_ENVELOPE)
         reader = self.spark.read.schema(ddl(STORED_ENVELOPE)).options(**_READ_OPTIONS)
         return _with_file_key(reader.json(list(locations)))
 
-    def watch(self) -> DataFrame:
-        """Stream the envelopes of the store, present and future."""
-        reader = self.spark.readStream.schema(ddl(STORED_ENVELOPE)).options(**_READ_OPTIONS)
-        return _with_file_key(reader.json(f"{self.folder.url}/ingestion_date=*"))
+    def watch(self, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+        """Stream the envelopes of the store, present and future.
+
+        A landing that stopped before its record shows too, and so may deliver envelopes twice.
+        """
+        reader = self.spark.readStream.schema(ddl(STORED_ENVELOPE))
+        reader = reader.options(**_READ_OPTIONS, maxBytesPerTrigger=max_bytes)
+        return _with_file_key(reader.json(f"{self.folder.url}/*=*"))
+
+    def _all_folders(self) -> list[str]:
+        names = self.folder.names(prefix="ingestion_date=")
+        if self._records.exists():
+            names += [name for (name,) in self.spark.read.text(self._records.url).collect()]
+        return [(self.folder / name).url for name in names]
 
 
 def _with_file_key(envelopes: DataFrame) -> DataFrame:

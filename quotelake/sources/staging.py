@@ -1,30 +1,79 @@
 """The staging table: the typed quotes of one load, waiting to be merged."""
 
-from uuid import uuid4
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.schemas import QUOTE, ddl
 from quotelake.sources.catalog import point_table_at
-from quotelake.sources.files import Folder
+from quotelake.sources.files import Folder, TemporaryFolder
+from quotelake.sources.scratch import is_scratch
 
 STAGING_TABLE = "silver.stg_coins_markets"
 
+# A smaller count of nanoseconds is before 1974, and so must really be of a coarser unit.
+_LEAST_NANOSECONDS = 10**17
+
 
 class Staging:
-    """A new Parquet folder that belongs to one run and holds only that run's latest load."""
+    """A Parquet folder that belongs to one run and holds only that run's latest load."""
 
     def __init__(self, spark: SparkSession, parent: Folder):
         self.spark = spark
-        self.location = (parent / uuid4().hex).url
+        self.folder: TemporaryFolder | None = None
+        self._parent = parent
 
     def replace(self, quotes: DataFrame) -> DataFrame:
-        """Overwrite the folder, expose it as the external staging table and read that."""
-        quotes.select(*QUOTE).write.mode("overwrite").parquet(self.location)
-        point_table_at(self.spark, STAGING_TABLE, QUOTE, self.location)
-        return self.spark.table(STAGING_TABLE)
+        """Overwrite the folder, expose it as the external staging table and read it."""
+        self.folder = self.folder or self._parent.new_child("load")
+        quotes.select(*QUOTE).write.mode("overwrite").parquet(self.folder.url)
+        self._expose(self.folder.url)
+        return read_staging_folder(self.spark, self.folder.url)
+
+    def replace_from_files(self, locations: Sequence[str]) -> DataFrame:
+        """Stage Parquet files from any writer, such as pandas with its times in nanoseconds.
+
+        Spark reads those only under a setting of the session, so this takes a session of its own.
+        Times are cut to microseconds and NaN becomes null. Each location has a single schema.
+        """
+        reader = self.spark.newSession()
+        reader.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        reader.conf.set("spark.sql.session.timeZone", "UTC")
+        typed = (_as_quotes(reader.read.parquet(location)) for location in locations)
+        return self.replace(reduce(DataFrame.union, typed))
+
+    def release(self) -> None:
+        """Remove the folder, if this object made one. A table that showed it is empty then."""
+        if self.folder is None:
+            return
+        unique_name = self.folder.url.rpartition("/")[2]
+        if any(unique_name in file for file in self.spark.table(STAGING_TABLE).inputFiles()):
+            self.expose_nothing()
+        self.folder.remove()
+        self.folder = None
+
+    def expose_nothing(self) -> None:
+        """Make the staging table an empty one."""
+        (self._parent / "empty").create()
+        self._expose((self._parent / "empty").url)
+
+    def _expose(self, location: str) -> None:
+        point_table_at(self.spark, STAGING_TABLE, QUOTE, location, lasting=not is_scratch(location))
 
 
 def read_staging_folder(spark: SparkSession, location: str) -> DataFrame:
     """Read one run's staged quotes, wherever the staging table's name points by now."""
     return spark.read.schema(ddl(QUOTE)).parquet(location)
+
+
+def _as_quotes(rows: DataFrame) -> DataFrame:
+    if dict(rows.dtypes)["ingestion_ts"] == "bigint":
+        is_coarser = F.col("ingestion_ts") < _LEAST_NANOSECONDS
+        time = F.when(is_coarser, F.raise_error("ingestion_ts is not in nanoseconds throughout"))
+        time = time.otherwise(F.timestamp_micros(F.expr("ingestion_ts div 1000")))
+        rows = rows.withColumn("ingestion_ts", time)
+    typed = rows.select(*(F.col(name).cast(data_type) for name, data_type in QUOTE.items()))
+    measures = (name for name, data_type in QUOTE.items() if data_type == "double")
+    return typed.withColumns({name: F.nanvl(name, F.lit(None)) for name in measures})

@@ -7,8 +7,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from quotelake.session import run_together
 from quotelake.sources.files import Folder
-from quotelake.sources.scratch import scratch_folder, stash
+from quotelake.sources.scratch import releasing_stashes, scratch_folder, stash
 
 
 @pytest.mark.parametrize("has_hard_links", [True, False])
@@ -23,13 +24,16 @@ def test_one_of_many_writers_creates_a_record(spark, tmp_path, monkeypatch, has_
     assert folder.names() == ["1"]
 
 
-def test_a_move_that_stopped_halfway_is_finished(spark, tmp_path):
-    for path in ("from/left", "to/moved"):
-        (tmp_path / path).parent.mkdir()
-        (tmp_path / path).touch()
-    root = Folder.at(spark, str(tmp_path))
-    (root / "from").move_to(root / "to")
-    assert (root / "to").names() == ["left", "moved"]
+def test_a_block_removes_its_stashes_but_for_those_that_it_keeps(spark):
+    def is_stored(rows):
+        return all(Folder.at(spark, file).exists() for file in rows.inputFiles())
+
+    with releasing_stashes():
+        with releasing_stashes() as keep:
+            [passing] = run_together(spark, lambda: stash(spark.range(5)))
+            kept = keep(passing.where("id > 2"))
+        assert not is_stored(passing) and kept.count() == 2
+    assert not is_stored(kept)
 
 
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """The raw store keeps every payload exactly, and only ever adds files."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
@@ -21,25 +22,25 @@ def test_payloads_come_back_unchanged(lake):
     assert [n for n, data in enumerate(payloads) if stored.get(str(n), "lost") != data] == []
 
 
-def test_landing_again_adds_only_the_missing_days(lake, monkeypatch):
+def test_a_landing_counts_whole_and_once(lake, monkeypatch):
     first, second = envelope("a", at(0), "[1]"), envelope("b", at(1), "[2]")
-    move_to = Folder.move_to
-
-    def move_and_crash(folder, destination):
-        move_to(folder, destination)
-        raise OSError("made-up crash")
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(Folder, "move_to", move_and_crash)
+        patch.setattr(Folder, "create_text", Mock(side_effect=OSError("made-up crash")))
         land(lake, "scheduled:1+0", first, second)
-    assert lake.bronze.read().count() == 1
+    assert lake.bronze.read().isEmpty()
 
-    assert len(land(lake, "scheduled:1+0", first, second)) == 2
+    landed = land(lake, "scheduled:1+0", first, second)
+    assert len(landed) == 2 and land(lake, "scheduled:1+0", first, second) == landed
     land(lake, "other", envelope("c", at(0), "[3]"))
     assert_same_rows(lake.bronze.read().select("file_key"), [("a",), ("b",), ("c",)])
 
-    second_day = lake.bronze.folders_between(at(1).date(), at(5).date())
-    assert_same_rows(lake.bronze.read(second_day).select("file_key"), [("b",)])
+
+def test_a_small_day_is_one_compressed_file_at_200_partitions(spark, lake, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    rows = envelopes(spark, *(envelope(str(number), at(number % 3), "[]") for number in range(600)))
+    landed = lake.bronze.land(with_folder_date(rows).repartition(200), "run")
+    files = lake.bronze.read(landed).inputFiles()
+    assert len(files) == 3 and all(file.endswith(".json.gz") for file in files)
 
 
 def test_a_file_with_one_array_of_envelopes_is_named_after_itself(lake, tmp_path):

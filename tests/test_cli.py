@@ -1,11 +1,13 @@
 """A lake's life as run from the command line. The raw file and the source are made up."""
 
 import json
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from quotelake import cli
-from tests.builders import at, change, changes, coin, day_name, page, quote, write_history
+from tests.builders import at, change, changes, coin, day_name, page, prices, quote, write_history
 from tests.comparison import assert_same_rows
 
 
@@ -20,6 +22,12 @@ def run(lake, capsys):
     return run
 
 
+def write_raw_file(folder, *coins):
+    envelope = {"page_number": 1, "ingestion_ts": at(0).isoformat(), "data": page(*coins)}
+    (folder / "raw.json").write_text(json.dumps([envelope]))
+    return folder / "raw.json"
+
+
 def test_set_up_load_change_and_restore(spark, tmp_path, run):
     def latest_prices(output):
         question = "SELECT coin_id, current_price FROM coins_latest"
@@ -63,6 +71,50 @@ def test_a_fetched_batch_can_be_loaded_again_from_the_raw_layer(lake, run, monke
         assert lake.history.read().collect() == [fetched]
 
 
+def test_a_backfill_keeps_a_correction_that_lies_in_another_days_folder(lake, tmp_path, run):
+    for day, price in enumerate([1.0, 2.0]):
+        folder = tmp_path / "lake" / "bronze" / "coins_markets" / f"ingestion_date={day_name(day)}"
+        folder.mkdir(parents=True)
+        write_raw_file(folder, coin("a", price))
+    run("backfill", day_name(0), day_name(0))
+    assert_same_rows(prices(lake.history.read()), [("a", at(0), 2.0)])
+
+
+def test_a_run_that_was_rolled_back_loads_again_and_leaves_no_staging(spark, lake, tmp_path, run):
+    load = ["load", write_raw_file(tmp_path, coin(None)), "--run-id", "1", "--retry-delay", 0]
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    run(*load)
+    run("restore", 0)
+    run("models")
+    for _ in range(2):
+        run(*load)
+        assert lake.history.read().count() == spark.table("dev_gold.coins_daily").count() == 1
+    assert spark.table("silver.stg_coins_markets").isEmpty()
+    assert [path.name for path in (tmp_path / "lake" / "staging").rglob("*")] == ["empty"]
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
+
+
+def test_a_file_from_pandas_is_merged_to_the_microsecond(lake, tmp_path, run):
+    # In the session's zone, this hour does not exist.
+    time = at(7, hours=2.5, microseconds=123_456)
+    staged = pd.DataFrame([quote("a", time, 2.0), quote(None, time, None)])
+    staged.astype({"ingestion_ts": "datetime64[ns]"}).to_parquet(tmp_path / "staged.parquet")
+    for _ in range(2):
+        [summary] = run("merge", tmp_path / "staged.parquet", "--run-id", "1")
+        assert json.loads(summary)["days"] == [day_name(7)]
+    assert_same_rows(prices(lake.history.read()), [("a", time, 2.0), (None, time, None)])
+
+
+def test_strict_and_gated_loads_fail_the_command_if_they_hold_a_batch(lake, tmp_path, run):
+    write_history(tmp_path, [quote("a", at(1), 1.0), quote("a", at(1), 2.0)])
+    run("merge", tmp_path / "coins_markets.parquet", "--run-id", "1", "--mode", "gated")
+    with pytest.raises(SystemExit, match="audit.ambiguous_batches"):
+        run("merge", tmp_path / "coins_markets.parquet", "--run-id", "2", "--mode", "strict")
+    with pytest.raises(SystemExit, match="audit.held_quotes"):
+        run("load", write_raw_file(tmp_path, coin("b", 0)), "--run-id", "3", "--mode", "gated")
+    assert_same_rows(prices(lake.history.read()), [("a", at(1), 2.0)])
+
+
 def test_a_rejected_file_fails_the_command(tmp_path, run):
     (tmp_path / "raw.json").write_text("made-up damage")
     with pytest.raises(SystemExit, match="audit.rejected_files"):
