@@ -47,7 +47,8 @@ def follow_alerts(lake: Lake, quotes: DataFrame, every: str | None = None) -> St
     """Append arriving quotes to a log, and redo each coin's alerts from its earliest arrival on.
 
     A late quote can cancel or shift all later alerts of its coin, but no earlier one. The first of
-    those later rows tells which anchor to resume from, so no earlier day is ever read.
+    those later rows tells which anchor to resume from, so no earlier day is ever read. Only the
+    days whose anchors come out differently are rewritten.
     """
     log, anchors = lake.table(ALERT_QUOTES), lake.table(PRICE_ANCHORS)
 
@@ -70,8 +71,7 @@ def _redo_anchors(
 ) -> None:
     time = F.col("ingestion_ts")
     is_affected = (time >= F.col("since")).eqNullSafe(True)
-    stored = join_by_key(anchors.read(days), arrivals, ["coin_id"], "left")
-    standing, outdated = stored.where(~is_affected).drop("since"), stored.where(is_affected)
+    outdated = join_by_key(anchors.read(days), arrivals, ["coin_id"]).where(is_affected)
 
     resumed = outdated.groupBy("coin_id").agg(
         time_literal(START_OF_TIME).alias("ingestion_ts"),
@@ -86,7 +86,16 @@ def _redo_anchors(
         in_force = points.groupBy("coin_id").agg(
             time_literal(END_OF_TIME), F.lit(None), F.max_by("price", time)
         )
-        anchors.rewrite(days, lambda _: standing.union(moves).union(in_force), load)
+        old, new = outdated.drop("since"), moves.union(in_force).toDF(*PRICE_ANCHORS.columns)
+        in_only_one = old.union(new).groupBy(old.columns).count().where(F.col("count") == 1)
+        changed = anchors.days_of(in_only_one)
+        on_changed_day = time.cast("date").cast("string").isin(changed)
+
+        def redone(rows: DataFrame) -> DataFrame:
+            standing = join_by_key(rows, arrivals, ["coin_id"], "left").where(~is_affected)
+            return standing.drop("since").union(new.where(on_changed_day))
+
+        anchors.rewrite(changed, redone, load)
 
 
 def read_alerts(lake: Lake) -> DataFrame:

@@ -1,23 +1,27 @@
 """The daily and newest-quote tables, kept current from a stream of quotes."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake, sandbox
 from quotelake.operators.groups import greatest_per_key
-from quotelake.plans.gold.models import DAILY, LATEST, newest_quotes
+from quotelake.plans.gold.models import DAILY, LATEST
 from quotelake.plans.gold.rollup import combine_partials, daily_partials
-from quotelake.schemas import COIN_DAY
+from quotelake.schemas import COIN_DAY, QUOTE, QUOTE_PRECEDENCE
 from quotelake.sources.inputs import read_quotes
-from quotelake.streaming.runner import fold_into, replay, start
+from quotelake.sources.versions import TableSpec
+from quotelake.streaming.runner import fold_into, replay, require_same_stream, start
 
 _RUNNING_SUMS = {"row_count": "bigint", "priced_rows": "bigint", "price_sum": "double"}
 
-LIVE_DAILY = replace(DAILY, name="live.coins_daily", columns={**DAILY.columns, **_RUNNING_SUMS})
-LIVE_LATEST = replace(LATEST, name="live.coins_latest")
+LIVE_DAILY = TableSpec("live.coins_daily", {**DAILY.columns, **_RUNNING_SUMS}, DAILY.day_of)
+
+# Stored by a hash of the coin. The page is kept because it settles ties with later arrivals.
+LIVE_LATEST = TableSpec(
+    "live.coins_latest", {**QUOTE, "bucket": "int"}, day_of="bucket", day_column="bucket"
+)
+LATEST_BUCKETS = 16
 
 
 def follow_daily(lake: Lake, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -27,27 +31,23 @@ def follow_daily(lake: Lake, quotes: DataFrame, every: str | None = None) -> Str
         return combine_partials(partials, *COIN_DAY)
 
     def apply(batch: DataFrame, load: str) -> None:
+        require_same_stream(lake.table(LIVE_DAILY), load)
         fold_into(lake.table(LIVE_DAILY), daily_partials(batch), combine, load)
 
     return start(lake, "daily", quotes, apply, every)
 
 
 def follow_latest(lake: Lake, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert each coin's newest quote. Spark's state store keeps one row per coin for it.
+    """Upsert each coin's newest quote, rewriting only the buckets of the coins that arrive."""
 
-    Reading a micro-batch is what saves its state, so it is read exactly once: through a union in
-    place of a join, and also when it is replayed, which the upsert does not mind.
-    """
+    def newest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, ["coin_id"], ["ingestion_ts", *QUOTE_PRECEDENCE])
 
-    def apply(changed: DataFrame, _load: str) -> None:
-        def upserted(stored: DataFrame) -> DataFrame:
-            marked = changed.withColumn("is_new", F.lit(True))
-            both = stored.unionByName(marked, allowMissingColumns=True)
-            return greatest_per_key(both, ["coin_id"], ["is_new"])
-
-        lake.table(LIVE_LATEST).rewrite(None, upserted)
+    def apply(batch: DataFrame, load: str) -> None:
+        bucket = F.pmod(F.hash("coin_id"), LATEST_BUCKETS)
+        fold_into(lake.table(LIVE_LATEST), newest(batch).withColumn("bucket", bucket), newest, load)
 
-    return start(lake, "latest", newest_quotes(quotes), apply, every)
+    return start(lake, "latest", quotes.select(*QUOTE), apply, every)
 
 
 def stream_coins_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def stream_coins_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history as a stream, and read the newest-quote table."""
     lake = sandbox(spark)
     replay(lake, read_quotes(spark, data_dir), follow_latest)
-    return lake.table(LIVE_LATEST).read()
+    return lake.table(LIVE_LATEST).read().select(*LATEST.columns)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake, sandbox
 from quotelake.operators.groups import greatest_per_key
+from quotelake.operators.joins import join_by_key
 from quotelake.plans.bronze.file_names import with_folder_date
 from quotelake.plans.bronze.pages import DELIVERY_ORDER, parse_pages, sound_quotes
 from quotelake.plans.bronze.quarantine import QUARANTINE, refused_pages
@@ -13,6 +14,7 @@ from quotelake.plans.silver.merge import merge_into_history
 from quotelake.schemas import COIN, QUOTE, QUOTE_KEY
 from quotelake.sources.inputs import read_envelopes, read_quotes
 from quotelake.sources.scratch import cached
+from quotelake.sources.tables import Table
 from quotelake.sources.versions import TableSpec
 from quotelake.streaming.runner import deliveries, start
 
@@ -28,6 +30,7 @@ QUOTE_ORIGINS = TableSpec(
         "position": "int",
     },
     day_of="ingestion_ts",
+    appendable=True,
 )
 
 
@@ -44,7 +47,7 @@ def follow_raw_pages(lake: Lake, envelopes: DataFrame, every: str | None = None)
             refused = refused_pages(pages.where(~is_sound)).unionByName(
                 _without_id(quotes.where(~has_id))
             )
-            lake.table(QUARANTINE).append(refused, load)
+            _quarantine_once(lake.table(QUARANTINE), refused, load)
             _load_unless_outranked(lake, quotes.where(has_id), load)
 
     return start(lake, "ingest", envelopes, apply, every)
@@ -61,18 +64,27 @@ def _without_id(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _quarantine_once(quarantine: Table, refused: DataFrame, load: str) -> None:
+    """Leave out what is there already, from a page that came twice or an earlier checkpoint."""
+    if not refused.isEmpty():
+        item = ["file_key", "page_number", "position", "reason"]
+        quarantine.append(join_by_key(refused, quarantine.read().select(item), item, "anti"), load)
+
+
 def _load_unless_outranked(lake: Lake, quotes: DataFrame, load: str) -> None:
-    """Record the best origin of each key first, then merge the quotes that turned out to be it.
+    """Append the origins of the quotes that outrank all earlier ones, then merge those quotes.
 
     A quote wins a tie with its own record, which it meets when a crash came between the two steps.
     """
     origins = lake.table(QUOTE_ORIGINS)
-    days = origins.days_of(quotes)
+    batches = quotes.select("ingestion_ts").distinct()
+    recorded = join_by_key(origins.read(origins.days_of(quotes)), batches, ["ingestion_ts"], "semi")
     arrived = quotes.withColumn("is_new", F.lit(True))
-    rivals = arrived.unionByName(origins.read(days), allowMissingColumns=True)
-    with cached(greatest_per_key(rivals, QUOTE_KEY, [*DELIVERY_ORDER, "is_new"])) as winners:
-        origins.rewrite(days, lambda _: winners, load)
-        merge_into_history(lake.history, winners.where("is_new").select(*QUOTE), load)
+    rivals = arrived.unionByName(recorded, allowMissingColumns=True)
+    best = greatest_per_key(rivals, QUOTE_KEY, [*DELIVERY_ORDER, "is_new"])
+    with cached(best.where("is_new")) as winners:
+        origins.append(winners, load)
+        merge_into_history(lake.history, winners.select(*QUOTE), load)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a streaming job, and replaying a stored table through one."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake
-from quotelake.sources.scratch import cached, scratch_folder
+from quotelake.sources.raw import MICRO_BATCH_BYTES
+from quotelake.sources.scratch import cached, releasing_stashes, scratch_folder
 from quotelake.sources.tables import Table
 
 # Given the lake and the arriving rows, starts the query that processes what has arrived so far.
@@ -24,18 +26,35 @@ def start(
     """Call `apply` with each micro-batch and a load name that a replay of it gets again.
 
     With an interval such as `every="1 minute"` the query keeps running. Otherwise it stops once it
-    has caught up. Either way it resumes from the checkpoint that the lake keeps under `name`.
+    has caught up. Either way it resumes from the checkpoint that the lake keeps under `name`. A new
+    checkpoint numbers its micro-batches from 0 again, so the load name also holds the query's id.
     """
+    checkpoint = lake.root / "checkpoints" / name
+
+    def apply_as_load(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        with releasing_stashes():
+            apply(batch, f"{name}-{query_id}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        arrivals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
-        .option("checkpointLocation", (lake.root / "checkpoints" / name).url)
+        arrivals.writeStream.foreachBatch(apply_as_load)
+        .option("checkpointLocation", checkpoint.url)
         .trigger(**trigger)
         .start()
     )
 
 
+def require_same_stream(table: Table, load: str) -> None:
+    """Refuse to add to rows that this stream did not leave, because it may bring them again."""
+    version = table.version()
+    if version.writes and (version.load or "").rpartition("-")[0] != load.rpartition("-")[0]:
+        raise RuntimeError(
+            f"{table.spec.name} was filled under another checkpoint, so rows could count twice:"
+            " bring that checkpoint back, or restore version 0 of the table to rebuild it"
+        )
+
+
 def fold_into(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
 ) -> None:
@@ -51,9 +70,10 @@ def deliveries(rows: DataFrame, count: int = 2) -> list[DataFrame]:
     return [rows.where(share == number) for number in range(count)]
 
 
-def replay(lake: Lake, rows: DataFrame, job: Job) -> None:
+def replay(lake: Lake, rows: DataFrame, job: Job, max_bytes: int = MICRO_BATCH_BYTES) -> None:
     """Deliver stored rows to a job as arriving files, restarting the job for each delivery."""
     inbox = scratch_folder(lake.spark, "inbox")
+    reader = lake.spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", max_bytes)
     for delivery in deliveries(rows):
         delivery.write.mode("append").parquet(inbox)
-        job(lake, lake.spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        job(lake, reader.parquet(inbox)).awaitTermination()

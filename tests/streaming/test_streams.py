@@ -1,6 +1,7 @@
 """Late, repeated and disordered rows, through jobs that crash before they note their progress."""
 
 import itertools
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,10 @@ from quotelake.sources.tables import Table
 from quotelake.streaming.alerts import PRICE_ANCHORS, follow_alerts, read_alerts
 from quotelake.streaming.candles import HOURLY_CANDLES, follow_candles
 from quotelake.streaming.gold import LIVE_DAILY, LIVE_LATEST, follow_daily, follow_latest
-from quotelake.streaming.ingest import follow_raw_pages
+from quotelake.streaming.ingest import QUOTE_ORIGINS, follow_raw_pages
 from quotelake.streaming.outages import OUTAGES, follow_outages
 from quotelake.streaming.replica import follow_changes, read_replica
+from quotelake.streaming.runner import replay
 from tests.builders import (
     at,
     change,
@@ -148,3 +150,75 @@ def test_a_correction_survives_the_late_arrival_of_the_original(spark, lake, del
     assert_same_rows(prices(lake.history.read()), [("a", at(0), 2.0), ("b", at(0), 1.0)])
     quarantined = lake.table(QUARANTINE).read().select("file_key", "position", "reason")
     assert_same_rows(quarantined, [("2", 2, "null_id"), ("1", 0, "bad_json")])
+
+
+@pytest.fixture
+def without_checkpoints(spark, tmp_path):
+    """Copy the lake's tables to a new root, and run a job there over the inbox and further rows."""
+
+    def resume(job, rows):
+        shutil.copytree(tmp_path / "lake" / "tables", tmp_path / "moved" / "tables")
+        moved, inbox = Lake(spark, str(tmp_path / "moved")), str(tmp_path / "inbox")
+        rows.write.mode("append").parquet(inbox)
+        job(moved, spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        return moved
+
+    return resume
+
+
+def test_a_new_checkpoint_loses_no_change(spark, deliver, without_checkpoints):
+    deliver(follow_changes, changes(spark, change(1, "I", quote("a", at(0)))))
+    moved = without_checkpoints(follow_changes, changes(spark, change(2, "I", quote("b", at(0)))))
+    assert_same_rows(read_replica(moved).select("coin_id"), [("a",), ("b",)])
+
+
+def test_a_new_checkpoint_doubles_no_quote_and_no_refusal(spark, deliver, without_checkpoints):
+    old, new = (envelope(name, at(0), page(coin(name), coin(None))) for name in "ab")
+    deliver(follow_raw_pages, envelopes(spark, old))
+    moved = without_checkpoints(follow_raw_pages, envelopes(spark, new))
+    assert moved.history.read().count() == moved.table(QUARANTINE).read().count() == 2
+
+
+def test_sums_refuse_a_new_checkpoint(spark, deliver, without_checkpoints):
+    deliver(follow_daily, quotes(spark, quote("a", at(0))))
+    with pytest.raises(StreamingQueryException, match="could count twice"):
+        without_checkpoints(follow_daily, quotes(spark, quote("b", at(0))))
+
+
+def test_one_new_quote_rewrites_one_bucket_of_the_newest(spark, lake, deliver):
+    deliver(follow_latest, quotes(spark, *(quote(str(number), at(0)) for number in range(100))))
+    deliver(follow_latest, quotes(spark, quote("7", at(1))))
+    latest = lake.table(LIVE_LATEST)
+    assert len(latest.days()) > 10 and len(latest.version().days_unlike(latest.version(1))) == 1
+    assert spark.table(LIVE_LATEST.name).count() == 100
+
+
+def test_a_new_batch_rewrites_neither_origins_nor_history(spark, lake, deliver):
+    def files():
+        return {*lake.history.read().inputFiles(), *lake.table(QUOTE_ORIGINS).read().inputFiles()}
+
+    deliver(follow_raw_pages, envelopes(spark, envelope("1", at(0), page(coin("a")))))
+    before = files()
+    deliver(follow_raw_pages, envelopes(spark, envelope("2", at(0.5), page(coin("a")))))
+    assert before < files()
+
+
+def test_a_late_quote_rewrites_only_the_days_whose_alerts_change(spark, lake, deliver):
+    deliver(follow_alerts, quotes(spark, *(quote("a", at(day), 2.0**day) for day in range(6))))
+    deliver(follow_alerts, quotes(spark, quote("a", at(1.5), 3.0)))
+    anchors = lake.table(PRICE_ANCHORS)
+    assert anchors.version().days_unlike(anchors.version(1)) == [day_name(1), day_name(2)]
+    assert read_alerts(lake).count() == 6
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(follow_daily, LIVE_DAILY), (follow_latest, LIVE_LATEST), (follow_alerts, PRICE_ANCHORS)],
+)
+def test_small_micro_batches_give_the_same_table(spark, lake, tmp_path, job, table):
+    rows = quotes(spark, *(quote("ab"[n % 2], at(n / 10), 9.0 + n % 5) for n in range(30)))
+    in_parts = Lake(spark, str(tmp_path / "in parts"))
+    replay(lake, rows, job)
+    replay(in_parts, rows.repartition(2), job, max_bytes=1)
+    assert in_parts.table(table).version().number > lake.table(table).version().number
+    assert_same_rows(in_parts.table(table).read(), lake.table(table).read())
