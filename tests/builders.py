@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,9 +28,14 @@ def at(day: float = 0, **offset: float) -> datetime:
     return START + timedelta(days=day, **offset)
 
 
+def on(day: int) -> date:
+    """The date of `at(day)`."""
+    return at(day).date()
+
+
 def day_name(day: int) -> str:
     """The name under which a table stores the rows of `at(day)`."""
-    return at(day).date().isoformat()
+    return on(day).isoformat()
 
 
 def quote(coin_id: str | None, time: datetime, price: float | None = 1.0, **others) -> dict:
@@ -124,5 +129,11 @@ def prices(rows: DataFrame) -> DataFrame:
 
 def write_history(folder: Path, rows: Iterable[dict]) -> str:
     """Store `quote` rows as the input history, and return the folder to give to a query."""
-    pq.write_table(arrow_table(schemas.QUOTE, rows), folder / "coins_markets.parquet")
+    return write_inputs(folder, coins_markets=rows)
+
+
+def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
+    """Store rows as input tables, and return the folder to give to a query."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), folder / f"{name}.parquet")
     return str(folder)

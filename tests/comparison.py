@@ -2,12 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.sources.inputs import INPUT_TABLES
 
@@ -39,6 +39,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plans of all that a block runs, writes included, once it ends."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        last = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+        return 0 if last.isEmpty() else last.head().executionId() + 1
+
+    first = next_execution()
+    yield plans
+    executions = map(store.execution, range(first, next_execution()))
+    # Spark forgets the plan of an execution if a job that it cancelled ends after it.
+    described = (found.get().physicalPlanDescription() for found in executions if found.isDefined())
+    plans += filter(None, described)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

@@ -10,8 +10,9 @@ from quotelake.expected import expected_sql, has_expected_sql
 from quotelake.plans.gold.models import run_models
 from quotelake.queries import all_queries
 from quotelake.sources.inputs import INPUT_TABLES
+from quotelake.sources.scratch import stash
 from tests.builders import arrow_table
-from tests.comparison import assert_matches_sql, plan_of
+from tests.comparison import assert_matches_sql, executed_plans
 from tests.odd_rows import ODD_ROWS
 
 QUERIES = all_queries()
@@ -32,6 +33,10 @@ WITHOUT_SQL = {
 STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def steps_that_do_not_scale(plans: list[str]) -> list[str]:
+    return [step for step in STEPS_THAT_DO_NOT_SCALE if any(step in plan for plan in plans)]
+
+
 @pytest.fixture(scope="module")
 def data_dir(sample_tables: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("tables")
@@ -44,9 +49,15 @@ def data_dir(sample_tables: Path, tmp_path_factory: pytest.TempPathFactory) -> s
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, expected_sql(name), data_dir)
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan_of(result)]
+    with executed_plans(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+    assert plans and steps_that_do_not_scale(plans) == []
+
+
+def test_the_check_of_plans_sees_what_was_only_written(spark):
+    with executed_plans(spark) as plans:
+        stash(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert steps_that_do_not_scale(plans) == ["BroadcastNestedLoopJoin"]
 
 
 @pytest.mark.parametrize("name", ["gold_model_run", "gold_sql_entry", "silver_table_setup"])
