@@ -79,7 +79,9 @@ def plan_mix(
     sizes, targets = sources["source_size"].to_pylist(), sources["target"].to_pylist()
     schedule = Schedule.for_targets(sizes, targets, block_words, shard_blocks, seed)
     blocks = _cut_into_blocks(placed, block_words)
-    return Mix(placed, _slots(spark, schedule).join(blocks, ["source_index", "block"]))
+    # The planner takes the slots to be as few as the shards, and would broadcast them.
+    slots = _slots(spark, schedule).hint("merge")
+    return Mix(placed, slots.join(blocks, ["source_index", "block"]))
 
 
 def words_taken(mix: Mix) -> DataFrame:
