@@ -9,19 +9,23 @@ import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotelake.llm.batches import bounds_of, segment_sums
 from quotelake.llm.words import hash_strings, hash_windows, scramble, split_words
 
 HASHES = 256
+
+# The outcomes of one batch fill a 32-bit integer.
 BATCH_HASHES = 32
 
 _SHINGLES_AT_ONCE = 512
 
+Numbers = TypeVar("Numbers")
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles, with A to Z in lower case.
@@ -76,16 +80,13 @@ class MinHasher:
             if not len(others):
                 break
             hashes = slice(batch * BATCH_HASHES, (batch + 1) * BATCH_HASHES)
-            matches += (signatures[others, hashes] == signatures[one, hashes]).sum(axis=1)
+            agree = signatures[others, hashes] == signatures[one, hashes]
+            matches += np.bitwise_count(np.packbits(agree).view(np.uint32))
             others, matches = others[matches >= least], matches[matches >= least]
         return others
 
-    def are_similar(self, shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
-        """Whether a set reaches the threshold with each of some others, exactly."""
-        sizes, joined = np.array([*map(len, others)]), np.concatenate(others)
-        is_shared = shingles.take(shingles.searchsorted(joined), mode="clip") == joined
-        shared = segment_sums(is_shared, bounds_of(sizes))
-        union = len(shingles) + sizes - shared
+    def reaches_threshold(self, shared: Numbers, union: Numbers) -> Numbers:
+        """The test on the sizes of intersection and union, for arrays or columns of integers."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
     def merge_labels(
@@ -94,24 +95,33 @@ class MinHasher:
         """Give similar sets the least of their labels.
 
         Candidates are sets on different `sides` that share a band. Those that have the same label
-        by then need no test, so a tight group costs about one comparison per member.
+        by then need no test.
         """
-        signatures = np.stack([*map(self.signature, sets)])
-        keys, labels = self.band_keys(signatures), labels.copy()
+        signatures, sizes = np.stack([*map(self.signature, sets)]), np.array([*map(len, sets)])
+        keys, bits, labels = self.band_keys(signatures), _as_bit_rows(sets), labels.copy()
         for one in range(1, len(sets)):
             others = np.flatnonzero((labels[:one] != labels[one]) & (sides[:one] != sides[one]))
-            others = others[(keys[others] == keys[one]).any(axis=1)]
-            others, at_once = self.survivors(signatures, one, others), 2
-            while len(others):
-                tested, others = others[:at_once], others[at_once:]
-                similar = tested[self.are_similar(sets[one], [sets[other] for other in tested])]
-                if len(similar):
-                    joined = np.append(labels[similar], labels[one])
-                    labels[np.isin(labels, joined)] = joined.min()
-                others, at_once = others[labels[others] != labels[one]], 8 * at_once
+            shares_a_band = (keys.take(others, axis=0) == keys[one]).any(axis=1)
+            others = self.survivors(signatures, one, others[shares_a_band])
+            shared = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+            similar = others[self.reaches_threshold(shared, sizes[others] + sizes[one] - shared)]
+            if len(similar):
+                joined = np.unique(np.append(labels[similar], labels[one]))
+                labels[(labels[:, None] == joined).any(axis=1)] = joined[0]
         return labels
 
 
+def _as_bit_rows(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Each set as a row of bits, one for every shingle that at least two of the sets have."""
+    numbers = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(numbers) > 1
+    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])[is_shared[numbers]]
+    columns = (np.cumsum(is_shared) - 1)[numbers[is_shared[numbers]]]
+    bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.int64)
+    np.add.at(bits.ravel(), rows * bits.shape[1] + (columns >> 6), 1 << (columns & 63))
+    return bits.view(np.uint64)
+
+
 def _widest_band(threshold: float, risk: float) -> int:
     safe = [
         rows for rows in range(1, HASHES + 1) if (1 - threshold**rows) ** (HASHES // rows) <= risk

@@ -2,33 +2,20 @@
 
 No pair of documents ever becomes a row. Documents with equal shingle sets are first reduced to one
 node. Each bucket of a band is then named after its least node, and all buckets of one name form a
-neighbourhood, so every candidate pair lies within one. Tasks verify tiles of bounded size, and
-return only enough links to connect what they found.
-
-A neighbourhood that exceeds a tile is dealt into blocks in two independent ways, which connects a
-tight group at linear cost. Whatever is left outside its largest component is then compared with
-all the rest, block against block, so that no candidate is lost.
+neighbourhood, so every candidate pair lies within one. Tasks verify those, as `tiles` describes,
+and return only enough links to connect what they found.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Arrays, Batches, groups, map_batches, map_texts
-from quotelake.llm.corpus import (
-    ids_and_texts,
-    read_documents,
-    row_key,
-    rows_with_keys,
-    shuffle_partitions,
-    whole_text,
-)
+from quotelake.llm.batches import Arrays, map_texts
+from quotelake.llm.corpus import ids_and_texts, read_documents, row_key, rows_with_keys, whole_text
 from quotelake.llm.minhash import MinHasher, shingle_sets
-from quotelake.operators.components import connected_components
+from quotelake.llm.tiles import BLOCK_SETS, connect_similar
 from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import releasing_stashes, stash
 
@@ -36,10 +23,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MISS_PROBABILITY = 1e-5
 
-# On average, a block holds at most so many sets and so many shingles. A tile is one block or two.
-BLOCK_SETS = 128
-BLOCK_SHINGLES = 1 << 20
-
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates at a similarity of 0.85."""
@@ -75,13 +58,7 @@ def find_near_duplicates(
         members = stash(_neighbourhoods(rows.join(nodes, "node", "semi")))
         candidates = stash(nodes.join(members.select("node").distinct(), "node", "semi"))
         sets = stash(_full_sets(docs, candidates, shingle_words))
-        weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_sets)).alias("weight")
-        members = stash(_with_blocks(members.join(candidates.select("node", weight), "node")))
-
-        roots = connected_components(_verify(_first_tiles(members), sets, hasher))
-        outside = stash(_remaining_tiles(members.where("blocks > 1"), roots))
-        if not outside.isEmpty():
-            roots = connected_components(roots.union(_verify(outside, sets, hasher)))
+        roots = connect_similar(members, sets, hasher, block_sets)
         return keep(_name_components(rows, nodes, roots))
 
 
@@ -122,87 +99,11 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     def shingle(texts: pa.Array) -> Arrays:
         return {"shingles": [own.tobytes() for own in shingle_sets(texts, width)]}
 
-    keys = candidates.select("first.key", "node")
+    keys = candidates.select("first.key", "node", "n_shingles")
     texts = rows_with_keys(ids_and_texts(docs), keys).select(row_key().alias("key"), "text")
     return map_texts(texts.join(keys, "key").drop("key"), shingle, {"shingles": "binary"})
 
 
-def _blocks_for(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_SHINGLES)
-
-
-def _with_blocks(members: DataFrame) -> DataFrame:
-    blocks = members.groupBy("hub").agg(_blocks_for(F.sum("weight")).alias("blocks"))
-    return join_by_key(members, blocks, ["hub"])
-
-
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """A neighbourhood as one tile, or else each member in two blocks that it shares by chance."""
-    blocks = F.col("blocks")
-    two_ways = (way * blocks + F.pmod(F.xxhash64("node", F.lit(way)), blocks) for way in (0, 1))
-    own_blocks = F.when(blocks > 1, F.array(*two_ways)).otherwise(F.array(F.lit(0)))
-    return members.withColumn("block", F.explode(own_blocks)).select(
-        F.xxhash64("hub", "block").alias("tile"),
-        "node",
-        F.col("node").alias("label"),
-        F.col("node").alias("side"),
-    )
-
-
-def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each block of a neighbourhood's outsiders with itself and with every later block."""
-    labelled = members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    components = labelled.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    layout = components.groupBy("hub").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        _blocks_for(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-        _blocks_for(F.max("weight")).alias("inner_blocks"),
-    )
-    outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
-    is_outside = F.col("label") != F.col("largest")
-    block = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
-    tile = F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other"))
-    return (
-        join_by_key(labelled, layout.where(outer > 0), ["hub"])
-        .select("hub", "node", "label", block.alias("block"), F.explode(partners).alias("other"))
-        .select(
-            tile.alias("tile"),
-            "node",
-            "label",
-            F.expr("if(block = other, node, block)").alias("side"),
-        )
-    )
-
-
-def _verify(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Links between the labels of similar sets, fewer in each tile than it has rows."""
-
-    def verify(batches: Batches) -> Iterator[Arrays]:
-        links = set()
-        for _, parts in groups(batches, "tile"):
-            tile = pa.Table.from_batches(parts)
-            shingles = [np.frombuffer(own, np.uint64) for own in tile["shingles"].to_numpy()]
-            labels = tile["label"].to_numpy()
-            merged = hasher.merge_labels(shingles, labels, tile["side"].to_numpy())
-            links.update(zip(labels[labels != merged].tolist(), merged[labels != merged].tolist()))
-            if len(links) >= 100_000:
-                yield _take_links(links)
-        yield _take_links(links)
-
-    # The number of tasks is fixed, because a tile costs far more than its bytes suggest.
-    dealt = join_by_key(tiles, sets, ["node"]).repartition(
-        shuffle_partitions(tiles.sparkSession), "tile"
-    )
-    in_order = dealt.sortWithinPartitions("tile", "node")
-    return map_batches(in_order, verify, {"node": "bigint", "root": "bigint"})
-
-
-def _take_links(links: set[tuple[int, int]]) -> Arrays:
-    taken = [links.pop() for _ in range(len(links))]
-    return {"node": [node for node, _ in taken], "root": [root for _, root in taken]}
-
-
 def _name_components(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from quotelake.llm import tiles
 from quotelake.llm.minhash import BATCH_HASHES, MinHasher
 from quotelake.llm.near_dedup import drop_near_duplicates, find_near_duplicates, near_duplicates
 from tests.comparison import assert_same_rows, rows_of
@@ -49,6 +50,19 @@ def assert_matches_all_pairs(spark, rows, **options):
     return {doc_id: component for doc_id, _, component in expected}
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """How many sets went into tiles, for each time that tiles were verified."""
+    counts, verify = [], tiles._verify
+
+    def count_and_verify(rows, *arguments):
+        counts.append(rows.count())
+        return verify(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "_verify", count_and_verify)
+    return counts
+
+
 def test_the_sample_documents_match_a_comparison_of_all_pairs(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     table = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
@@ -74,6 +88,27 @@ def test_a_group_that_exceeds_its_tiles_loses_no_link(spark):
     assert 20 < len(set(components.values())) < 100
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_copies_with_cuts_and_insertions_of_all_sizes_lose_no_link(spark, seed):
+    draw, texts = random.Random(seed), [prose(seed, 120)]
+    for number in range(160):
+        words, start = draw.choice(texts[:1] * 200 + texts).split(), draw.randrange(0, 120, 10)
+        words[start : start + draw.randrange(25)] = prose(99 + number, draw.randrange(20)).split()
+        texts.append(" ".join(words))
+    draw.shuffle(texts)
+    assert_matches_all_pairs(spark, list(enumerate(texts)), block_sets=4)
+
+
+@pytest.mark.parametrize("with_bare_template, groups", [(False, 400), (True, 1)])
+def test_pages_from_one_template_are_not_all_compared(spark, verified, with_bare_template, groups):
+    rows = [(n, counting(0, 104) + " " + counting(1000 * n, 1000 * n + 12)) for n in range(1, 401)]
+    rows += [(0, counting(0, 104))] * with_bare_template
+    assert len(set(assert_matches_all_pairs(spark, rows, block_sets=8).values())) == groups
+    each_with_every_block = len(rows) * len(rows) / 8
+    assert sum(verified) < each_with_every_block / 2
+    assert with_bare_template or sum(verified) < 12 * len(rows)
+
+
 @pytest.mark.parametrize("shared, survive", [(850, 300), (500, 0)])
 def test_the_sequential_test_keeps_similar_sets_and_prunes_distant_ones(shared, survive):
     hasher, draw, survived = MinHasher(0.85, 1e-5), np.random.default_rng(1), 0
