@@ -11,7 +11,7 @@ from quotelake.llm.corpus import DOCUMENT, read_documents
 from quotelake.llm.exact_dedup import drop_exact_duplicates
 from quotelake.llm.mixing import mixed_documents, standard_mix
 from quotelake.llm.near_dedup import drop_near_duplicates
-from quotelake.llm.packing import packing_plan
+from quotelake.llm.packing import pack_documents, with_checksums
 from quotelake.llm.toxicity import drop_toxic, learn_from_labels, training_labels
 from quotelake.sources.scratch import releasing_stashes
 
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row, repeated ids too, in sequences of 4,096 tokens. No text is one end token."""
-    return packing_plan(docs)
+    return with_checksums(pack_documents(docs))
 
 
 STAGES = [
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents in a folder through all stages, and return where each piece is packed.
+    """Take the documents in a folder through all stages, and return the packed token ids.
 
     Every stage ignores columns beyond those of the documents, and turns no rows into no rows.
     """

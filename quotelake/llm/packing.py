@@ -9,106 +9,75 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import (
-    Arrays,
-    Batches,
-    bounds_of,
-    groups,
-    map_batches,
-    segment_bytes,
-    slices,
-)
-from quotelake.llm.corpus import ids_and_texts, read_documents
-from quotelake.llm.tokens import read_tokenizer, shared_encoder
-from quotelake.sources.scratch import stash
+from quotelake.llm.batches import Arrays, Batches, bounds_of, map_batches, segment_bytes, slices
+from quotelake.llm.corpus import ids_and_texts, read_documents, shuffle_partitions
+from quotelake.llm.tokens import Encode, read_tokenizer, shared_encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 OPEN_BINS = 1024
 
-# A lane is packed by one task, and leaves only its last few sequences short.
-WAVES_PER_LANE = 8
+# Every task leaves its last sequences short, so none is given less text than this.
+LEAST_TASK_BYTES = 8 << 20
 
-PIECE = {
+PACKED_PIECE = {
     "doc_id": "bigint",
     "piece": "int",
     "start": "bigint",
     "length": "bigint",
+    "sequence_id": "bigint",
+    "offset": "bigint",
     "token_ids": "binary",
 }
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
+    return with_checksums(pack_documents(read_documents(spark, data_dir))).drop("token_ids")
 
 
-def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Cut and pack documents, carrying a checksum of each piece in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_path=tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-
-
-def cut_into_pieces(
+def pack_documents(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
+    open_bins: int = OPEN_BINS,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Tokenize each row, append `end_id` and cut after every `capacity` ids.
+    """Tokenize each row, append `end_id`, cut after every `capacity` ids and place the pieces.
+
+    The texts are shuffled once, into the order of their hashes. So every task sees an even mix of
+    lengths, and the result does not depend on how the input is partitioned. The ids never move.
 
     A null or empty text is one piece with just the end id. A repeated row gives its pieces again,
-    a null id stays null, and other columns are ignored.
+    a null id stays null, and equally long pieces go by the hash. No rows give no rows, and other
+    columns are ignored.
     """
-    encode = shared_encoder(docs.sparkSession, read_tokenizer(tokenizer_path), end_id)
+    spark, docs = docs.sparkSession, ids_and_texts(docs)
+    encode = shared_encoder(spark, read_tokenizer(tokenizer_path), end_id)
 
-    def cut(batches: Batches) -> Iterator[Arrays]:
+    def pack(batches: Batches) -> Iterator[Arrays]:
+        bins = OpenBins(capacity, open_bins)
         for batch in slices(batches, "text"):
-            ids, bounds = encode(batch["text"])
-            piece_counts = -(-np.diff(bounds) // capacity)
-            owners = np.repeat(np.arange(len(batch)), piece_counts)
-            pieces = np.arange(len(owners)) - bounds_of(piece_counts)[owners]
-            piece_bounds = np.append(bounds[owners] + pieces * capacity, len(ids))
-            yield {
-                "doc_id": batch["doc_id"].take(owners),
-                "piece": pieces,
-                "start": pieces * capacity,
-                "length": np.diff(piece_bounds),
-                "token_ids": segment_bytes(ids, piece_bounds),
-            }
-
-    return map_batches(ids_and_texts(docs), cut, PIECE)
-
-
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS
-) -> DataFrame:
-    """Set `sequence_id` and `offset` for rows with a `length` from 1 to `capacity`.
+            pieces = _cut(batch, encode, capacity)
+            numbers, offsets = bins.place_longest_first(pieces["length"])
+            sequence_ids = TaskContext.get().partitionId() << 32 | numbers
+            yield {**pieces, "sequence_id": sequence_ids, "offset": offsets}
 
-    Rows are dealt by their hash into waves of about twice `open_bins`, and a wave arrives longest
-    first, so its short pieces fill the gaps that its long ones leave. Ties go by the hash, so the
-    result does not depend on how the input is partitioned. No rows give no rows.
-    """
-    pieces = stash(pieces.drop("sequence_id", "offset"))
-    columns = dict(pieces.dtypes)
-    waves = max(1, math.ceil(pieces.count() / (2 * open_bins)))
-    dealt = pieces.select(F.xxhash64("*").alias("draw"), F.struct("*").alias("row"))
-    wave = F.pmod("draw", F.lit(waves))
-    lanes = dealt.withColumn("lane", F.floor(wave / WAVES_PER_LANE)).repartition("lane")
-    queued = lanes.sortWithinPartitions(wave, F.desc("row.length"), "draw")
+    [size] = docs.agg(F.sum(F.octet_length("text") + 1)).first()
+    tasks = min(math.ceil((size or 1) / LEAST_TASK_BYTES), shuffle_partitions(spark))
+    draw = F.xxhash64("doc_id", "text")
+    return map_batches(docs.repartition(tasks, draw).sortWithinPartitions(draw), pack, PACKED_PIECE)
 
-    def pack(batches: Batches) -> Iterator[Arrays]:
-        for lane, own_batches in groups(batches, "lane"):
-            bins = OpenBins(capacity, open_bins)
-            for batch in own_batches:
-                rows = dict(zip(columns, batch["row"].flatten()))
-                numbers, offsets = np.transpose([*map(bins.place, rows["length"].to_pylist())])
-                yield {**rows, "sequence_id": lane << 32 | numbers, "offset": offsets}
 
-    return map_batches(queued, pack, {**columns, "sequence_id": "bigint", "offset": "bigint"})
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Add `ids_crc32` to packed pieces, so that a loader can check the ids that it reads."""
+    names = list(PACKED_PIECE)
+    return packed.select(*names[:4], F.crc32("token_ids").alias("ids_crc32"), *names[4:])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -142,7 +111,7 @@ class OpenBins:
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item into a bin, and return the bin's number and the item's offset there."""
-        if length is None or not 0 < length <= self._capacity:
+        if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of length {length} does not fit into {self._capacity}")
         if roomy := self._spaces >> length:
             space = length + _lowest_bit(roomy)
@@ -156,6 +125,12 @@ class OpenBins:
             self._take(_lowest_bit(self._spaces))
         return number, self._capacity - space
 
+    def place_longest_first(self, lengths: np.ndarray) -> np.ndarray:
+        """Place items that arrive together, so that the short ones fill the gaps of the long."""
+        order, places = np.argsort(-lengths, kind="stable"), np.empty((2, len(lengths)), np.int64)
+        places.T[order] = [*map(self.place, lengths[order].tolist())]
+        return places
+
     def _put(self, number: int, space: int) -> None:
         self._bins_with[space].append(number)
         self._spaces |= 1 << space
@@ -168,5 +143,20 @@ class OpenBins:
         return self._bins_with[space].pop()
 
 
+def _cut(batch: pa.RecordBatch, encode: Encode, capacity: int) -> Arrays:
+    ids, bounds = encode(batch["text"])
+    piece_counts = -(-np.diff(bounds) // capacity)
+    owners = np.repeat(np.arange(len(batch)), piece_counts)
+    pieces = np.arange(len(owners)) - bounds_of(piece_counts)[owners]
+    piece_bounds = np.append(bounds[owners] + pieces * capacity, len(ids))
+    return {
+        "doc_id": batch["doc_id"].take(owners),
+        "piece": pieces,
+        "start": pieces * capacity,
+        "length": np.diff(piece_bounds),
+        "token_ids": segment_bytes(ids, piece_bounds),
+    }
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

@@ -7,13 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotelake.llm.packing import (
-    OpenBins,
-    assemble_sequences,
-    cut_into_pieces,
-    pack_pieces,
-    packing_plan,
-)
+from quotelake.llm import packing
+from quotelake.llm.packing import OpenBins, assemble_sequences, pack_documents, with_checksums
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import as_bytes, documents, ids_of, odd_rows
 
@@ -48,7 +43,7 @@ def test_the_fullest_bin_closes_first():
 
 
 def test_every_id_of_every_odd_row_is_packed(spark):
-    plan, expected = packing_plan(documents(spark, odd_rows())), []
+    plan, expected = with_checksums(pack_documents(documents(spark, odd_rows()))), []
     for doc_id, text in odd_rows():
         ids = ids_of(text, 1)
         for piece, start in enumerate(range(0, len(ids), 4096)):
@@ -58,11 +53,12 @@ def test_every_id_of_every_odd_row_is_packed(spark):
     assert len(sequences_of(plan, 4096)) <= math.ceil(sum(row[3] for row in expected) / 4096) + 1
 
 
-def test_many_lanes_waste_little_whatever_the_partitioning(spark):
+def test_many_tasks_waste_little_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LEAST_TASK_BYTES", 200_000)
     draw = random.Random(1)
-    lengths = [min(math.ceil(draw.lognormvariate(4, 1)), 512) for _ in range(6000)]
-    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
-    packed = [pack_pieces(pieces.repartition(count), 512, open_bins=64) for count in (1, 7)]
+    lengths = sorted(min(math.ceil(draw.lognormvariate(4, 1)), 512) for _ in range(6000))
+    rows = [(number, "a " * (length - 1)) for number, length in enumerate(lengths)]
+    packed = [pack_documents(documents(spark, rows, count), 512, open_bins=64) for count in (1, 7)]
     assert_same_rows(*packed)
     sequences = sequences_of(packed[0], 512)
     assert len({number >> 32 for number in sequences}) > 1
@@ -70,7 +66,7 @@ def test_many_lanes_waste_little_whatever_the_partitioning(spark):
 
 
 def test_sequences_hold_their_pieces_in_order(spark):
-    packed = pack_pieces(cut_into_pieces(documents(spark, odd_rows()[8:]), 128), 128)
+    packed = pack_documents(documents(spark, odd_rows()[8:]), 128)
     sequences = sequences_of(packed, 128)
     for row in assemble_sequences(packed).collect():
         pieces = sequences.pop(row["sequence_id"])
@@ -80,4 +76,4 @@ def test_sequences_hold_their_pieces_in_order(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert packing_plan(documents(spark, [])).count() == 0
+    assert pack_documents(documents(spark, [])).count() == 0
