@@ -29,6 +29,7 @@ class Lake:
         self.spark = spark
         self.root = Folder.at(spark, root)
         self.bronze = RawStore(spark, self.root / "bronze" / "coins_markets")
+        self.staging = self.new_staging()
         self.history = self.table(HISTORY)
 
     def table(self, spec: TableSpec, target: str = DEFAULT_TARGET) -> Table:

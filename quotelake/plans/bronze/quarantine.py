@@ -60,7 +60,7 @@ def salvage(lake: Lake, envelopes: DataFrame, load: str | None = None) -> DataFr
         refused_elements(pages.where(~beyond_repair))
     )
     lake.table(QUARANTINE).append(refused, load)
-    return lake.new_staging().replace(sound_quotes(pages))
+    return lake.staging.replace(sound_quotes(pages))
 
 
 def bronze_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,4 @@ def bronze_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = lake.bronze.land(with_folder_date(read_envelopes(spark, data_dir)), "import")
     with releasing_stashes():
         screening = screen_and_report(lake, lake.bronze.read(locations))
-        return lake.new_staging().replace(screening.quotes)
+        return lake.staging.replace(screening.quotes)

@@ -61,6 +61,6 @@ def _plan_merge(
 def merge_staging_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staging table into the stored history, and read all of that back."""
     lake = sandbox(spark, read_quotes(spark, data_dir))
-    staged = lake.new_staging().replace(read_staged_quotes(spark, data_dir))
+    staged = lake.staging.replace(read_staged_quotes(spark, data_dir))
     merge_into_history(lake.history, staged)
     return lake.history.read()

@@ -31,9 +31,9 @@ def create_silver_tables(
     else:
         lake.history.bulk_load(quotes, load="bulk-load")
     if staged is None:
-        lake.new_staging().expose_nothing()
+        lake.staging.expose_nothing()
     else:
-        lake.new_staging().replace(staged)
+        lake.staging.replace(staged)
 
 
 def check_storage(spark: SparkSession, location: str, rows: DataFrame | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from urllib.parse import quote
 
 from quotelake.schemas import Columns
@@ -81,6 +82,8 @@ class VersionLog:
         self._versions = table_folder / "versions"
         self._loads = table_folder / "loads"
         self._last_seen = 0
+        # A record never changes, and one commit asks for the same few again and again.
+        self._read = lru_cache(maxsize=8)(self._read_record)
 
     def latest(self) -> Version | None:
         """The current version, or None before the first commit.
@@ -98,11 +101,7 @@ class VersionLog:
 
     def get(self, number: int) -> Version | None:
         """The version with this number, or None if there is none."""
-        text = self._versions.read_text(f"{number}.json")
-        if text is None:
-            return None
-        record = json.loads(text)
-        return Version(**{**record, "spec": TableSpec(**record["spec"])})
+        return self._read(number) if (self._versions / f"{number}.json").exists() else None
 
     def commits_of(self, load: str | None) -> list[Version]:
         """The versions that committed a named load."""
@@ -118,5 +117,9 @@ class VersionLog:
             self._attempts(version.load).create_text(str(version.number), "")
         return self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
 
+    def _read_record(self, number: int) -> Version:
+        record = json.loads(self._versions.read_text(f"{number}.json"))
+        return Version(**{**record, "spec": TableSpec(**record["spec"])})
+
     def _attempts(self, load: str) -> Folder:
         return self._loads / f"load={quote(load, safe='')}"

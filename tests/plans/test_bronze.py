@@ -109,6 +109,13 @@ def test_staging_holds_only_the_latest_load_of_its_own_run(spark, lake):
     assert spark.catalog.getTable("silver.stg_coins_markets").tableType == "EXTERNAL"
 
 
+def test_a_second_load_leaves_nothing_of_the_first(spark, lake, tmp_path):
+    for coin_id in ("first", "second"):
+        salvage(lake, envelopes(spark, envelope(coin_id, at(0), page(coin(coin_id)))))
+    files = map(str, (tmp_path / "lake" / "staging").rglob("*.parquet"))
+    assert_same_rows(spark.read.parquet(*files).select("coin_id"), [("second",)])
+
+
 def test_the_file_catalog_reads_no_payload(spark, sample_tables):
     plan = plan_of(bronze_file_catalog(spark, str(sample_tables / "sf0.001")))
     assert "ReadSchema: struct<file_key:string,ingestion_ts:string,landed_at:timestamp_ntz>" in plan
