@@ -5,8 +5,6 @@ then one pass over the corpus without a shuffle: forward-backward gives each wor
 being toxic, runs of likely words become spans, and their sum gives the document's score.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +20,7 @@ from quotelake.llm.corpus import (
     whole_text,
 )
 from quotelake.llm.toxic_tagger import Tagger, fit_tagger, infer_tags
-from quotelake.llm.words import Words, split_words
+from quotelake.llm.words import Words, split_words, true_runs, word_places
 from quotelake.sources.scratch import releasing_stashes, stash
 
 THRESHOLD = 0.7
@@ -34,8 +32,6 @@ SAMPLE_BYTES = 5 << 20
 
 SCORE = {"score": "double", "spans": "array<struct<start: int, end: int>>"}
 
-_WORD = re.compile(r"\S+", re.ASCII)
-
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has seen no label of the held-out third."""
@@ -94,12 +90,13 @@ def learn_from_spans(
     chosen = annotated.sparkSession.createDataFrame(pa.table({"text": texts.filter(is_toxic)}))
     own_rows = marked.join(F.broadcast(chosen), "text", "semi")
     spans_of = dict(own_rows.groupBy("text").agg(F.max("spans")).collect())
-    tags = [
-        toxic and any(start < word.end() and word.start() < end for start, end in spans_of[text])
-        for text, toxic in zip(texts.to_pylist(), is_toxic)
-        for word in _WORD.finditer(text)
-    ]
-    return fit_tagger(split_words(texts), np.array(tags, bool), is_toxic)
+    words = split_words(texts)
+    tags = np.zeros(len(words.codes), bool)
+    for first_word, text in zip(words.bounds, texts.filter(is_toxic).to_pylist()):
+        starts, ends = word_places(text)
+        for start, end in spans_of[text]:
+            tags[first_word + np.flatnonzero((start < ends) & (starts < end))] = True
+    return fit_tagger(words, tags, is_toxic)
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -130,7 +127,7 @@ def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) ->
 
 
 def _sample(examples: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """Bounded samples of the toxic and of the clean texts in a fixed order, and which is which."""
+    """Bounded samples of the toxic and of the clean texts in that order, and which is which."""
     toxic, clean = (
         bounded_sample(examples.where(F.col("toxic") == label), max_texts, max_bytes)
         .toArrow()["text"]
@@ -145,7 +142,6 @@ def _spans(texts: pa.Array, words: Words, marginals: np.ndarray) -> list[list[tu
     is_likely, spans = marginals > 0.5, [[] for _ in range(len(texts))]
     for row in np.flatnonzero(segment_sums(is_likely, words.bounds)):
         own = is_likely[words.bounds[row] : words.bounds[row + 1]]
-        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
-        places = list(_WORD.finditer(texts[row].as_py()))
-        spans[row] = [(places[first].start(), places[end - 1].end()) for first, end in edges]
+        (firsts, afters), (starts, ends) = true_runs(own), word_places(texts[row].as_py())
+        spans[row] = list(zip(starts[firsts].tolist(), ends[afters - 1].tolist()))
     return spans

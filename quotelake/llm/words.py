@@ -50,6 +50,18 @@ def count_words(texts: pa.Array) -> np.ndarray:
     return _lengths(_word_lists(texts))
 
 
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points at which the words of a text start, and those before which they end."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return true_runs((points != 0x20) & ((points < 0x09) | (points > 0x0D)))
+
+
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
