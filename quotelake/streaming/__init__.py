@@ -2,6 +2,6 @@
 
 A quote may arrive days late and must still count, so no watermark could ever release state kept
 per day, hour or quote. Such state therefore lives in the day-partitioned tables themselves, and a
-micro-batch reads and rewrites only the days it touches. Every commit is named after its
+micro-batch reads and rewrites only the days it touches. Every commit is named after its query and
 micro-batch, which makes a replay after a crash harmless.
 """
