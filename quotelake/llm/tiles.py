@@ -24,11 +24,12 @@ from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import stash
 
 # On average, a block holds at most so many sets and so many shingles. A tile is one block or two.
-BLOCK_SETS = 2048
+BLOCK_SETS = 64
 BLOCK_SHINGLES = 1 << 19
 
-# Fewer sets than fill so many blocks are still dealt into smaller ones, to spread the work.
+# Pairing blocks copies each set once per block. So beyond a few, they take more sets instead.
 _FEW_BLOCKS = 12
+_MAX_GROWTH = 32
 
 _LINKS_AT_ONCE = 100_000
 
@@ -58,8 +59,7 @@ def _blocks_for(chosen: Column, block_sets: int) -> Column:
     """An aggregate: into how many blocks the chosen members are dealt."""
     by_sets = F.count_if(chosen) / block_sets
     by_shingles = F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES
-    spread = F.least(by_sets * _FEW_BLOCKS, F.lit(_FEW_BLOCKS), F.count_if(chosen) / _FEW_BLOCKS)
-    return F.ceil(F.greatest(by_sets, by_shingles, spread))
+    return F.ceil(F.greatest(by_sets, by_shingles))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
@@ -142,11 +142,16 @@ def _hopeful(unsettled: DataFrame, private: DataFrame, hasher: MinHasher) -> Dat
 
 def _remaining_tiles(members: DataFrame, block_sets: int) -> DataFrame:
     """Pair the blocks of far, near and inside members, but for two far and two inside ones."""
+
+    def blocks_for(chosen: Column) -> Column:
+        few = F.least(_blocks_for(chosen, block_sets), F.lit(_FEW_BLOCKS))
+        return F.greatest(few, _blocks_for(chosen, _MAX_GROWTH * block_sets))
+
     is_far, is_inside = F.col("is_far"), ~F.col("is_outside")
     layout = members.groupBy("hub").agg(
-        _blocks_for(is_far, block_sets).alias("far"),
-        _blocks_for(~is_far & ~is_inside, block_sets).alias("near"),
-        _blocks_for(is_inside, block_sets).alias("inside"),
+        blocks_for(is_far).alias("far"),
+        blocks_for(~is_far & ~is_inside).alias("near"),
+        blocks_for(is_inside).alias("inside"),
     )
     far, near, inside, draw = F.col("far"), F.col("near"), F.col("inside"), F.xxhash64("node")
     block = F.when(is_far, F.pmod(draw, far)).when(is_inside, far + near + F.pmod(draw, inside))
