@@ -18,9 +18,6 @@ DOCUMENT = {
 LABEL = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
 
-# So many row keys take about 100 MB as a broadcast hash table.
-BROADCAST_KEYS = 1_000_000
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of the corpus."""
@@ -69,16 +66,8 @@ def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` in the column `key` of a stored table.
-
-    If the keys are few they are broadcast, and only the wanted texts are shuffled.
-    """
-    keys = keys.select("key")
-    if keys.count() <= BROADCAST_KEYS:
-        keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-        wanted = keyed.join(F.broadcast(keys), "key", "semi").select("row.*")
-        return one_row_per_key(wanted, row_key()).select("row.*")
-    return one_row_per_key(docs, row_key()).join(keys, "key", "semi").select("row.*")
+    """One row of `docs` for each `row_key` in the column `key` of another table."""
+    return one_row_per_key(docs, row_key()).join(keys.select("key"), "key", "semi").select("row.*")
 
 
 def bounded_sample(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm import batches, corpus
+from quotelake.llm import batches
 from quotelake.llm.corpus import bounded_sample, row_key, rows_with_keys
 from quotelake.llm.tokens import Encoder, read_tokenizer
 from quotelake.llm.words import count_words, split_words
@@ -47,9 +47,7 @@ def test_slices_are_bounded_and_lose_nothing(monkeypatch):
     assert found == [["aaaa", None, "bbbbbbb"], ["c" * 50], ["", "d"]]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_one_row_is_fetched_for_each_key(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(corpus, "BROADCAST_KEYS", broadcast_keys)
+def test_one_row_is_fetched_for_each_key(spark):
     docs = documents(spark, odd_rows())
     wanted = [(9, prose(9, 60)), (10, prose(10, 40)), (None, None)]
     found = rows_with_keys(docs, documents(spark, wanted).select(row_key().alias("key")))
