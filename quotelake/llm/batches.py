@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from quotelake.schemas import Columns, ddl
 
 # The arrays made from a slice of texts take 10 to 30 times its size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Arrays = Mapping[str, object]
@@ -53,6 +53,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in runs(bounds_of(sizes)[:-1] // SLICE_BYTES):
             yield batch.slice(start, end - start)
+            # Arrow keeps freed memory to itself, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:

@@ -105,7 +105,7 @@ class Encoder:
 
     def _ids_of(self, strings: pa.Array) -> pa.ListArray:
         encode, ids, bounds = self._tokenizer.encode_batch_fast, [], [0]
-        for some in batched(strings.to_numpy(zero_copy_only=False), 32):
+        for some in batched(strings.to_numpy(zero_copy_only=False), 8):
             for encoding in encode(some, add_special_tokens=False):
                 ids += encoding.ids
                 bounds.append(len(ids))
