@@ -59,7 +59,7 @@ def _blocks_for(chosen: Column, block_sets: int) -> Column:
     """An aggregate: into how many blocks the chosen members are dealt."""
     by_sets = F.count_if(chosen) / block_sets
     by_shingles = F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES
-    return F.ceil(F.greatest(by_sets, by_shingles))
+    return F.least(F.ceil(F.greatest(by_sets, by_shingles)), F.count_if(chosen))
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
