@@ -7,8 +7,9 @@ as junk. Pages are parsed where they are read: only the six typed fields ever cr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.json_text import is_number, once, parse_objects, to_number, variant_text
+from quotelake.functions.json_text import is_number, parse_objects, to_number, variant_text
 from quotelake.functions.times import parse_iso_time
+from quotelake.functions.values import once
 from quotelake.operators.groups import greatest_per_key
 from quotelake.schemas import COIN, QUOTE_KEY
 from quotelake.sources.inputs import read_envelopes
