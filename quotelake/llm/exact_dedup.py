@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import once
 from quotelake.llm.corpus import read_documents, row_key, rows_with_keys, whole_text
 from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import releasing_stashes, stash
@@ -95,10 +96,13 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("bytes"))
     row = F.struct("key", F.unhex(F.sha2("bytes", 256)).alias("digest"))
     width = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int")
-    values = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1),
-        lambda position: F.substring("bytes", position * block_bytes + 1, block_bytes),
-    )
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.col("width") * block_bytes, F.lit(block_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, block_bytes))
+
+    # Every read of a binary column copies it, which per block would take quadratic time.
+    values = once(F.col("bytes"), cut)
     return texts.select(row.alias("row"), width.alias("width"), "bytes").select(
         "row",
         "width",
