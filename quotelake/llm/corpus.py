@@ -44,13 +44,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text())
 
 
-def row_key() -> Column:
-    """What tells rows apart where ids repeat or are null: the id with a hash of the text.
+def row_key(*others: str) -> Column:
+    """What tells rows apart where ids repeat or are null: the id, and a hash of text and `others`.
 
-    Being a struct, it equals itself in a join even if the id is null.
+    Being a struct, it equals itself in a join even if the id is null. Its fields are nullable like
+    those of a stored key, or else a join of the two would cast it and shuffle the rows again.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *others))
+    return key.cast("struct<doc_id: bigint, content_hash: bigint>")
 
 
 def is_held_out(folds: int) -> Column:

@@ -13,8 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import once
 from quotelake.llm.batches import Arrays, Batches, map_batches, map_texts
-from quotelake.llm.corpus import one_row_per_key, read_documents, shuffle_partitions, whole_text
+from quotelake.llm.corpus import (
+    one_row_per_key,
+    read_documents,
+    row_key,
+    shuffle_partitions,
+    whole_text,
+)
 from quotelake.llm.mix_schedule import SLOT, Schedule, share_out
 from quotelake.llm.words import count_words
 from quotelake.operators.joins import join_by_key
@@ -69,7 +76,7 @@ def plan_mix(
     columns are ignored. No rows give an empty mix.
     """
     spark = docs.sparkSession
-    texts = docs.select(_key().alias("key"), F.col("source").cast("string"), whole_text())
+    texts = docs.select(row_key("source").alias("key"), "source", whole_text())
     counted = map_texts(texts, lambda some: {"size": count_words(some)}, {"size": "bigint"})
     with releasing_stashes() as keep:
         sized = stash(counted)
@@ -106,11 +113,11 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         (F.sum("length") == F.col("size")).alias("is_whole"),
     )
     texts = F.when(F.col("is_whole"), F.array("row.text")).otherwise(_excerpts("starts", "ends"))
-    excerpts = one_row_per_key(docs, _key()).join(taken, "key").select(
-        F.col("row").withField("text", F.lit("")).alias("row"), texts.alias("texts")
-    )
-    rows = excerpts.select("row", F.explode("texts").alias("text"))
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    joined = one_row_per_key(docs, row_key("source")).join(taken, "key")
+    excerpts = joined.select(F.col("row").dropFields("text").alias("row"), texts.alias("texts"))
+    # A plain explode would add a filter for empty arrays, which cuts every text a second time.
+    rows = excerpts.select("row", F.explode_outer("texts").alias("text"))
+    return rows.select("row.*", "text").select(docs.columns)
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -118,25 +125,18 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     end = (F.col("word_start") + F.col("length")).alias("word_end")
     span = F.struct("shard", "slot", "offset", "word_start", end)
     taken = mix.spans.groupBy("row_number", "epoch", "key").agg(F.collect_list(span).alias("spans"))
-    cut = one_row_per_key(docs, _key()).join(taken, "key").select(
-        "key.doc_id",
-        "row.source",
-        "spans",
-        _excerpts("spans.word_start", "spans.word_end").alias("text"),
-    )
+    texts = _excerpts("spans.word_start", "spans.word_end").alias("text")
     parts = F.sort_array(F.collect_list(F.struct("spans.offset", "doc_id", "text")))
     return (
-        cut.select("doc_id", "source", F.inline(F.arrays_zip("spans", "text")))
+        one_row_per_key(docs, row_key("source"))
+        .join(taken, "key")
+        .select("key.doc_id", "row.source", "spans", texts)
+        .select("doc_id", "source", F.inline(F.arrays_zip("spans", "text")))
         .groupBy("spans.shard", "spans.slot", "source")
         .agg(parts["doc_id"].alias("doc_ids"), parts["text"].alias("texts"))
     )
 
 
-def _key() -> Column:
-    content = F.xxhash64(whole_text(), "source").alias("content_hash")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content)
-
-
 def _source_targets(
     sized: DataFrame, weights: Weights | Weigh, volume: float, max_epochs: float
 ) -> pa.Table:
@@ -219,5 +219,4 @@ def _excerpts(starts: str, ends: str) -> Column:
 
         return F.zip_with(starts, ends, excerpt)
 
-    # As the argument of a lambda, the text is split once and not once per range.
-    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0)), cut)[0]
+    return once(F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0), cut)

@@ -7,10 +7,11 @@ from quotelake.llm import batches
 from quotelake.llm.corpus import bounded_sample, row_key, rows_with_keys
 from quotelake.llm.tokens import Encoder, read_tokenizer
 from quotelake.llm.words import count_words, split_words
-from tests.comparison import assert_same_rows
+from quotelake.sources.scratch import stash
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpora import documents, ids_of, odd_rows, prose, tokenizer_path, words_of
 
-TEXTS = st.lists(st.none() | st.text("aB1'.sé́Σ\x1c\x85\xa0 \t\n\x0b\x0c\r") | st.text())
+TEXTS = st.lists(st.none() | st.text("aB1'.sé\u0301Σ\x1c\x85\xa0 \t\n\x0b\x0c\r") | st.text())
 
 
 @given(TEXTS)
@@ -47,11 +48,12 @@ def test_slices_are_bounded_and_lose_nothing(monkeypatch):
     assert found == [["aaaa", None, "bbbbbbb"], ["c" * 50], ["", "d"]]
 
 
-def test_one_row_is_fetched_for_each_key(spark):
-    docs = documents(spark, odd_rows())
+def test_one_row_is_fetched_for_each_key_with_one_shuffle_of_each_side(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = stash(documents(spark, odd_rows()))
     wanted = [(9, prose(9, 60)), (10, prose(10, 40)), (None, None)]
-    found = rows_with_keys(docs, documents(spark, wanted).select(row_key().alias("key")))
-    assert found.columns == docs.columns
+    found = rows_with_keys(docs, stash(documents(spark, wanted).select(row_key().alias("key"))))
+    assert found.columns == docs.columns and plan_of(found).count(") Exchange") == 2
     assert_same_rows(found.select("doc_id", "text"), wanted)
 
 
