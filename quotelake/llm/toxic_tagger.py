@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -41,7 +42,7 @@ class Tagger:
     weights: np.ndarray
     bias: float = -30.0
     coupling: float = 0.0
-    calibration: tuple[float, ...] = (-30.0, 0.0, 0.0)
+    calibration: Sequence[float] = (-30.0, 0.0, 0.0)
 
     def tag(self, words: Words) -> np.ndarray:
         """The marginal probability that each word is toxic."""
@@ -200,7 +201,7 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(per_hundred)])
 
 
-def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
+def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> list[float]:
     """Logistic regression in which both labels weigh the same, however they were sampled."""
     weights = len(is_toxic) / 2 / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
 
@@ -210,7 +211,7 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
         gradient = (weights * (_sigmoid(logits) - is_toxic)) @ evidence
         return _penalized(loss, gradient, point, CALIBRATION_PENALTY)
 
-    return tuple(minimize(log_loss, np.zeros(evidence.shape[1])))
+    return minimize(log_loss, np.zeros(evidence.shape[1])).tolist()
 
 
 def _penalized(

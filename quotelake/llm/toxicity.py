@@ -5,12 +5,14 @@ then one pass over the corpus without a shuffle: forward-backward gives each wor
 being toxic, runs of likely words become spans, and their sum gives the document's score.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import Arrays, Batches, map_texts, segment_sums, slices
+from quotelake.llm.batches import Arrays, Batches, map_batches, map_texts, segment_sums, slices
 from quotelake.llm.corpus import (
     bounded_sample,
     ids_and_texts,
@@ -32,6 +34,14 @@ SAMPLE_BYTES = 5 << 20
 
 SCORE = {"score": "double", "spans": "array<struct<start: int, end: int>>"}
 
+_TAGGER = {
+    "features": "array<bigint>",
+    "weights": "array<double>",
+    "bias": "double",
+    "coupling": "double",
+    "calibration": "array<double>",
+}
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has seen no label of the held-out third."""
@@ -71,9 +81,7 @@ def learn_from_labels(
     )
     with releasing_stashes():
         examples = stash(ids_and_texts(docs).join(F.broadcast(toxic.union(clean)), "doc_id"))
-        texts, is_toxic = _sample(examples, sample_texts, sample_bytes)
-    words = split_words(texts)
-    return fit_tagger(words, infer_tags(words, is_toxic), is_toxic)
+        return _fit(_sample(examples, sample_texts, sample_bytes))
 
 
 def learn_from_spans(
@@ -86,17 +94,9 @@ def learn_from_spans(
     """
     has_spans = (F.size("spans") > 0).eqNullSafe(True)
     marked = annotated.select(whole_text(), "spans", has_spans.alias("toxic"))
-    texts, is_toxic = _sample(marked, sample_texts, sample_bytes)
-    chosen = annotated.sparkSession.createDataFrame(pa.table({"text": texts.filter(is_toxic)}))
-    own_rows = marked.join(F.broadcast(chosen), "text", "semi")
-    spans_of = dict(own_rows.groupBy("text").agg(F.max("spans")).collect())
-    words = split_words(texts)
-    tags = np.zeros(len(words.codes), bool)
-    for first_word, text in zip(words.bounds, texts.filter(is_toxic).to_pylist()):
-        starts, ends = word_places(text)
-        for start, end in spans_of[text]:
-            tags[first_word + np.flatnonzero((start < ends) & (starts < end))] = True
-    return fit_tagger(words, tags, is_toxic)
+    chosen = F.broadcast(_sample(marked, sample_texts, sample_bytes))
+    own_rows = marked.join(chosen, ["text", "toxic"], "semi")
+    return _fit(own_rows.groupBy("text", "toxic").agg(F.max("spans").alias("spans")))
 
 
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -126,16 +126,41 @@ def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) ->
     return docs.mapInArrow(keep_clean, docs.schema)
 
 
-def _sample(examples: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """Bounded samples of the toxic and of the clean texts in that order, and which is which."""
-    toxic, clean = (
-        bounded_sample(examples.where(F.col("toxic") == label), max_texts, max_bytes)
-        .toArrow()["text"]
-        .combine_chunks()
-        .sort()
-        for label in (True, False)
-    )
-    return pa.concat_arrays([toxic, clean]), np.arange(len(toxic) + len(clean)) < len(toxic)
+def _sample(examples: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    def of_label(label: bool) -> DataFrame:
+        texts = bounded_sample(examples.where(F.col("toxic") == label), max_texts, max_bytes)
+        return texts.withColumn("toxic", F.lit(label))
+
+    return of_label(True).union(of_label(False))
+
+
+def _fit(sample: DataFrame) -> Tagger:
+    """Fit a tagger in one task, to the marked `spans` of a bounded sample if it has that column."""
+
+    def fit(batches: Batches) -> Iterator[Arrays]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches).sort_by("toxic").sort_by("text")
+        words, is_toxic = split_words(table["text"].combine_chunks()), table["toxic"].to_numpy()
+        is_marked = "spans" in table.column_names
+        tags = _marked_tags(table, words) if is_marked else infer_tags(words, is_toxic)
+        tagger = fit_tagger(words, tags, is_toxic)
+        fields = vars(tagger) | {"features": tagger.features.view(np.int64)}
+        yield {name: [value] for name, value in fields.items()}
+
+    fitted = map_batches(sample.repartition(1), fit, _TAGGER).collect()
+    features, weights, *others = fitted[0] if fitted else ([], [])
+    return Tagger(np.array(features, np.int64).view(np.uint64), np.array(weights), *others)
+
+
+def _marked_tags(table: pa.Table, words: Words) -> np.ndarray:
+    tags = np.zeros(len(words.codes), bool)
+    for first_word, row in zip(words.bounds, table.to_pylist()):
+        starts, ends = word_places(row["text"])
+        for span in row["spans"] or ():
+            overlaps = (span["start"] < ends) & (starts < span["end"])
+            tags[first_word + np.flatnonzero(overlaps)] = True
+    return tags
 
 
 def _spans(texts: pa.Array, words: Words, marginals: np.ndarray) -> list[list[tuple[int, int]]]:
