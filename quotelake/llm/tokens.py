@@ -24,7 +24,7 @@ REMEMBERED_WORDS = 2_000_000
 _ID_LISTS = pa.list_(pa.uint32())
 
 # Words whose ids depend on their neighbours in any tokenizer that looks across white space.
-_PROBE_WORDS = ["of", "the", "New", "York", "1", "23", "it", "'s", "...", "!", "e", "́", "ΟΣ"]
+_PROBE_TEXT = "of the New York 1 23 it 's ... ! e \u0301 ΟΣ"
 
 # Gives the ids of all texts end to end, and the bounds between the texts.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -113,7 +113,7 @@ class Encoder:
 
     def _ignores_white_space(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        words = " ".join(_PROBE_WORDS + added).split()
+        words = " ".join([_PROBE_TEXT, *added]).split()
         apart = self._ids_of(pa.array(words)).flatten().to_pylist()
         joined = [gap + gap.join(words) + gap for gap in (*" \t\n\v\f\r", "  ", "\r\n")]
         return all(ids == apart for ids in self._ids_of(pa.array(joined)).to_pylist())

@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\n\x0b\x0c\r"),
         (4, "one"),
         (5, "One  TWO\tthree\nfour"),
-        (6, "naïve ΟΔΟΣ İ e ́ 漢字 🙂 a\xa0b c\x1cd \x00 <|endoftext|> it's 12.5%"),
+        (6, "naïve ΟΔΟΣ İ e \u0301 漢字 🙂 a\xa0b c\x1cd \x00 <|endoftext|> it's 12.5%"),
         (7, prose(7, 30_000)),
         (8, "x" * 20_000),
         (9, prose(9, 60)),
