@@ -60,9 +60,13 @@ def is_held_out(folds: int) -> Column:
 
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """Columns `key` and `row`, a struct of all columns. Every task drops its own repeats first."""
+    """Columns `key` and `row`, a struct of all columns. Every task drops its own repeats first.
+
+    Of rows with one key, that stays whose other columns come first as text.
+    """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    others = F.col("row").withField("text", F.isnull("row.text")).cast("string")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(others))
     return keyed.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 

@@ -57,6 +57,13 @@ def test_one_row_is_fetched_for_each_key_with_one_shuffle_of_each_side(spark, co
     assert_same_rows(found.select("doc_id", "text"), wanted)
 
 
+@pytest.mark.parametrize("sources", ["abc", "cab"])
+def test_other_columns_decide_between_rows_with_one_id_and_text(spark, sources):
+    docs = documents(spark, [(1, "same", source) for source in sources], partitions=1)
+    kept = rows_with_keys(docs, docs.select(row_key().alias("key")))
+    assert_same_rows(kept.select("source"), [("a",)])
+
+
 def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     rows = [(number, f"{number:0100d}") for number in range(200)] * 2
     assert bounded_sample(documents(spark, rows), 30, 10_000).count() == 30
