@@ -45,6 +45,7 @@ def test_a_coin_can_slip_without_a_conflict_and_the_other_way_round(answer):
 def test_a_gap_is_longer_than_six_hours(answer):
     last = at(hours=12, microseconds=1)
     history = [quote("a", time) for time in (at(0), at(hours=6), last)]
+    history.append(quote("a", at(hours=6, microseconds=1), source="just in time"))
     assert_same_rows(
         answer(source_freshness_gaps, [*history, quote("a", at(hours=1), source=None)]),
         [
