@@ -54,6 +54,11 @@ def row_key(*others: str) -> Column:
     return key.cast("struct<doc_id: bigint, content_hash: bigint>")
 
 
+def other_columns(row: str) -> Column:
+    """A struct of a row's columns as text, in which `text` says only whether it is null."""
+    return F.col(row).withField("text", F.isnull(f"{row}.text")).cast("string")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves remainder 1. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
@@ -65,8 +70,7 @@ def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     Of rows with one key, that stays whose other columns come first as text.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    others = F.col("row").withField("text", F.isnull("row.text")).cast("string")
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(others))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(other_columns("row")))
     return keyed.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 

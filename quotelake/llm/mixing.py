@@ -23,6 +23,7 @@ from quotelake.llm.corpus import (
     whole_text,
 )
 from quotelake.llm.mix_schedule import SLOT, Schedule, share_out
+from quotelake.llm.repeats import salt_repeats
 from quotelake.llm.words import count_words
 from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import releasing_stashes, stash
@@ -33,6 +34,9 @@ Weigh = Callable[[Sequence[str | None]], Weights]
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 16_384
 
+# What the spans that one epoch takes of one row have in common.
+_USE = "row_number", "epoch", "key", "salt"
+
 
 class Mix(NamedTuple):
     """A planned mix.
@@ -76,7 +80,8 @@ def plan_mix(
     columns are ignored. No rows give an empty mix.
     """
     spark = docs.sparkSession
-    texts = docs.select(row_key("source").alias("key"), "source", whole_text())
+    docs, salt = salt_repeats(docs.select("doc_id", "source", whole_text()))
+    texts = docs.select(row_key("source").alias("key"), F.col(salt).alias("salt"), "source", "text")
     counted = map_texts(texts, lambda some: {"size": count_words(some)}, {"size": "bigint"})
     with releasing_stashes() as keep:
         sized = stash(counted)
@@ -107,13 +112,13 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     starts = F.collect_list("word_start")
     ends = F.collect_list(F.col("word_start") + F.col("length"))
-    taken = mix.spans.groupBy("row_number", "epoch", "key", "size").agg(
+    taken = mix.spans.groupBy(*_USE, "size").agg(
         F.sort_array(F.array_except(starts, ends)).alias("starts"),
         F.sort_array(F.array_except(ends, starts)).alias("ends"),
         (F.sum("length") == F.col("size")).alias("is_whole"),
     )
     texts = F.when(F.col("is_whole"), F.array("row.text")).otherwise(_excerpts("starts", "ends"))
-    joined = one_row_per_key(docs, row_key("source")).join(taken, "key")
+    joined = _with_rows(taken, docs, mix)
     excerpts = joined.select(F.col("row").dropFields("text").alias("row"), texts.alias("texts"))
     # A plain explode would add a filter for empty arrays, which cuts every text a second time.
     rows = excerpts.select("row", F.explode_outer("texts").alias("text"))
@@ -124,12 +129,11 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix as blocks to train on: `shard`, `slot`, `source`, and the `doc_ids` and `texts`."""
     end = (F.col("word_start") + F.col("length")).alias("word_end")
     span = F.struct("shard", "slot", "offset", "word_start", end)
-    taken = mix.spans.groupBy("row_number", "epoch", "key").agg(F.collect_list(span).alias("spans"))
+    taken = mix.spans.groupBy(*_USE).agg(F.collect_list(span).alias("spans"))
     texts = _excerpts("spans.word_start", "spans.word_end").alias("text")
     parts = F.sort_array(F.collect_list(F.struct("spans.offset", "doc_id", "text")))
     return (
-        one_row_per_key(docs, row_key("source"))
-        .join(taken, "key")
+        _with_rows(taken, docs, mix)
         .select("key.doc_id", "row.source", "spans", texts)
         .select("doc_id", "source", F.inline(F.arrays_zip("spans", "text")))
         .groupBy("spans.shard", "spans.slot", "source")
@@ -137,6 +141,20 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _with_rows(taken: DataFrame, docs: DataFrame, mix: Mix) -> DataFrame:
+    """Add the `row` of each `key`.
+
+    A much repeated row is first copied to as many lanes as there are tasks, and its uses are dealt
+    to those by their salt. That takes a second shuffle of the texts, which other corpora skip.
+    """
+    rows = one_row_per_key(docs, row_key("source"))
+    if mix.documents.where("salt IS NOT NULL").isEmpty():
+        return rows.join(taken, "key")
+    lane = F.pmod("salt", F.lit(shuffle_partitions(docs.sparkSession))).alias("lane")
+    in_lanes = rows.join(mix.documents.select("key", lane).distinct(), "key")
+    return join_by_key(taken.select("*", lane).hint("merge"), in_lanes, ["key", "lane"])
+
+
 def _source_targets(
     sized: DataFrame, weights: Weights | Weigh, volume: float, max_epochs: float
 ) -> pa.Table:
@@ -161,7 +179,7 @@ def _lay_end_to_end(sized: DataFrame) -> DataFrame:
 
     Each source is summed in as many ranges of the hash as there are tasks, however large it is.
     """
-    draw = F.xxhash64("key")
+    draw = F.xxhash64("key", "salt")
     bits = shuffle_partitions(sized.sparkSession).bit_length() + 1
     ranged = sized.withColumn("range", F.shiftright(draw, 64 - bits))
 
@@ -176,7 +194,8 @@ def _lay_end_to_end(sized: DataFrame) -> DataFrame:
         totals.select("source", "range", range_start),
         ["source", "range"],
     )
-    return joined.select("key", "source", "size", F.expr("range_start + within").alias("start"))
+    start = (F.col("range_start") + F.col("within")).alias("start")
+    return joined.select("key", "salt", "source", "size", start)
 
 
 def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
@@ -193,6 +212,7 @@ def _cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
             (first - block_start).alias("offset"),
             "row_number",
             "key",
+            "salt",
             "size",
             (first - start).alias("word_start"),
             (last - first).alias("length"),

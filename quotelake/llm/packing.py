@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import Arrays, Batches, bounds_of, map_batches, segment_bytes, slices
 from quotelake.llm.corpus import ids_and_texts, read_documents, shuffle_partitions
+from quotelake.llm.repeats import salt_repeats
 from quotelake.llm.tokens import Encode, read_tokenizer, shared_encoder
 
 SEQUENCE_TOKENS = 4096
@@ -70,7 +71,8 @@ def pack_documents(
 
     [size] = docs.agg(F.sum(F.octet_length("text") + 1)).first()
     tasks = min(math.ceil((size or 1) / LEAST_TASK_BYTES), shuffle_partitions(spark))
-    draw = F.xxhash64("doc_id", "text")
+    docs, salt = salt_repeats(docs)
+    draw = F.xxhash64("doc_id", "text", salt)
     return map_batches(docs.repartition(tasks, draw).sortWithinPartitions(draw), pack, PACKED_PIECE)
 
 

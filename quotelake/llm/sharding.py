@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.corpus import read_documents, shuffle_partitions, whole_text
+from quotelake.llm.repeats import salt_repeats
 from quotelake.sources.scratch import releasing_stashes, stash
 
 SHARDS = 40
@@ -68,16 +69,17 @@ def shard_documents(
 
     Rows are sorted by the integer `order`, which is by default a hash that shuffles them. Nulls
     come first and ties go by a hash of id and text, so a frequent value spreads over many shards.
-    Only rows that repeat in all three stay together. Each border lies within `tolerance` times a
-    shard's size of its ideal place, or else at the nearest gap between rows. Shards are empty if
-    there are too few rows.
+    So does a much repeated row, while a few repeats stay together. Each border lies within
+    `tolerance` times a shard's size of its ideal place, or else at the nearest gap between rows.
+    Shards are empty if there are too few rows.
 
     A shard is sorted in several parts, so that few shards still occupy a large cluster.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     parts = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
-    key = _sort_key(F.xxhash64(whole_text(), "doc_id") if order is None else order)
+    docs, salt = salt_repeats(docs)
+    key = _sort_key(F.xxhash64(whole_text(), "doc_id", salt) if order is None else order, salt)
     with releasing_stashes():
         sizes = stash(docs.select(key.alias("key"), row_size().alias("size")))
         splitters = find_splitters(sizes, _goals(shards, parts, tolerance))
@@ -85,7 +87,8 @@ def shard_documents(
     starts = [0] + [splitter.rows_below for splitter in splitters]
     first_slots = np.array([row - starts[part - part % parts] for part, row in enumerate(starts)])
     borders = [splitter.key for splitter in splitters if splitter.key is not None]
-    keyed = docs.select(key.alias("key"), F.struct("*").dropFields("shard", "slot").alias("row"))
+    others = F.struct("*").dropFields("shard", "slot", salt)
+    keyed = docs.select(key.alias("key"), others.alias("row"))
     rank = F.row_number().over(Window.partitionBy("part").orderBy("key"))
     return (
         keyed.withColumn("part", _range_number(borders))
@@ -166,10 +169,10 @@ def _as_key(number: int) -> bytes | None:
     return number.to_bytes(_KEY_BYTES) if number < 256**_KEY_BYTES else None
 
 
-def _sort_key(order: Column) -> Column:
+def _sort_key(order: Column, salt: str) -> Column:
     """Sixteen bytes that sort as the order and then the tie-breaking hash do."""
     unsigned = F.coalesce(order.cast("long").bitwiseXOR(-(2**63)), F.lit(0))
-    halves = unsigned, F.xxhash64("doc_id", whole_text())
+    halves = unsigned, F.xxhash64("doc_id", whole_text(), salt)
     return F.unhex(F.concat(*(F.lpad(F.hex(half), _KEY_BYTES, "0") for half in halves)))
 
 

@@ -37,6 +37,7 @@ from quotelake.llm.batches import (
     slices,
 )
 from quotelake.llm.corpus import bounded_sample, ids_and_texts, read_documents
+from quotelake.llm.repeats import salt_repeats
 from quotelake.llm.storage import create_file, new_output_folder, open_file, part_name
 from quotelake.llm.tokens import ID_TYPE, Encode, largest_id, read_tokenizer, shared_encoder
 from quotelake.sources.files import Folder
@@ -108,7 +109,8 @@ def write_token_store(
         if (first := next(own, None)) is not None:
             yield _write_part(chain([first], own), folder, encode, id_type, dictionary)
 
-    order = "doc_id", F.xxhash64("text")
+    docs, salt = salt_repeats(docs)
+    order = "doc_id", F.xxhash64("text"), salt
     in_order = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = sorted(map_batches(in_order, write, PART).collect())
     starts = bounds_of([part["n_tokens"] for part in parts]).tolist()

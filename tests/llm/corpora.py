@@ -20,7 +20,8 @@ from tests.builders import arrow_table
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "key row value name position width size start length piece offset draw lane part shard slot "
-    "block bucket node root kept score count word digest payload bytes rank sequence_id toxic"
+    "block bucket node root kept score count word digest payload bytes rank sequence_id toxic "
+    "salt copy"
 ).split()
 
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
