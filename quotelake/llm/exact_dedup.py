@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import once
 from quotelake.llm.corpus import read_documents, row_key, rows_with_keys, whole_text
+from quotelake.llm.repeats import salt_repeats
 from quotelake.operators.joins import join_by_key
 from quotelake.sources.scratch import releasing_stashes, stash
 
@@ -92,9 +93,13 @@ def _identify(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each block as a `value`, with its `position` among the `width` blocks of its text."""
-    texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("bytes"))
-    row = F.struct("key", F.unhex(F.sha2("bytes", 256)).alias("digest"))
+    """Each block as a `value`, with its `position` among the `width` blocks of its text.
+
+    A salt tells the copies of a much repeated row apart, so that no `row` has many `repeats`.
+    """
+    docs, salt = salt_repeats(docs.select("doc_id", "text"))
+    texts = docs.select(row_key().alias("key"), salt, whole_text().cast("binary").alias("bytes"))
+    row = F.struct("key", F.unhex(F.sha2("bytes", 256)).alias("digest"), salt)
     width = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int")
 
     def cut(whole: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import packing
+from quotelake.llm.exact_dedup import _blocks, find_exact_duplicates
 from quotelake.llm.mixing import mixed_documents, plan_mix
 from quotelake.llm.repeats import MANY_REPEATS, salt_repeats
 from quotelake.llm.sharding import row_size, shard_documents
@@ -18,7 +19,8 @@ from tests.llm.test_packing import sequences_of
 from tests.llm.test_sharding import shards_of
 
 COPIES = 1000
-ROWS = [(number, prose(number, 20)) for number in range(COPIES)] + [(None, prose(-1, 20))] * COPIES
+ROWS = [(number, prose(number, 20)) for number in range(COPIES)]
+ROWS += [(None, prose(COPIES, 20))] * COPIES
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +68,14 @@ def test_shards_stay_equal(spark, order):
     assert len(sizes) == 10 and max(sizes) < 1.02 * min(sizes)
 
 
+def test_the_copies_are_named_one_by_one_and_a_single_one_stays(spark):
+    docs = documents(spark, ROWS)
+    assert _blocks(docs, 64).groupBy("row", "position").count().where("count > 1").isEmpty()
+    copies = find_exact_duplicates(docs, 64).where("doc_id IS NULL")
+    counted = copies.groupBy("group_size", "kept").count()
+    assert_same_rows(counted, [(COPIES, True, 1), (COPIES, False, COPIES - 1)])
+
+
 def test_all_tasks_pack_the_copies(spark, monkeypatch):
     monkeypatch.setattr(packing, "LEAST_TASK_BYTES", 1000)
     packed = stash(packing.pack_documents(documents(spark, ROWS), 512))
