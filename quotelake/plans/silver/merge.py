@@ -3,22 +3,29 @@
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import ingestion_date
 from quotelake.lake import sandbox
 from quotelake.operators.groups import greatest_per_key
-from quotelake.operators.merge import upsert
+from quotelake.operators.merge import shared_keys, upsert
 from quotelake.schemas import QUOTE_KEY, QUOTE_PRECEDENCE
 from quotelake.sources.inputs import read_quotes, read_staged_quotes
+from quotelake.sources.scratch import releasing_stashes, stash
 from quotelake.sources.tables import Change, Draft, Table
 from quotelake.sources.versions import Version
 
-# Given the stored rows of some days and the staged rows, gives the rows to store in their place.
-MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
+# Given the stored rows of some days, the staged rows and the keys with an id that both have, gives
+# the rows to store in their place.
+MergeRule = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
+_HOUR = "unix_date(date(ingestion_ts)) * 24 + hour(ingestion_ts)"
 
-def merge_quotes(stored: DataFrame, staged: DataFrame) -> DataFrame:
+
+def merge_quotes(
+    stored: DataFrame, staged: DataFrame, shared: DataFrame | None = None
+) -> DataFrame:
     """Give the stored rows after a merge.
 
     Of staged rows with one key, the one fetched last counts. Rows without an id match nothing,
@@ -26,36 +33,58 @@ def merge_quotes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """
     has_id = F.col("coin_id").isNotNull()
     winners = greatest_per_key(staged.where(has_id), QUOTE_KEY, QUOTE_PRECEDENCE)
-    merged = upsert(stored, winners, QUOTE_KEY)
+    merged = upsert(stored, winners, QUOTE_KEY, shared)
     return merged.unionByName(staged.where(~has_id), allowMissingColumns=True)
 
 
+@releasing_stashes()
 def merge_into_history(
     history: Table, staged: DataFrame, load: str | None = None, rule: MergeRule = merge_quotes
 ) -> list[str]:
     """Merge in one commit, at most once per `load`, and return the days that have staged rows.
 
     A key holds its own day, so no other day is read. A day is rewritten only if it already has
-    one of the staged batches. New batches, the usual case, are added next to the stored files.
+    one of the staged keys. New quotes, the usual case, are added next to the stored files.
     """
-    days = history.days_of(staged)
-    history.change(partial(_plan_merge, history, staged, rule, days), days, load)
+    plan, days = _planner(history, staged, rule)
+    history.change(plan, days, load)
     return days
 
 
+@releasing_stashes()
 def prepare_merge(history: Table, staged: DataFrame) -> Draft:
     """Do the work of a merge, and leave publishing it to `history.commit`."""
-    days = history.days_of(staged)
-    return history.prepare(partial(_plan_merge, history, staged, merge_quotes, days), days)
+    return history.prepare(*_planner(history, staged, merge_quotes))
+
+
+def _planner(
+    history: Table, staged: DataFrame, rule: MergeRule
+) -> tuple[Callable[[Version], Change], list[str]]:
+    """What works a merge out from a version, and the days that have staged rows.
+
+    The calendar bounds how many staged hours there can be, which it does not for batches.
+    """
+    found = staged.select(ingestion_date(), F.expr(_HOUR)).distinct().collect()
+    days = sorted({str(day) for day, _ in found})
+    # Spelt as SQL, because thousands of literals are slow to build one by one.
+    hours = ", ".join(str(hour) for _, hour in found if hour is not None)
+    in_staged_hour = F.expr(f"{_HOUR} IN ({hours})") if hours else F.lit(False)
+    return partial(_plan_merge, history, staged, rule, days, in_staged_hour), days
 
 
 def _plan_merge(
-    history: Table, staged: DataFrame, rule: MergeRule, days: Collection[str], base: Version
+    history: Table,
+    staged: DataFrame,
+    rule: MergeRule,
+    days: Collection[str],
+    in_staged_hour: Column,
+    base: Version,
 ) -> Change:
-    stored_batches = history.read(days, base).select("ingestion_ts").distinct()
-    staged_batches = staged.select("ingestion_ts").distinct()
-    reloaded_days = history.days_of(stored_batches.join(staged_batches, "ingestion_ts"))
-    return Change(rule(history.read(reloaded_days, base), staged), replaces=reloaded_days)
+    """One pass over the stored keys tells both which days to rewrite and which quotes are new."""
+    rivals = history.read(days, base).where(in_staged_hour)
+    shared = stash(shared_keys(rivals, staged, QUOTE_KEY).where(F.col("coin_id").isNotNull()))
+    reloaded_days = history.days_of(shared)
+    return Change(rule(history.read(reloaded_days, base), staged, shared), replaces=reloaded_days)
 
 
 def merge_staging_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ def _ambiguous_batches(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return clashes.groupBy("ingestion_ts").agg(F.count("*").alias("clashing_keys"))
 
 
-def _merge_unambiguous(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    failed = stash(_ambiguous_batches(stored, staged))
+def _merge_unambiguous(stored: DataFrame, staged: DataFrame, shared: DataFrame) -> DataFrame:
+    failed = stash(_ambiguous_batches(shared, staged))
     staged = join_by_key(staged, failed, ["ingestion_ts"], "left_anti")
     updates = greatest_per_key(staged.dropna(subset="coin_id"), QUOTE_KEY, QUOTE_PRECEDENCE)
-    inserts = unmatched(staged, stored.dropna(subset="coin_id"), QUOTE_KEY)
+    inserts = unmatched(staged, shared, QUOTE_KEY)
     return update(stored, updates, QUOTE_KEY).unionByName(inserts, allowMissingColumns=True)
 
 

@@ -43,12 +43,13 @@ def follow_raw_pages(lake: Lake, envelopes: DataFrame, every: str | None = None)
     def apply(batch: DataFrame, load: str) -> None:
         is_sound, has_id = F.col("fault").isNull(), F.col("coin_id").isNotNull()
         with cached(parse_pages(batch)) as pages:
+            recorded = _recorded_origins(lake.table(QUOTE_ORIGINS), pages.where(is_sound))
             quotes = sound_quotes(pages.where(is_sound))
             refused = refused_pages(pages.where(~is_sound)).unionByName(
                 _without_id(quotes.where(~has_id))
             )
             _quarantine_once(lake.table(QUARANTINE), refused, load)
-            _load_unless_outranked(lake, quotes.where(has_id), load)
+            _load_unless_outranked(lake, quotes.where(has_id), recorded, load)
 
     return start(lake, "ingest", envelopes, apply, every)
 
@@ -66,24 +67,29 @@ def _without_id(quotes: DataFrame) -> DataFrame:
 
 def _quarantine_once(quarantine: Table, refused: DataFrame, load: str) -> None:
     """Leave out what is there already, from a page that came twice or an earlier checkpoint."""
-    if not refused.isEmpty():
-        item = ["file_key", "page_number", "position", "reason"]
-        quarantine.append(join_by_key(refused, quarantine.read().select(item), item, "anti"), load)
+    item = ["file_key", "page_number", "position", "reason"]
+    with cached(refused):
+        if not refused.isEmpty():
+            known = quarantine.read().select(item)
+            quarantine.append(join_by_key(refused, known, item, "anti"), load)
 
 
-def _load_unless_outranked(lake: Lake, quotes: DataFrame, load: str) -> None:
+def _recorded_origins(origins: Table, pages: DataFrame) -> DataFrame:
+    """The origins on record for the batches of some pages, found without flattening the pages."""
+    batches = pages.select("ingestion_ts").distinct()
+    return join_by_key(origins.read(origins.days_of(pages)), batches, ["ingestion_ts"], "semi")
+
+
+def _load_unless_outranked(lake: Lake, quotes: DataFrame, recorded: DataFrame, load: str) -> None:
     """Append the origins of the quotes that outrank all earlier ones, then merge those quotes.
 
     A quote wins a tie with its own record, which it meets when a crash came between the two steps.
     """
-    origins = lake.table(QUOTE_ORIGINS)
-    batches = quotes.select("ingestion_ts").distinct()
-    recorded = join_by_key(origins.read(origins.days_of(quotes)), batches, ["ingestion_ts"], "semi")
     arrived = quotes.withColumn("is_new", F.lit(True))
     rivals = arrived.unionByName(recorded, allowMissingColumns=True)
     best = greatest_per_key(rivals, QUOTE_KEY, [*DELIVERY_ORDER, "is_new"])
     with cached(best.where("is_new")) as winners:
-        origins.append(winners, load)
+        lake.table(QUOTE_ORIGINS).append(winners, load)
         merge_into_history(lake.history, winners.select(*QUOTE), load)
 
 

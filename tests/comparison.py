@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -43,20 +43,35 @@ def plan_of(rows: DataFrame) -> str:
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gather the physical plans of all that a block runs, writes included, once it ends."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
-
-    def next_execution() -> int:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        last = store.executionsList(max(store.executionsCount() - 1, 0), 1)
-        return 0 if last.isEmpty() else last.head().executionId() + 1
-
-    first = next_execution()
+    first = _next_execution(spark)
     yield plans
-    executions = map(store.execution, range(first, next_execution()))
+    executions = map(store.execution, range(first, _next_execution(spark)))
     # Spark forgets the plan of an execution if a job that it cancelled ends after it.
     described = (found.get().physicalPlanDescription() for found in executions if found.isDefined())
     plans += filter(None, described)
 
 
+@contextmanager
+def file_scans(spark: SparkSession) -> Iterator[Callable[[str], int]]:
+    """Give a function that tells, once a block ends, how often it scanned a folder's files.
+
+    A scan behind a cache shows in several plans, but counts once.
+    """
+    store, scans = spark._jsparkSession.sharedState().statusStore(), {}
+    setting = "spark.sql.maxMetadataStringLength"
+    first, before = _next_execution(spark), spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        yield lambda folder: sum(f"/{folder}" in scan for scan in scans.values())
+    finally:
+        spark.conf.set(setting, before)
+    for execution in range(first, _next_execution(spark)):
+        nodes = store.planGraph(execution).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name().startswith("Scan"):
+                scans[node.metrics().head().accumulatorId()] = node.desc()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
@@ -75,6 +90,13 @@ def assert_same_rows(
     assert len(actual) == len(expected)
 
 
+def _next_execution(spark: SparkSession) -> int:
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    last = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+    return 0 if last.isEmpty() else last.head().executionId() + 1
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[Sequence]:
     def exact_values_first(row: Sequence) -> tuple:
         doubles = [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]

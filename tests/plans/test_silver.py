@@ -37,7 +37,7 @@ from tests.builders import (
     quote,
     quotes,
 )
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, file_scans, plan_of
 from tests.odd_rows import HISTORY
 
 STORED = [("a", at(0), 1.0), ("a", at(1), 2.0), ("b", at(1), 3.0), ("a", at(2), 4.0)]
@@ -72,6 +72,40 @@ def test_a_correction_rewrites_only_its_day_and_the_last_page_wins(spark, histor
     assert all(day_name(1) in file for file in difference.inputFiles())
 
 
+def test_a_late_page_of_a_batch_is_added_without_rewriting_its_day(spark, history):
+    files = set(history.read().inputFiles())
+    merge_into_history(history, quotes(spark, quote("c", at(1), page_number=2)))
+    assert files < set(history.read().inputFiles())
+    assert_same_rows(prices(history.read()), [*STORED, ("c", at(1), 1.0)])
+
+
+def test_a_merge_reads_the_stored_keys_once_and_the_stored_rows_once(spark, history):
+    with file_scans(spark) as scans_of:
+        merge_into_history(history, quotes(spark, quote("b", at(1), 9.0), quote("c", at(1))))
+    assert scans_of(history.spec.name) == 2
+
+
+def test_a_merge_keeps_repeated_rows_and_matches_no_null_id(spark, history):
+    unmatched = [(None, at(0), 5.0), (None, at(1), 5.0), ("c", at(1), 6.0), ("c", at(1), 7.0)]
+    history.append(quotes(spark, *(quote(*row) for row in unmatched), quote("b", at(1), 8.0)))
+    added = [(None, at(0), 5.0), (None, at(1), 5.0), (None, at(1), 5.0), ("", at(1), None)]
+    staged = [*added, *[("b", at(1), 9.0), ("new", at(2), 1.0)] * 2]
+    days = merge_into_history(history, quotes(spark, *(quote(*row) for row in staged)))
+    assert days == [day_name(0), day_name(1), day_name(2)]
+    assert merge_into_history(history, quotes(spark)) == []
+    kept = [row for row in STORED if row[0] != "b"]
+    assert_same_rows(
+        prices(history.read()),
+        [*kept, *unmatched, *added, *[("b", at(1), 9.0)] * 2, ("new", at(2), 1.0)],
+    )
+
+
+def test_a_merge_refuses_a_quote_without_a_time(spark, history):
+    with pytest.raises((PySparkException, Py4JJavaError), match="without ingestion_ts"):
+        merge_into_history(history, quotes(spark, quote("a", at(0), 7.0), quote("a", None)))
+    assert_same_rows(prices(history.read()), STORED)
+
+
 def test_a_failed_merge_leaves_the_history_as_it_was(spark, history):
     staged = quotes(spark, quote("a", at(0), 7.0), quote("b", at(1))).repartition(2)
     broken = F.when(F.col("coin_id") == "b", F.raise_error("made-up failure")).otherwise("top")

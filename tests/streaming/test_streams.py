@@ -32,7 +32,7 @@ from tests.builders import (
     quotes,
     response,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, file_scans
 
 
 @pytest.fixture
@@ -152,6 +152,19 @@ def test_a_correction_survives_the_late_arrival_of_the_original(spark, lake, del
     assert_same_rows(quarantined, [("2", 2, "null_id"), ("1", 0, "bad_json")])
 
 
+def test_arriving_pages_read_no_stored_table_more_than_needed(spark, lake, deliver):
+    deliver(follow_raw_pages, envelopes(spark, envelope("1", at(0), page(coin("a"), coin(None)))))
+    correction = envelope("2", at(0), page(coin("a", 2.0), coin("b")))
+    no_ids, no_data = envelope("3", at(1), page(coin(None))), envelope("4", at(2), None)
+    with file_scans(spark) as scans_of:
+        deliver(follow_raw_pages, envelopes(spark, correction, correction, no_ids, no_data))
+    assert scans_of(lake.history.spec.name) == 2
+    assert scans_of(QUARANTINE.name) == 1
+    assert_same_rows(prices(lake.history.read()), [("a", at(0), 2.0), ("b", at(0), 1.0)])
+    quarantined = lake.table(QUARANTINE).read().select("file_key", "reason")
+    assert_same_rows(quarantined, [("1", "null_id"), ("3", "null_id"), ("4", "bad_json")])
+
+
 @pytest.fixture
 def without_checkpoints(spark, tmp_path):
     """Copy the lake's tables to a new root, and run a job there over the inbox and further rows."""
