Stop recomputing price series in stream_price_alerts

Symptom: Once one coin had a long series, each micro-batch scanned the prices of all coins 13 times. It also read its arriving files twice.
Evidence: On 0.06 GB, each micro-batch counted rows per coin seven times and shuffled the long series three times.
Fix: Compute each of these once. The long coins and their rows are set aside, the uses of their slices share one shuffle, and the arriving rows are held until they are logged and summarised.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1437 -> 1176 s, shuffle 3.29 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 3.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3611 -> 3234 s, shuffle 18.70 -> 15.21 GB, spill 0.00 -> 0.00 GB, read 59.94 -> 22.56 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1347 -> 1173 s, shuffle 3.07 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 3.71 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.joins import join_by_key
 from quotelake.operators.slices import SLICE, slice_heavy_keys
 from quotelake.session import ship_with_tasks
+from quotelake.sources.scratch import stash
 
 ship_with_tasks(__name__)
 
@@ -49,7 +50,7 @@ def anchor_points(
 ) -> DataFrame:
     """Give the rows that become an anchor, each with the `previous_anchor`, null for the first.
 
-    Values are positive, and `time` is unique within a key. `rows` is read several times.
+    Values are positive, and `time` is unique within a key. `rows` is read up to three times.
     """
 
     @F.pandas_udf("array<int>")
@@ -127,7 +128,7 @@ def _pieces(
     def uncut(series: DataFrame) -> DataFrame:
         return series.groupBy(key).agg(in_order, F.lit(None).cast("double").alias("start"))
 
-    long_series = rows.groupBy(key).count().where(F.col("count") > slice_rows)
+    long_series = stash(rows.groupBy(key).count().where(F.col("count") > slice_rows).select(key))
     long_keys = long_series.count()
     if not long_keys:
         return uncut(rows)
@@ -135,7 +136,7 @@ def _pieces(
         long_series = F.broadcast(long_series)
 
     short, long = (join_by_key(rows, long_series, [key], how) for how in ("left_anti", "left_semi"))
-    sliced = slice_heavy_keys(long, [key], time).withColumnRenamed(SLICE, "stretch")
+    sliced = slice_heavy_keys(stash(long), [key], time).withColumnRenamed(SLICE, "stretch")
     place = F.row_number().over(Window.partitionBy(key, "stretch").orderBy(time)) - 1
     number = F.shiftleft(F.col("stretch").cast("bigint"), 32) + F.floor(place / slice_rows)
     numbered = sliced.withColumn(SLICE, number)
@@ -167,8 +168,9 @@ def _starting_anchors(slices: DataFrame, key: str, band: Band) -> DataFrame:
     earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     low, high = F.min(F.array_min("values")), F.max(F.array_max("values"))
     extremes = low.over(earlier).alias("low"), high.over(earlier).alias("high")
+    # A plain join would filter nulls below the shuffle of the slices, which then cannot be reused.
     return (
-        slices.join(slices.select(key, SLICE, *extremes), [key, SLICE])
+        join_by_key(slices, slices.select(key, SLICE, *extremes), [key, SLICE])
         .select(key, SLICE, candidates("values", "low", "high").alias("candidates"))
         .select(key, SLICE, "candidates.*")
         .repartition(key)

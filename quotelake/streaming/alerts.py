@@ -53,10 +53,12 @@ def follow_alerts(lake: Lake, quotes: DataFrame, every: str | None = None) -> St
     log, anchors = lake.table(ALERT_QUOTES), lake.table(PRICE_ANCHORS)
 
     def apply(batch: DataFrame, load: str) -> None:
-        log.append(batch, load)
         arrivals = batch.groupBy("coin_id").agg(F.min("ingestion_ts").alias("since"))
-        with cached(arrivals):
+        with cached(batch), cached(arrivals):
+            log.append(batch, load)
             (first_day,) = arrivals.agg(F.min("since").cast("date")).first()
+            # Released early, so that it is never held alongside the series.
+            batch.unpersist()
             if first_day:
                 all_days = [*log.days(), END_OF_TIME.date().isoformat()]
                 days = [day for day in all_days if day >= first_day.isoformat()]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from quotelake.operators.anchors import Band, anchor_points, breakaway_candidates, final_anchors
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, file_scans
 
 BAND = Band(0.9, 1.1)
 
@@ -51,3 +51,20 @@ def test_cutting_long_series_changes_nothing(spark, slice_rows):
     rows = frame(spark, {"key": "string", "time": "bigint", "value": "double"}, points)
     expected = [(key, *point) for key, values in series.items() for point in walk(values.tolist())]
     assert_same_rows(anchor_points(rows, "key", "time", "value", BAND, slice_rows), expected)
+
+
+def test_a_long_series_is_found_and_set_apart_once(spark, tmp_path):
+    series = {"long": [100.0 + 7 * (time % 5) for time in range(200)], None: [1.0, 1.05, 2.0]}
+    points = [
+        {"key": key, "time": time, "value": value}
+        for key, values in series.items()
+        for time, value in enumerate(values)
+    ]
+    folder = str(tmp_path / "series")
+    columns = {"key": "string", "time": "bigint", "value": "double"}
+    frame(spark, columns, points).write.parquet(folder)
+    expected = [(key, *point) for key, values in series.items() for point in walk(values)]
+    rows = spark.read.parquet(folder)
+    with file_scans(spark) as scans_of:
+        assert_same_rows(anchor_points(rows, "key", "time", "value", BAND, 25), expected)
+    assert scans_of("series") == 3

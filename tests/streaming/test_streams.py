@@ -109,6 +109,23 @@ def test_a_late_quote_withdraws_the_alert_that_it_invalidates(spark, lake, deliv
     assert_same_rows(read_alerts(lake), expected)
 
 
+def test_alerts_read_each_arriving_quote_once(spark, lake, tmp_path):
+    rows, inbox = quotes(spark, quote("a", at(0)), quote("a", at(1), 2.0)), str(tmp_path / "inbox")
+    rows.write.parquet(inbox)
+    query = follow_alerts(lake, spark.readStream.schema(rows.schema).parquet(inbox))
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2
+
+
+def test_alerts_pass_over_unusable_and_repeated_quotes(spark, lake, deliver):
+    unusable = [quote(None, at(0), 1.0), quote(None, at(1), 9.0), quote("a", at(0), None)]
+    deliver(follow_alerts, quotes(spark, *unusable, quote("a", at(0), 0.0)))
+    assert read_alerts(lake).isEmpty()
+    rivals = [quote("a", at(2), 200.0), quote("a", at(2), 80.0, page_number=2)]
+    deliver(follow_alerts, quotes(spark, *unusable, *[quote("a", at(1), 100.0), *rivals] * 2))
+    assert_same_rows(read_alerts(lake), [("a", at(2), 80.0, 100.0, "down")])
+
+
 def test_an_old_anchor_counts_although_its_day_is_not_read(spark, lake, deliver, tmp_path):
     deliver(follow_alerts, quotes(spark, quote("a", at(0), 100.0)))
     # Made-up damage, which would fail any job that reads this day.
