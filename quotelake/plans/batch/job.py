@@ -30,8 +30,14 @@ class RunSummary(NamedTuple):
 
 
 def merge_all(lake: Lake, staged: DataFrame, load: str | None = None) -> None:
-    """Merge every staged batch, letting the quote that was fetched last win."""
-    merge_into_history(lake.history, staged, load)
+    """Merge every staged batch, letting the quote that was fetched last win.
+
+    The staged rows of a `load` that the history already has are not read again.
+    """
+    if lake.history.version_of(load):
+        lake.history.declare()
+    else:
+        merge_into_history(lake.history, staged, load)
 
 
 def run_batch(

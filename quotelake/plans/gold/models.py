@@ -1,8 +1,9 @@
 """The staging view and the two gold tables, built per target such as dev or prod."""
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.lake import DEFAULT_TARGET, HISTORY, Lake, name_for_target, sandbox
@@ -12,7 +13,7 @@ from quotelake.session import run_together
 from quotelake.sources.catalog import point_table_at, replace_view
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import input_location, read_quotes, read_staged_quotes
-from quotelake.sources.scratch import stash
+from quotelake.sources.scratch import releasing_stashes, stash
 from quotelake.sources.tables import Table
 from quotelake.sources.versions import TableSpec
 
@@ -34,8 +35,15 @@ DAILY = TableSpec(
 LATEST = TableSpec("{target}_gold.coins_latest", {**COIN, "ingestion_ts": "timestamp_ntz"})
 
 
-def daily_measures(dated_quotes: DataFrame) -> DataFrame:
-    """Mean price, peak market cap and summed volume per coin and `ingestion_date`.
+class DailySummary(NamedTuple):
+    """The daily measures with each coin's last `ingestion_ts` of the day, and their history."""
+
+    rows: DataFrame
+    history: DataFrame
+
+
+def daily_measures(dated_quotes: DataFrame, *others: Column) -> DataFrame:
+    """Mean price, peak market cap, summed volume and any `others` per coin and `ingestion_date`.
 
     Volume is summed over snapshots, so a day with more batches shows more of it.
     """
@@ -43,6 +51,7 @@ def daily_measures(dated_quotes: DataFrame) -> DataFrame:
         F.avg("current_price").alias("avg_price"),
         F.max("market_cap").alias("max_market_cap"),
         F.sum("total_volume").alias("total_volume"),
+        *others,
     )
 
 
@@ -52,9 +61,9 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
     return greatest_per_key(quotes.select(*QUOTE), ["coin_id"], order).select(*LATEST.columns)
 
 
-def newest_in_history(history: DataFrame) -> DataFrame:
+def newest_in_history(history: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """`newest_quotes` for stored rows, of which nearly all are outdated."""
-    return newest_quotes(possibly_newest(history, "coin_id", "ingestion_ts"))
+    return newest_quotes(possibly_newest(history, "coin_id", "ingestion_ts", times))
 
 
 def declare_source(spark: SparkSession, data_dir: str) -> None:
@@ -76,33 +85,48 @@ def build_staging_view(spark: SparkSession, target: str = DEFAULT_TARGET) -> Dat
     return spark.table(name)
 
 
-def build_daily(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> Table:
-    """Replace the daily table in full, reading through the staging view."""
+def build_daily(
+    lake: Lake,
+    target: str = DEFAULT_TARGET,
+    built_from: int | None = None,
+    summary: DailySummary | None = None,
+) -> Table:
+    """Replace the daily table in full, from the staging view or a `summary` of it."""
     table, view = lake.table(DAILY, target), name_for_target(STAGING_VIEW, target)
-    table.replace(daily_measures(lake.spark.table(view)), built_from)
+    table.replace(summary.rows if summary else daily_measures(lake.spark.table(view)), built_from)
     return table
 
 
-def build_latest(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> Table:
+def build_latest(
+    lake: Lake,
+    target: str = DEFAULT_TARGET,
+    built_from: int | None = None,
+    summary: DailySummary | None = None,
+) -> Table:
     """Replace the newest-quote table in full.
 
     It reads the declared history itself, because ties go by the page, which the view leaves out.
+    A `summary` spares it the search for the newest times, unless the history has changed since.
     """
-    table = lake.table(LATEST, target)
-    table.replace(newest_in_history(lake.spark.table(HISTORY.name)), built_from)
+    table, history = lake.table(LATEST, target), lake.spark.table(HISTORY.name)
+    times = summary.rows if summary and summary.history.sameSemantics(history) else None
+    table.replace(newest_in_history(history, times), built_from)
     return table
 
 
+@releasing_stashes()
 def build_models(lake: Lake, target: str = DEFAULT_TARGET, built_from: int | None = None) -> None:
     """Build one target's view, and then its two tables at once, from the declared history.
 
-    A table that fails to build keeps its previous content.
+    One summary of the view serves both. A table that fails to build keeps its previous content.
     """
-    build_staging_view(lake.spark, target)
+    history, view = lake.spark.table(HISTORY.name), build_staging_view(lake.spark, target)
+    last_time = F.max("ingestion_ts").alias("ingestion_ts")
+    summary = DailySummary(stash(daily_measures(view, last_time)), history)
     run_together(
         lake.spark,
-        lambda: build_daily(lake, target, built_from),
-        lambda: build_latest(lake, target, built_from),
+        lambda: build_daily(lake, target, built_from, summary),
+        lambda: build_latest(lake, target, built_from, summary),
     )
 
 

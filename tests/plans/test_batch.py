@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from quotelake import Lake
-from quotelake.plans.batch.job import run_batch
+from quotelake.plans.batch.job import merge_all, run_batch
 from quotelake.plans.batch.journal import Journal
 from quotelake.plans.batch.recovery import JournalThatStops, Stopped
 from quotelake.plans.bronze.screening import REJECTED_FILES
@@ -13,8 +13,8 @@ from quotelake.plans.extract.fetch import API_RESPONSES, EXTRACT_RUNS, FetchFail
 from quotelake.plans.extract.landing import FAILED_RUNS, assess_runs, land_runs
 from quotelake.plans.gold.models import DAILY
 from quotelake.schemas import API_RESPONSE, EXTRACT_RUN
-from tests.builders import at, coin, frame, page, response, run
-from tests.comparison import assert_same_rows
+from tests.builders import at, coin, frame, page, quote, quotes, response, run
+from tests.comparison import assert_same_rows, file_scans
 
 
 def test_a_stage_is_tried_three_times_and_never_redone(lake):
@@ -51,6 +51,15 @@ def test_stopping_at_every_stage_loses_and_doubles_nothing(spark, lake):
     assert_same_rows(lake.table(REJECTED_FILES).read().drop("file_key"), [(2, "missing_key")])
 
 
+def test_a_repeated_load_does_not_read_its_staged_rows(spark, lake):
+    staged = lake.staging.replace(quotes(spark, quote("a", at(0)), quote(None, at(0))))
+    merge_all(lake, staged, "r")
+    with file_scans(spark) as scans_of:
+        merge_all(lake, staged, "r")
+    assert scans_of("staging") == 0
+    assert spark.table("silver.coins_markets").count() == 2
+
+
 def test_a_failed_fetch_lands_nothing_and_the_next_try_has_its_own_time(lake):
     fine, refusal = (200, page(coin("a"))), (429, '{"status": {"error_message": "slow down"}}')
     with pytest.raises(FetchFailed, match="http_error on page 2, status 429: slow down"):

@@ -3,12 +3,13 @@
 import pytest
 
 from quotelake import Lake
+from quotelake.plans.gold import models
 from quotelake.plans.gold.models import DAILY, LATEST, declare_lake, run_models
 from quotelake.plans.gold.questions import ask
 from quotelake.plans.gold.refresh import refresh_models
 from quotelake.plans.silver.changes import apply_changes, deciding_changes
 from tests.builders import at, change, changes, day_name, prices, quote, quotes
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, file_scans, plan_of
 
 
 @pytest.fixture
@@ -25,6 +26,33 @@ def test_a_filter_on_the_views_date_skips_other_days(spark, built):
     assert one_day.count() == 3
 
 
+def test_a_rebuild_reads_the_history_twice_and_keeps_odd_rows(spark, lake):
+    ties = [quote("a", at(1), 9.0), *[quote("a", at(1), None, page_number=2)] * 2]
+    no_ids = [quote(None, at(0), 2.0), quote(None, at(0.5), 4.0)]
+    lake.history.append(quotes(spark, quote("a", at(0)), *ties, *no_ids))
+    with file_scans(spark) as scans_of:
+        run_models(lake)
+    assert_same_rows(
+        lake.table(DAILY).read().select("coin_id", "avg_price", "total_volume"),
+        [("a", 1.0, 10.0), ("a", 9.0, 30.0), (None, 3.0, 20.0)],
+    )
+    assert_same_rows(prices(lake.table(LATEST).read()), [("a", at(1), None), (None, at(0.5), 4.0)])
+    assert scans_of(lake.history.spec.name) == 2
+
+
+def test_a_delete_during_a_rebuild_loses_no_coin(spark, lake, monkeypatch):
+    lake.history.append(quotes(spark, quote("a", at(0), 1.0), quote("a", at(1), 2.0)))
+    run_together = models.run_together
+
+    def after_a_delete(*arguments):
+        lake.history.rewrite([day_name(1)], lambda rows: rows.limit(0))
+        return run_together(*arguments)
+
+    monkeypatch.setattr(models, "run_together", after_a_delete)
+    run_models(lake)
+    assert_same_rows(prices(lake.table(LATEST).read()), [("a", at(0), 1.0)])
+
+
 def test_refreshing_equals_rebuilding_after_changes_and_after_their_rollback(spark, built):
     def assert_refresh_equals_rebuild():
         refresh_models(built, "dev")
